@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import analytics, reporting
 from starmart.plans.warehouse import Models
 from starmart.sources.raw import read_raw_tables
 
@@ -100,3 +101,102 @@ def fact_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 def rpt_order_items_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Flat reporting model at item grain."""
     return models(spark, raw_dir).rpt_order_items_summary
+
+
+# --- reporting -----------------------------------------------------------------
+
+def report_revenue_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly orders, items and money sums from the reporting model."""
+    return reporting.report_revenue_trend(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def report_product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items, orders, revenue and mean price per display category."""
+    return reporting.report_product_performance(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def report_delivery_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered orders, late share and mean days per purchase month."""
+    return reporting.report_delivery_sla(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def report_customer_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """People, orders and revenue per customer state."""
+    return reporting.report_customer_geography(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def report_review_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review volume, mean score and mean response days per review month."""
+    m = models(spark, raw_dir)
+    return reporting.report_review_trend(m.fact_reviews, m.dim_date)
+
+
+# --- analytics -----------------------------------------------------------------
+
+def top_categories_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top three categories by price revenue per month, ties kept."""
+    return analytics.top_categories_per_month(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def freight_ratio_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight relative to price per display category."""
+    return analytics.freight_ratio_by_category(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def delivery_route_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered shipments and mean days per seller-state to customer-state route."""
+    return analytics.delivery_route_times(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def delivery_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered items per seller-to-customer distance band."""
+    return analytics.delivery_distance_bands(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate median and p90 delivery days per customer state."""
+    return analytics.approx_delivery_days_quantiles(
+        models(spark, raw_dir).rpt_order_items_summary)
+
+
+def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review scores of delivered orders split by lateness."""
+    m = models(spark, raw_dir)
+    return analytics.review_score_by_lateness(m.fact_reviews, m.stg_orders)
+
+
+def approx_heavy_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers with at least 1% of all item rows."""
+    return analytics.approx_heavy_sellers(models(spark, raw_dir).stg_order_items)
+
+
+def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-seller items, orders, revenue, late share and mean review score."""
+    m = models(spark, raw_dir)
+    return analytics.seller_scorecard(m.fact_order_items, m.fact_reviews)
+
+
+def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments per purchase month and payment type."""
+    return analytics.payment_mix_monthly(models(spark, raw_dir).fact_order_payments)
+
+
+def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to their item totals."""
+    m = models(spark, raw_dir)
+    return analytics.order_payment_reconciliation(m.stg_order_items, m.stg_order_payments)
+
+
+def approx_distinct_people_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate distinct buyers per purchase month."""
+    return analytics.approx_distinct_people_monthly(models(spark, raw_dir).fact_order_items)
+
+
+def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per person."""
+    return analytics.customer_rfm(models(spark, raw_dir).fact_order_items)
+
+
+def repeat_purchase_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First-purchase cohorts and their repeat buyers."""
+    return analytics.repeat_purchase_cohorts(models(spark, raw_dir).order_person)

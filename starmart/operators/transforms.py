@@ -64,14 +64,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def join_lookup_fallback(df: DataFrame, lookup: DataFrame, key: str, value: str,
                          out: str, default: str = "unknown",
-                         max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                         max_broadcast_rows: int | None = None) -> DataFrame:
     """Left-join a code lookup and replace the code by its value.
 
     ``out`` = looked-up value, else the original code, else ``default``.
     A code matching several lookup rows fans out to one row per match.
+    The join strategy is left to Spark, which broadcasts the lookup when its
+    estimated size is under the broadcast threshold (and adaptive execution
+    re-checks the measured size); ``max_broadcast_rows`` forces a broadcast
+    after an explicit row-count check instead.
     """
-    small = bounded_broadcast(lookup.select(F.col(key).alias("__lk"), F.col(value).alias("__lv")),
-                              max_broadcast_rows)
+    small = lookup.select(F.col(key).alias("__lk"), F.col(value).alias("__lv"))
+    if max_broadcast_rows is not None:
+        small = bounded_broadcast(small, max_broadcast_rows)
     joined = df.join(small, df[key] == small["__lk"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__lv"), F.col(key), F.lit(default))) \
         .drop("__lk", "__lv")

@@ -201,9 +201,16 @@ def _closure(names: tuple[str, ...]) -> list[str]:
 
 
 def with_models(models: tuple[str, ...] | list[str], final_select: str) -> str:
-    """``WITH <models and their dependencies> <final_select>``."""
+    """``WITH <models and their dependencies> <final_select>``.
+
+    A final statement with its own WITH clause has its CTEs appended after
+    the models'.
+    """
     ctes = ",\n".join(f"{n} AS ({MODEL_CTES[n]}\n)" for n in _closure(tuple(models)))
-    return f"WITH {ctes}\n{final_select}"
+    body = final_select.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
 
 
 def model_sql(name: str) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import RAW_TABLES
+from starmart.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
 def raw_table_path(raw_dir: str, name: str) -> str:
@@ -19,10 +19,17 @@ def raw_table_path(raw_dir: str, name: str) -> str:
 
 
 class RawTables(Mapping[str, DataFrame]):
-    """Lazily opened raw tables of one folder, keyed by table name."""
+    """Lazily opened raw tables of one folder, keyed by table name.
 
-    def __init__(self, spark: SparkSession, raw_dir: str, names: tuple[str, ...] = RAW_TABLES):
+    Tables are read with their declared schemas, so opening a table of
+    thousands of files needs no footer scan on the driver; ``declared=False``
+    infers the schema from the files instead.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, names: tuple[str, ...] = RAW_TABLES,
+                 declared: bool = True):
         self.spark = spark
+        self.declared = declared
         self.raw_dir = raw_dir
         self._names = tuple(names)
         self._opened: dict[str, DataFrame] = {}
@@ -31,7 +38,10 @@ class RawTables(Mapping[str, DataFrame]):
         if name not in self._names:
             raise KeyError(name)
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(raw_table_path(self.raw_dir, name))
+            reader = self.spark.read
+            if self.declared and name in RAW_SCHEMAS:
+                reader = reader.schema(RAW_SCHEMAS[name])
+            self._opened[name] = reader.parquet(raw_table_path(self.raw_dir, name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
