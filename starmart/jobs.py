@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, reporting
+from starmart.plans import analytics, checks, reporting, suites
 from starmart.plans.warehouse import Models
 from starmart.sources.raw import read_raw_tables
 
@@ -200,3 +200,117 @@ def customer_rfm(spark: SparkSession, raw_dir: str) -> DataFrame:
 def repeat_purchase_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First-purchase cohorts and their repeat buyers."""
     return analytics.repeat_purchase_cohorts(models(spark, raw_dir).order_person)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def dq_row_count_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned order lines against item fact rows."""
+    return checks.item_fact_row_parity(models(spark, raw_dir))
+
+
+def dq_grain_parity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One person-dimension row per distinct person."""
+    return checks.person_grain_parity(models(spark, raw_dir))
+
+
+def dq_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item fact rows with a NULL key."""
+    return checks.item_fact_not_null(models(spark, raw_dir))
+
+
+def dq_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated review ids."""
+    return checks.repeated_review_ids(models(spark, raw_dir))
+
+
+def dq_fixed_length(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyer state codes that are not two characters."""
+    return checks.buyer_state_length(models(spark, raw_dir))
+
+
+def dq_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products with negative weight or sizes."""
+    return checks.product_sizes_range(models(spark, raw_dir))
+
+
+def dq_bounding_box(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seller coordinates outside the country box."""
+    return checks.seller_box(models(spark, raw_dir))
+
+
+def dq_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Unknown order statuses."""
+    return checks.order_status_values(models(spark, raw_dir))
+
+
+def dq_date_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders delivered before their purchase date."""
+    return checks.delivery_date_order(models(spark, raw_dir))
+
+
+def dq_derived_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Line totals that do not add up."""
+    return checks.line_total_check(models(spark, raw_dir))
+
+
+def dq_flag_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late flags inconsistent with the dates."""
+    return checks.late_flag_consistency(models(spark, raw_dir))
+
+
+def dq_date_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item fact date keys that do not encode the purchase date."""
+    return checks.item_date_key_check(models(spark, raw_dir))
+
+
+def dq_referential(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item fact date keys missing from the calendar."""
+    return checks.item_date_key_orphans(models(spark, raw_dir))
+
+
+def profile_distinct(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct buyer state codes."""
+    return checks.buyer_states(models(spark, raw_dir))
+
+
+def profile_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review rows per score."""
+    return checks.review_score_frequency(models(spark, raw_dir))
+
+
+def profile_numeric(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review response-time profile."""
+    return checks.response_time_profile(models(spark, raw_dir))
+
+
+def profile_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products whose category fell back to 'unknown'."""
+    return checks.category_fallbacks(models(spark, raw_dir))
+
+
+def model_source(spark: SparkSession, raw_dir: str) -> suites.ModelSource:
+    m = models(spark, raw_dir)
+    return suites.ModelSource(m, m.raw)
+
+
+def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All 112 catalogue checks over models built from the raw tables."""
+    return suites.quality_suite(model_source(spark, raw_dir))
+
+
+def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """PASS / FAIL / INFO totals of the suite and the gate verdict."""
+    return suites.quality_gate(quality_suite(spark, raw_dir))
+
+
+def quality_evidence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Evidence rows behind every FAIL and INFO check.
+
+    Runs the suite first (its report is bounded by the catalogue, 112 rows)
+    and then returns the evidence of the FAIL and INFO checks lazily.
+    """
+    src = model_source(spark, raw_dir)
+    statuses = [(r["table_name"], r["check_no"], r["status"])
+                for r in suites.quality_suite(src).collect()]
+    return suites.quality_evidence(src, statuses)
