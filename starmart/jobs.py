@@ -314,3 +314,13 @@ def quality_evidence(spark: SparkSession, raw_dir: str) -> DataFrame:
     statuses = [(r["table_name"], r["check_no"], r["status"])
                 for r in suites.quality_suite(src).collect()]
     return suites.quality_evidence(src, statuses)
+
+
+# --- refresh -----------------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild all sixteen models into a fresh folder under the work folder."""
+    from starmart.plans.refresh import warehouse_refresh as refresh
+    from starmart.session import new_run_dir
+
+    return refresh(spark, raw_dir, new_run_dir(spark, "warehouse"))
