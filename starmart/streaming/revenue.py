@@ -8,12 +8,16 @@ too late; the join keeps both sides in the state store of the checkpoint.
 Each micro-batch of newly matched (line, order) pairs is handled in
 ``foreachBatch``:
 
-1. the pairs are stored under ``<sink>/matched``, partitioned by purchase day
-   and batch id, replacing that batch's partitions (so a replayed batch
-   writes the same files again rather than adding to them);
-2. the days touched by the batch (a list bounded by the calendar) are
-   recomputed from the stored pairs of those days only (partition pruning)
-   and replace their partitions of the result table ``<sink>/daily``.
+1. the pairs are stored under ``<sink>/matched``, partitioned by purchase
+   month and batch id, replacing that batch's partitions (so a replayed
+   batch writes the same files again rather than adding to them);
+2. the months touched by the batch (a list bounded by the calendar) are
+   recomputed from the stored pairs of those months only (partition
+   pruning), and their daily rows replace the months' partitions of the
+   result table ``<sink>/daily``.
+
+Month partitions keep the number of folders per batch small; a month is
+the unit that is recomputed.
 
 The result table therefore always reflects all input so far, and a restart
 from the checkpoint replays at most the unfinished batch, idempotently.
@@ -57,25 +61,30 @@ def daily_totals(pairs: DataFrame) -> DataFrame:
         F.sum("t").cast(_SUM_T).alias("total_sum"))
 
 
+def _month(day: F.Column) -> F.Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 def _merge_batch(sink_dir: str):
     matched_dir, daily_dir = f"{sink_dir}/matched", f"{sink_dir}/daily"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pairs = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        pairs = batch.withColumn("purchase_month", _month(F.col("purchase_date"))) \
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_date", "batch_id").parquet(matched_dir))
-        days = [r["purchase_date"] for r in batch.select("purchase_date").distinct().collect()]
-        if not days:
+         .partitionBy("purchase_month", "batch_id").parquet(matched_dir))
+        months = [r[0] for r in pairs.select("purchase_month").distinct().collect()]
+        if not months:
             return
-        known = [d for d in days if d is not None]
-        cond = F.col("purchase_date").isin(known)
-        if len(known) < len(days):
-            cond = cond | F.col("purchase_date").isNull()
+        known = [m for m in months if m is not None]
+        cond = F.col("purchase_month").isin(known)
+        if len(known) < len(months):
+            cond = cond | F.col("purchase_month").isNull()
         touched = spark.read.parquet(matched_dir).filter(cond)
-        (daily_totals(touched).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_date")
-         .parquet(daily_dir))
+        (daily_totals(touched).withColumn("purchase_month", _month(F.col("purchase_date")))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("purchase_month").parquet(daily_dir))
 
     return merge
 
