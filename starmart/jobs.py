@@ -324,3 +324,14 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     from starmart.session import new_run_dir
 
     return refresh(spark, raw_dir, new_run_dir(spark, "warehouse"))
+
+
+# --- models over the warehouse ---------------------------------------------------
+
+def late_delivery_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Probability of a late delivery for every open order."""
+    from starmart.plans.risk import late_delivery_risk
+    from starmart.session import work_dir
+
+    work_dir(spark)
+    return late_delivery_risk(models(spark, raw_dir))
