@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
 from starmart.operators.transforms import join_anti_orphans
+from starmart.plans.sql import with_models
 from starmart.schemas import (CALENDAR_END, CALENDAR_START, COUNTRY_BOX, MODELS,
                               ORDER_STATUSES)
 
@@ -387,3 +388,160 @@ def enforce_gate(summary_row) -> None:
         raise QualityGateFailed(
             f"quality gate FAILED: {summary_row['fail_count']} failing checks, "
             f"{summary_row['pass_count']} passing, {summary_row['info_count']} informational")
+
+
+# --- the catalogue stated in plain SQL ------------------------------------------------
+# One pass condition per check (None marks an informational check), written
+# independently of the operators above and used to test the suite.
+
+def _nulls(t: str, *cols: str) -> str:
+    return f"(SELECT count_if({' OR '.join(f'{c} IS NULL' for c in cols)}) FROM {t}) = 0"
+
+
+def _none(t: str, pred: str) -> str:
+    return f"(SELECT count_if({pred}) FROM {t}) = 0"
+
+
+def _same_rows(t: str, up: str) -> str:
+    return f"(SELECT count(*) FROM {t}) = (SELECT count(*) FROM {up})"
+
+
+def _unique(t: str, key: str) -> str:
+    return (f"(SELECT count(*) FROM (SELECT {key} FROM {t} GROUP BY {key} "
+            f"HAVING count(*) > 1)) = 0")
+
+
+def _orphans(t: str, fk: str) -> str:
+    return (f"(SELECT count(*) FROM {t} f WHERE NOT EXISTS "
+            f"(SELECT 1 FROM dim_date d WHERE d.date_key = f.{fk})) = 0")
+
+
+_BOX = "lat NOT BETWEEN -33.75 AND 5.27 OR lng NOT BETWEEN -73.99 AND -34.79"
+_SIZES_NEG = "weight_g < 0 OR length_cm < 0 OR height_cm < 0 OR width_cm < 0"
+_STATUSES = ", ".join(f"'{s}'" for s in ORDER_STATUSES)
+_TOTAL = "round(total_amount, 2) <> round(price + freight_value, 2)"
+
+CATALOGUE_PASS_SQL: dict[str, list[str | None]] = {
+    "stg_customers": [
+        _same_rows("stg_customers", "raw_customers"), _nulls("stg_customers", "customer_id"),
+        _unique("stg_customers", "customer_id"), _nulls("stg_customers", "customer_unique_id"),
+        _none("stg_customers", "length(zip_code_prefix) <> 5"),
+        _none("stg_customers", "length(state) <> 2"),
+        _nulls("stg_customers", "city", "state"), None],
+    "stg_geolocation": [
+        "(SELECT count(*) FROM stg_geolocation) <= (SELECT count(DISTINCT lpad(CAST("
+        "geolocation_zip_code_prefix AS VARCHAR), 5, '0')) FROM raw_geolocation)",
+        _nulls("stg_geolocation", "zip_code_prefix"), _unique("stg_geolocation", "zip_code_prefix"),
+        _none("stg_geolocation", "length(zip_code_prefix) <> 5"), _none("stg_geolocation", _BOX),
+        _none("stg_geolocation", "length(state) <> 2"), _nulls("stg_geolocation", "city", "state"),
+        None],
+    "stg_orders": [
+        _same_rows("stg_orders", "raw_orders"), "(SELECT count(*) FROM stg_orders) > 0",
+        _nulls("stg_orders", "order_id"), _unique("stg_orders", "order_id"),
+        _none("stg_orders", f"order_status NOT IN ({_STATUSES})"),
+        _none("stg_orders", "delivered_to_customer_date < CAST(purchased_at AS DATE)"),
+        _none("stg_orders", "is_late_delivery AND (delivered_to_customer_date IS NULL OR "
+                            "estimated_delivery_date IS NULL OR "
+                            "delivered_to_customer_date <= estimated_delivery_date)"),
+        _none("stg_orders", "NOT is_late_delivery AND "
+                            "delivered_to_customer_date > estimated_delivery_date")],
+    "stg_order_items": [
+        _same_rows("stg_order_items", "raw_order_items"),
+        _nulls("stg_order_items", "order_id", "product_id", "seller_id"),
+        _none("stg_order_items", "price <= 0"), _none("stg_order_items", "freight_value < 0"),
+        _none("stg_order_items", "price > 7000"), _none("stg_order_items", "freight_value > 500"),
+        _none("stg_order_items", _TOTAL),
+        _none("stg_order_items", "item_sequence_number < 1 OR item_sequence_number > 21"),
+        _nulls("stg_order_items", "shipping_limit_date"),
+        _none("stg_order_items", "shipping_limit_date < DATE '2016-01-01' OR "
+                                 "shipping_limit_date > DATE '2020-12-31'"), None],
+    "stg_order_payments": [
+        _same_rows("stg_order_payments", "raw_order_payments"),
+        _nulls("stg_order_payments", "order_id"), _nulls("stg_order_payments", "payment_type"),
+        _none("stg_order_payments", "payment_value < 0"),
+        _none("stg_order_payments", "payment_value > 15000"),
+        _none("stg_order_payments", "payment_installments < 0"),
+        _none("stg_order_payments", "payment_sequence_number < 1"), None],
+    "stg_order_reviews": [
+        _same_rows("stg_order_reviews", "raw_order_reviews"),
+        _nulls("stg_order_reviews", "review_id", "order_id"), None,
+        _none("stg_order_reviews", "score < 1 OR score > 5"),
+        _none("stg_order_reviews", "response_time_days < 0"), None, None],
+    "stg_products": [
+        _same_rows("stg_products", "raw_products"), _nulls("stg_products", "product_id"),
+        _unique("stg_products", "product_id"), _nulls("stg_products", "category_name"), None,
+        _none("stg_products", _SIZES_NEG), None],
+    "stg_sellers": [
+        _same_rows("stg_sellers", "raw_sellers"), _nulls("stg_sellers", "seller_id"),
+        _unique("stg_sellers", "seller_id"), _none("stg_sellers", "length(zip_code_prefix) <> 5"),
+        _none("stg_sellers", "length(state) <> 2"), _nulls("stg_sellers", "city", "state"), None],
+    "dim_customers": [
+        "(SELECT count(*) FROM dim_customers) = "
+        "(SELECT count(DISTINCT customer_unique_id) FROM stg_customers)",
+        _nulls("dim_customers", "customer_unique_id"),
+        _unique("dim_customers", "customer_unique_id"),
+        _none("dim_customers", "length(zip_code_prefix) <> 5"),
+        _none("dim_customers", "length(state) <> 2"), _nulls("dim_customers", "city", "state"),
+        _none("dim_customers", _BOX), None],
+    "dim_date": [
+        "(SELECT count(*) FROM dim_date) = 1827", _nulls("dim_date", "date_key", "full_date"),
+        _unique("dim_date", "date_key"), _unique("dim_date", "full_date"),
+        _none("dim_date", "date_key <> year(full_date) * 10000 + month(full_date) * 100 "
+                          "+ day(full_date)"),
+        "(SELECT min(full_date) = DATE '2016-01-01' AND max(full_date) = DATE '2020-12-31' "
+        "FROM dim_date)"],
+    "dim_products": [
+        _same_rows("dim_products", "stg_products"), _nulls("dim_products", "product_id"),
+        _unique("dim_products", "product_id"), _nulls("dim_products", "category_name"),
+        _none("dim_products", _SIZES_NEG)],
+    "dim_sellers": [
+        _same_rows("dim_sellers", "stg_sellers"), _nulls("dim_sellers", "seller_id"),
+        _unique("dim_sellers", "seller_id"), _none("dim_sellers", "length(zip_code_prefix) <> 5"),
+        _none("dim_sellers", "length(state) <> 2"), _none("dim_sellers", _BOX), None],
+    "fact_order_items": [
+        _same_rows("fact_order_items", "stg_order_items"),
+        _nulls("fact_order_items", "order_id", "product_id", "seller_id", "customer_unique_id",
+               "order_date_key"),
+        _none("fact_order_items", "price <= 0"), _none("fact_order_items", "freight_value < 0"),
+        _none("fact_order_items", _TOTAL),
+        _none("fact_order_items", "order_date_key <> year(purchased_at) * 10000 "
+                                  "+ month(purchased_at) * 100 + day(purchased_at)"),
+        _orphans("fact_order_items", "order_date_key"), None],
+    "fact_order_payments": [
+        _same_rows("fact_order_payments", "stg_order_payments"),
+        _nulls("fact_order_payments", "order_id", "customer_unique_id", "order_date_key"),
+        _none("fact_order_payments", "payment_value < 0"),
+        _none("fact_order_payments", "payment_installments < 0"),
+        _orphans("fact_order_payments", "order_date_key"), None],
+    "fact_reviews": [
+        _same_rows("fact_reviews", "stg_order_reviews"),
+        _nulls("fact_reviews", "review_id", "order_id", "customer_unique_id", "review_date_key"),
+        _none("fact_reviews", "score < 1 OR score > 5"),
+        _none("fact_reviews", "response_time_days < 0"),
+        _orphans("fact_reviews", "review_date_key")],
+    "rpt_order_items_summary": [
+        _same_rows("rpt_order_items_summary", "fact_order_items"),
+        _nulls("rpt_order_items_summary", "order_id", "customer_unique_id", "product_id",
+               "seller_id"),
+        _none("rpt_order_items_summary", _TOTAL)],
+}
+
+
+def _status_rows() -> str:
+    rows = []
+    for table, conds in CATALOGUE_PASS_SQL.items():
+        for i, cond in enumerate(conds, 1):
+            status = "'INFO'" if cond is None else \
+                f"CASE WHEN coalesce({cond}, false) THEN 'PASS' ELSE 'FAIL' END"
+            rows.append(f"SELECT '{table}' AS table_name, CAST({i} AS BIGINT) AS check_no, "
+                        f"{status} AS status")
+    return "\nUNION ALL\n".join(rows)
+
+
+QUALITY_SUITE_SQL = with_models(tuple(MODELS), _status_rows())
+QUALITY_GATE_SQL = with_models(tuple(MODELS), f"""
+SELECT CAST(count_if(status = 'PASS') AS BIGINT) AS pass_count,
+       CAST(count_if(status = 'FAIL') AS BIGINT) AS fail_count,
+       CAST(count_if(status = 'INFO') AS BIGINT) AS info_count,
+       CASE WHEN count_if(status = 'FAIL') = 0 THEN 'PASSED' ELSE 'FAILED' END AS gate
+FROM ({_status_rows()})""")

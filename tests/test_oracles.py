@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, checks, refresh, reporting, staging, warehouse
+from starmart.plans import analytics, checks, refresh, reporting, staging, suites, warehouse
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -66,6 +66,8 @@ CASES = {
     "profile_numeric": (jobs.profile_numeric, checks.RESPONSE_TIME_PROFILE_SQL),
     "profile_volume": (jobs.profile_volume, checks.CATEGORY_FALLBACKS_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
+    "quality_suite": (jobs.quality_suite, suites.QUALITY_SUITE_SQL),
+    "quality_gate": (jobs.quality_gate, suites.QUALITY_GATE_SQL),
 }
 
 
