@@ -290,12 +290,24 @@ def profile_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def model_source(spark: SparkSession, raw_dir: str) -> suites.ModelSource:
-    m = models(spark, raw_dir)
+    """Models refreshed from ``raw_dir`` and published, ready to be checked.
+
+    The warehouse is built once into a fresh folder under the work folder
+    (dimensions and facts written, staging and reporting published as
+    views), so the checks read each stored table instead of recomputing its
+    joins for every check.
+    """
+    from starmart.plans.refresh import published_models
+    from starmart.plans.refresh import warehouse_refresh as refresh
+    from starmart.session import new_run_dir
+
+    refresh(spark, raw_dir, new_run_dir(spark, "warehouse"), count_rows=False)
+    m = published_models(spark)
     return suites.ModelSource(m, m.raw)
 
 
 def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """All 112 catalogue checks over models built from the raw tables."""
+    """All 112 catalogue checks over the models refreshed from the raw tables."""
     return suites.quality_suite(model_source(spark, raw_dir))
 
 

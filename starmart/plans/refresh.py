@@ -32,6 +32,19 @@ from starmart.sources.sinks import register_table, table_overwrite, table_path,
 
 REFRESH_SCHEMA = "model string, kind string, row_count bigint"
 
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads; results in order.
+
+    Spark schedules the jobs side by side, so small tables do not leave the
+    cluster idle while they wait for each other. The first error is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
 WAREHOUSE_REFRESH_SQL = with_models(
     STAGING_MODELS + DIMENSIONS + FACTS + REPORTS,
     "\nUNION ALL\n".join(
@@ -59,10 +72,9 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
     work_dir(spark)
     models = models.with_tables({"order_person": models["order_person"].checkpoint(eager=True)})
 
-    written = {}
     for name in DIMENSIONS + FACTS:
         table_overwrite(models[name], table_path(target, name), name)
-        written[name] = spark.table(name)
+    written = {name: spark.table(name) for name in DIMENSIONS + FACTS}
 
     reporting = staged.with_tables({**views, **written})
     for name in REPORTS:
@@ -70,7 +82,9 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
 
     kinds = [(n, "view") for n in STAGING_MODELS] + [(n, "table") for n in DIMENSIONS + FACTS] \
         + [(n, "view") for n in REPORTS]
-    rows = [(n, k, spark.table(n).count() if count_rows else None) for n, k in kinds]
+    counts = run_concurrently([lambda n=n: spark.table(n).count() if count_rows else None
+                               for n, _ in kinds])
+    rows = [(n, k, c) for (n, k), c in zip(kinds, counts)]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
