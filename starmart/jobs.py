@@ -347,3 +347,13 @@ def late_delivery_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     work_dir(spark)
     return late_delivery_risk(models(spark, raw_dir))
+
+
+def order_status_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders per purchase month and status, with the status's share of the month."""
+    return analytics.order_status_mix_monthly(models(spark, raw_dir).stg_orders)
+
+
+def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items, orders and money per seller state and purchase month."""
+    return analytics.seller_state_revenue(models(spark, raw_dir).rpt_order_items_summary)

@@ -362,3 +362,45 @@ FROM (SELECT customer_unique_id, CAST(year(min(purchased_at)) AS BIGINT) AS coho
              count(DISTINCT order_id) AS orders
       FROM order_person GROUP BY customer_unique_id)
 GROUP BY cohort_year, cohort_month""")
+
+
+# --- operations ----------------------------------------------------------------
+
+def order_status_mix_monthly(stg_orders: DataFrame) -> DataFrame:
+    """Orders per purchase month and normalised status, with the status's share of the month.
+
+    Watches cancellations and orders stuck before delivery. The share is a
+    window over the month-by-status aggregate (one row per pair).
+    """
+    counts = stg_orders.groupBy(
+        F.year("purchased_at").cast("bigint").alias("order_year"),
+        F.month("purchased_at").cast("bigint").alias("order_month"),
+        "order_status").agg(F.count(F.lit(1)).alias("orders"))
+    month = Window.partitionBy("order_year", "order_month")
+    return counts.withColumn("share", F.col("orders") / F.sum("orders").over(month))
+
+
+ORDER_STATUS_MIX_MONTHLY_SQL = with_models(("stg_orders",), """
+SELECT order_year, order_month, order_status, orders,
+       orders / sum(orders) OVER (PARTITION BY order_year, order_month) AS share
+FROM (SELECT CAST(year(purchased_at) AS BIGINT) AS order_year,
+             CAST(month(purchased_at) AS BIGINT) AS order_month, order_status,
+             count(*) AS orders
+      FROM stg_orders GROUP BY 1, 2, 3)""")
+
+
+def seller_state_revenue(rpt: DataFrame) -> DataFrame:
+    """Per seller state and purchase month: items, distinct orders, price and freight sums."""
+    per_order = rpt.groupBy("seller_state", "order_year", "order_month", "order_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").alias("p"),
+        F.sum("freight_value").alias("f"))
+    return per_order.groupBy("seller_state", "order_year", "order_month").agg(
+        F.sum("items").alias("items"), F.count("order_id").alias("orders"),
+        _money_sum("p").alias("price_revenue"), _money_sum("f").alias("freight_sum"))
+
+
+SELLER_STATE_REVENUE_SQL = with_models(("rpt_order_items_summary",), f"""
+SELECT seller_state, order_year, order_month, count(*) AS items,
+       count(DISTINCT order_id) AS orders, CAST(sum(price) AS {_SUM_T}) AS price_revenue,
+       CAST(sum(freight_value) AS {_SUM_T}) AS freight_sum
+FROM rpt_order_items_summary GROUP BY seller_state, order_year, order_month""")

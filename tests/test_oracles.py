@@ -48,6 +48,9 @@ CASES = {
     "customer_rfm": (jobs.customer_rfm, analytics.CUSTOMER_RFM_SQL),
     "repeat_purchase_cohorts": (jobs.repeat_purchase_cohorts,
                                 analytics.REPEAT_PURCHASE_COHORTS_SQL),
+    "order_status_mix_monthly": (jobs.order_status_mix_monthly,
+                                 analytics.ORDER_STATUS_MIX_MONTHLY_SQL),
+    "seller_state_revenue": (jobs.seller_state_revenue, analytics.SELLER_STATE_REVENUE_SQL),
     "dq_row_count_parity": (jobs.dq_row_count_parity, checks.ITEM_FACT_ROW_PARITY_SQL),
     "dq_grain_parity": (jobs.dq_grain_parity, checks.PERSON_GRAIN_PARITY_SQL),
     "dq_not_null": (jobs.dq_not_null, checks.ITEM_FACT_NOT_NULL_SQL),
