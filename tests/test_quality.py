@@ -86,3 +86,34 @@ def test_gate_counts(spark):
     assert (row.pass_count, row.fail_count, row.info_count, row.gate) == (1, 1, 1, "FAILED")
     with pytest.raises(suites.QualityGateFailed):
         suites.enforce_gate(row.asDict())
+
+
+def _suite(spark, **rows):
+    from tests.fixtures import raw
+
+    m = Models(spark, raw(spark, **rows))
+    src = suites.ModelSource(m, m.raw)
+    return {(r.table_name, r.check_no): r.status for r in suites.quality_suite(src).collect()}
+
+
+def test_purchase_outside_calendar_fails_orphan_and_parity(spark):
+    from tests.fixtures import buyer, line, order, ts
+
+    report = _suite(
+        spark,
+        raw_customers=[buyer("c1", "u1", 1001)], raw_sellers=[("s1", 1001, "x", "sp")],
+        raw_products=[("p1", "cama", 10, 100, 1, 100.0, 1.0, 1.0, 1.0)],
+        raw_category_translation=[("cama", "bed_bath_table")],
+        raw_orders=[order("o1", "c1", ts(2018, 1, 1)), order("o2", "c1", ts(2021, 2, 1))],
+        raw_order_items=[line("o1", 1), line("o2", 1)])
+    assert report[("fact_order_items", 7)] == "FAIL"
+    assert report[("rpt_order_items_summary", 1)] == "FAIL"
+    assert report[("fact_order_items", 1)] == "PASS"
+
+
+def test_duplicate_lookup_key_fails_parity(spark):
+    report = _suite(spark,
+                    raw_products=[("p1", "cama", 10, 100, 1, 100.0, 1.0, 1.0, 1.0)],
+                    raw_category_translation=[("cama", "bed"), ("cama", "bedding")])
+    assert report[("stg_products", 1)] == "FAIL"
+    assert report[("stg_products", 3)] == "FAIL"
