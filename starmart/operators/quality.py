@@ -281,3 +281,26 @@ def dq_verdict(result: DataFrame, informational: bool = False) -> DataFrame:
 def is_informational(comment: str) -> bool:
     """A check whose description says it is for eyeballing is informational."""
     return "eyeball" in comment.lower()
+
+
+def dq_sql_check(spark, comment: str, statement: str) -> DataFrame:
+    """Judge a check written as Spark SQL; its comment marks it informational.
+
+    A check whose comment mentions eyeballing is INFO; any other is judged
+    by ``dq_verdict`` on the statement's result, computed on the executors.
+    """
+    return dq_verdict(spark.sql(statement), is_informational(comment))
+
+
+def dq_sql_checks(spark, checks: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Judge several SQL checks: (name, comment, statement) in, (check, status) rows out.
+
+    The statements are judged together in one Spark job; only one status row
+    per check reaches the driver when the result is collected.
+    """
+    parts = [dq_sql_check(spark, comment, sql).select(F.lit(name).alias("check"), "status")
+             for name, comment, sql in checks]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

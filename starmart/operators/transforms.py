@@ -156,3 +156,10 @@ def most_frequent_per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str
     if count_col:
         out.append(F.col("__top.__n").alias(count_col))
     return picked.select(*out)
+
+
+def agg_count_having(df: DataFrame, keys: Sequence[str], min_count: int | None = None,
+                     name: str = "count") -> DataFrame:
+    """Rows per key (one or several columns), keeping groups with at least ``min_count``."""
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return counted if min_count is None else counted.filter(F.col(name) >= min_count)

@@ -117,3 +117,22 @@ def test_duplicate_lookup_key_fails_parity(spark):
                     raw_category_translation=[("cama", "bed"), ("cama", "bedding")])
     assert report[("stg_products", 1)] == "FAIL"
     assert report[("stg_products", 3)] == "FAIL"
+
+
+def test_sql_checks_are_judged_by_the_verdict_rules(spark):
+    spark.createDataFrame([(1, "a"), (2, None)], "id long, v string") \
+        .createOrReplaceTempView("check_input")
+    checks = [("no_nulls", "v is never NULL", "SELECT count_if(v IS NULL) FROM check_input"),
+              ("ids_positive", "all ids positive", "SELECT bool_and(id > 0) FROM check_input"),
+              ("values", "eyeball the values", "SELECT DISTINCT v FROM check_input"),
+              ("none_left", "no id above 5", "SELECT * FROM check_input WHERE id > 5")]
+    out = {r.check: r.status for r in q.dq_sql_checks(spark, checks).collect()}
+    assert out == {"no_nulls": "FAIL", "ids_positive": "PASS", "values": "INFO",
+                   "none_left": "PASS"}
+
+
+def test_count_having(spark):
+    from starmart.operators.transforms import agg_count_having
+
+    df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
+    assert [tuple(r) for r in agg_count_having(df, ["k"], 2).collect()] == [("a", 2)]
