@@ -191,11 +191,13 @@ def dq_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .filter(F.col("duplicates") > 1))
 
 
-def dq_referential(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+def dq_referential(child: DataFrame, fk: str, parent: DataFrame, pk: str,
+                   broadcast_parent: bool = False) -> DataFrame:
     """Child rows whose key matches no parent key; a NULL key is an orphan."""
     from starmart.operators.transforms import join_anti_orphans
 
-    return join_anti_orphans(child, parent, fk, pk).agg(F.count(F.lit(1)).alias("orphans"))
+    return join_anti_orphans(child, parent, fk, pk, broadcast_parent) \
+        .agg(F.count(F.lit(1)).alias("orphans"))
 
 
 def dq_span(df: DataFrame, col: str, min_value, max_value) -> DataFrame:

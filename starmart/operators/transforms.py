@@ -117,9 +117,16 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[tuple[st
     return out
 
 
-def join_anti_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
-    """Child rows whose key matches no parent key; a NULL key is an orphan."""
+def join_anti_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str,
+                      broadcast_parent: bool = False) -> DataFrame:
+    """Child rows whose key matches no parent key; a NULL key is an orphan.
+
+    ``broadcast_parent`` is for parents whose size is bounded by construction
+    (the calendar); otherwise Spark picks the strategy from sizes.
+    """
     keys = parent.select(F.col(pk).alias("__pk")).distinct()
+    if broadcast_parent:
+        keys = F.broadcast(keys)
     return child.join(keys, child[fk] == keys["__pk"], "left_anti")
 
 

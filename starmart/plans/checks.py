@@ -155,7 +155,8 @@ FROM fact_order_items""")
 
 def item_date_key_orphans(m: Models) -> DataFrame:
     """Item fact rows whose date key is missing from the calendar."""
-    return q.dq_referential(m.fact_order_items, "order_date_key", m.dim_date, "date_key")
+    return q.dq_referential(m.fact_order_items, "order_date_key", m.dim_date, "date_key",
+                            broadcast_parent=True)
 
 
 ITEM_DATE_KEY_ORPHANS_SQL = with_models(("fact_order_items", "dim_date"), """

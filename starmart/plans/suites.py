@@ -155,11 +155,12 @@ def date_key_encodes(key: str, date: str) -> Check:
 
 
 def referential(fk: str, parent: str, pk: str) -> Check:
+    bounded = parent == "dim_date"
     return Check("referential", f"{fk} exists in {parent}.{pk}",
-                 frame=lambda src, df: join_anti_orphans(df, src[parent], fk, pk).agg(
+                 frame=lambda src, df: join_anti_orphans(df, src[parent], fk, pk, bounded).agg(
                      F.count(F.lit(1)).alias("orphans")),
                  ok=lambda m: m("orphans") == 0,
-                 evidence=lambda src, df: join_anti_orphans(df, src[parent], fk, pk))
+                 evidence=lambda src, df: join_anti_orphans(df, src[parent], fk, pk, bounded))
 
 
 def span(col: str, min_value: str, max_value: str) -> Check:
