@@ -1,39 +1,53 @@
 """Running revenue per purchase day from streams of order lines and orders.
 
 Lines and orders arrive as separate file streams, in any order: a line may
-arrive before its order or long after it. They are matched with a
-stream-stream inner join on ``order_id`` without a watermark, so no arrival is
-too late; the join keeps both sides in the state store of the checkpoint.
-
-Each micro-batch of newly matched (line, order) pairs is handled in
-``foreachBatch``:
-
-1. the pairs are stored under ``<sink>/matched``, partitioned by purchase
-   month and batch id, replacing that batch's partitions (so a replayed
-   batch writes the same files again rather than adding to them);
-2. the months touched by the batch (a list bounded by the calendar) are
-   recomputed from the stored pairs of those months only (partition
-   pruning), and their daily rows replace the months' partitions of the
-   result table ``<sink>/daily``.
-
-Month partitions keep the number of folders per batch small; a month is
-the unit that is recomputed.
-
-The result table therefore always reflects all input so far, and a restart
-from the checkpoint replays at most the unfinished batch, idempotently.
+arrive before its order or long after it, and no arrival is too late to
+count.
+
+Both streams are stacked and grouped by ``order_id`` into a stateful
+operator (``applyInPandasWithState``). Per order it keeps the purchase day
+once the order has arrived, the lines that arrived before it (at most the
+lines of one order), and whether the order has been counted. Each
+micro-batch it emits, per order that gained matched lines, an increment:
+the number and total of the newly matched lines and whether this is the
+order's first matched line. Work per batch is proportional to the batch,
+not to the history.
+
+``foreachBatch`` then sums the increments per purchase day, stores them
+under ``<sink>/increments`` partitioned by month and batch id (a replayed
+batch replaces its own partitions, so nothing is counted twice), and
+rewrites the daily rows of the touched months in ``<sink>/daily`` from the
+stored increments, which are small per-day rows. The state store and the
+source progress live in the checkpoint, so a restart resumes where the last
+committed batch ended and the result table always reflects all input so far.
 """
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from starmart.plans.staging import stg_order_items, stg_orders
+from starmart.functions import money_round
 from starmart.schemas import MONEY_SUM, RAW_SCHEMAS
 
 _SUM_T = MONEY_SUM.simpleString()
 
+ARRIVAL_SCHEMA = ("order_id string, kind string, item_id bigint, amount decimal(18,2), "
+                  "purchase_date date")
+INCREMENT_SCHEMA = T.StructType([
+    T.StructField("purchase_date", T.DateType()), T.StructField("order_id", T.StringType()),
+    T.StructField("new_order", T.LongType()), T.StructField("items", T.LongType()),
+    T.StructField("total", T.DecimalType(28, 2))])
+STATE_SCHEMA = T.StructType([
+    T.StructField("purchase_date", T.DateType()), T.StructField("seen", T.BooleanType()),
+    T.StructField("counted", T.BooleanType()), T.StructField("pending", T.StringType())])
+
 
 def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(file_format)
@@ -44,21 +58,61 @@ def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str)
     return reader.load(source_dir)
 
 
-def matched_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Cleaned lines matched to their cleaned order, with the purchase day."""
-    lines = stg_order_items(items).select("order_id", "total_amount")
-    days = stg_orders(orders).select(F.col("order_id").alias("o_id"),
-                                     F.to_date("purchased_at").alias("purchase_date"))
-    return lines.join(days, lines["order_id"] == days["o_id"], "inner").drop("o_id")
+def arrivals(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines and orders stacked in one shape: (order_id, kind, item, amount, day)."""
+    lines = items.select("order_id", F.lit("line").alias("kind"),
+                         F.col("order_item_id").alias("item_id"),
+                         money_round("price", "freight_value").alias("amount"),
+                         F.lit(None).cast("date").alias("purchase_date"))
+    heads = orders.select("order_id", F.lit("order").alias("kind"),
+                          F.lit(None).cast("bigint").alias("item_id"),
+                          F.lit(None).cast("decimal(18,2)").alias("amount"),
+                          F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    return lines.unionByName(heads)
+
+
+def match_order(key, batches, state):
+    """Per order: match lines to the order once it is known; emit increments."""
+    import pandas as pd
+
+    if state.exists:
+        day, seen, counted, pending_text = state.get
+        pending = json.loads(pending_text or "[]")
+    else:
+        day, seen, counted, pending = None, False, False, []
+    new_lines = []
+    for pdf in batches:
+        heads = pdf[pdf["kind"] == "order"]
+        if not seen and len(heads):
+            day, seen = heads["purchase_date"].iloc[0], True
+            if pd.isna(day):
+                day = None
+        for amount in pdf.loc[pdf["kind"] == "line", "amount"]:
+            new_lines.append(None if amount is None or pd.isna(amount) else str(amount))
+    if seen:
+        matched = pending + new_lines
+        pending = []
+        if matched:
+            first = not counted
+            counted = True
+            amounts = [Decimal(a) for a in matched if a is not None]
+            total = sum(amounts, Decimal("0.00")) if amounts else None
+            state.update((day, seen, counted, "[]"))
+            yield pd.DataFrame({"purchase_date": [day], "order_id": [key[0]],
+                                "new_order": [1 if first else 0], "items": [len(matched)],
+                                "total": [total]})
+            return
+    else:
+        pending = pending + new_lines
+    state.update((day, seen, counted, json.dumps(pending)))
 
 
-def daily_totals(pairs: DataFrame) -> DataFrame:
-    """Per purchase day: distinct matched orders, matched lines and the exact total."""
-    per_order = pairs.groupBy("purchase_date", "order_id").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("total_amount").alias("t"))
-    return per_order.groupBy("purchase_date").agg(
-        F.count("order_id").alias("orders"), F.sum("items").alias("items"),
-        F.sum("t").cast(_SUM_T).alias("total_sum"))
+def daily_totals(increments: DataFrame) -> DataFrame:
+    """Per purchase day: matched orders, matched lines and the exact total."""
+    return increments.groupBy("purchase_date").agg(
+        F.sum("new_order").cast("bigint").alias("orders"),
+        F.sum("items").cast("bigint").alias("items"),
+        F.sum("total").cast(_SUM_T).alias("total_sum"))
 
 
 def _month(day: F.Column) -> F.Column:
@@ -66,23 +120,27 @@ def _month(day: F.Column) -> F.Column:
 
 
 def _merge_batch(sink_dir: str):
-    matched_dir, daily_dir = f"{sink_dir}/matched", f"{sink_dir}/daily"
+    increments_dir, daily_dir = f"{sink_dir}/increments", f"{sink_dir}/daily"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        pairs = batch.withColumn("purchase_month", _month(F.col("purchase_date"))) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_month", "batch_id").parquet(matched_dir))
-        months = [r[0] for r in pairs.select("purchase_month").distinct().collect()]
+        per_day = daily_totals(batch).withColumn("purchase_month", _month(F.col("purchase_date"))) \
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("purchase_month", "batch_id").parquet(increments_dir))
+        months = [r[0] for r in per_day.select("purchase_month").distinct().collect()]
         if not months:
             return
         known = [m for m in months if m is not None]
         cond = F.col("purchase_month").isin(known)
         if len(known) < len(months):
             cond = cond | F.col("purchase_month").isNull()
-        touched = spark.read.parquet(matched_dir).filter(cond)
-        (daily_totals(touched).withColumn("purchase_month", _month(F.col("purchase_date")))
+        stored = spark.read.parquet(increments_dir).filter(cond)
+        totals = stored.groupBy("purchase_date").agg(
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.sum("items").cast("bigint").alias("items"),
+            F.sum("total_sum").cast(_SUM_T).alias("total_sum"))
+        (totals.withColumn("purchase_month", _month(F.col("purchase_date")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("purchase_month").parquet(daily_dir))
 
@@ -95,13 +153,15 @@ def start_daily_revenue(spark: SparkSession, items_dir: str, orders_dir: str, si
                         state_partitions: int | None = None) -> StreamingQuery:
     """Start the revenue stream over the two file folders; returns the running query.
 
-    ``state_partitions`` sets how many state-store partitions the join uses
-    when the query first starts (later restarts keep the checkpoint's
-    number); by default the session's shuffle partition count applies.
+    ``state_partitions`` sets how many state-store partitions the per-order
+    state uses when the query first starts (later restarts keep the
+    checkpoint's number); by default the session's shuffle partition count.
     """
-    pairs = matched_lines(_stream(spark, items_dir, "raw_order_items", file_format),
-                          _stream(spark, orders_dir, "raw_orders", file_format))
-    writer = (pairs.writeStream.foreachBatch(_merge_batch(sink_dir))
+    stacked = arrivals(_stream(spark, items_dir, "raw_order_items", file_format),
+                       _stream(spark, orders_dir, "raw_orders", file_format))
+    increments = stacked.groupBy("order_id").applyInPandasWithState(
+        match_order, INCREMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (increments.writeStream.foreachBatch(_merge_batch(sink_dir))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
