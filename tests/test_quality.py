@@ -136,3 +136,31 @@ def test_count_having(spark):
 
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "k string")
     assert [tuple(r) for r in agg_count_having(df, ["k"], 2).collect()] == [("a", 2)]
+
+
+def test_evidence_holds_the_offending_rows(spark):
+    from tests.fixtures import line, raw
+
+    m = Models(spark, raw(spark, raw_order_items=[line("o1", 1, price=0.0), line("o2", 1)]))
+    src = suites.ModelSource(m, m.raw)
+    evidence = suites.quality_evidence(src, [("stg_order_items", 3, "FAIL"),
+                                             ("stg_order_items", 2, "PASS")]).collect()
+    assert len(evidence) == 1
+    assert evidence[0].kind == "range" and '"order_id":"o1"' in evidence[0].evidence
+
+
+def test_numeric_profile_of_nothing(spark):
+    df = spark.createDataFrame([(None,)], "d long")
+    row = q.profile_numeric(df, "d").first()
+    assert (row.min_days, row.mean_days, row.max_days, row.over_60, row.over_180) == \
+        (None, None, None, 0, 0)
+
+
+def test_span_and_row_count(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.date(2016, 1, 1),), (dt.date(2016, 1, 3),)], "d date")
+    assert q.dq_span(df, "d", dt.date(2016, 1, 1), dt.date(2016, 1, 3)).first().span_match
+    assert not q.dq_span(df, "d", dt.date(2016, 1, 1), dt.date(2016, 1, 4)).first().span_match
+    assert q.dq_row_count(df, "==", 2).first().holds
+    assert not q.dq_row_count(df.limit(0), ">", 0).first().holds
