@@ -170,3 +170,31 @@ def agg_count_having(df: DataFrame, keys: Sequence[str], min_count: int | None =
     """Rows per key (one or several columns), keeping groups with at least ``min_count``."""
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     return counted if min_count is None else counted.filter(F.col(name) >= min_count)
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Keys carrying at least ``min_share`` of the rows of ``df`` (at most 1/min_share).
+
+    A map-side-combined count per key; only the few hot keys reach the driver.
+    """
+    from starmart.operators.sketches import heavy_hitters
+
+    return [r[0] for r in heavy_hitters(df, key, min_share).select(key).collect()]
+
+
+def split_hot_key_join(fact: DataFrame, dim: DataFrame, key: str, hot: list,
+                       how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension (one row per key), sending hot keys through a broadcast.
+
+    Fact rows of the ``hot`` keys join a broadcast of just those keys'
+    dimension rows (bounded by the number of hot keys, as the dimension has
+    one row per key), so a key holding a third of all rows is spread over all
+    tasks instead of landing in one. The remaining rows join normally.
+    """
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
+    cold = F.coalesce(~is_hot, F.lit(True))
+    cold_rows = fact.filter(cold).join(dim.filter(cold), key, how)
+    return hot_rows.unionByName(cold_rows)

@@ -55,15 +55,17 @@ WAREHOUSE_REFRESH_SQL = with_models(
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
                       calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
-                      count_rows: bool = True) -> DataFrame:
+                      count_rows: bool = True, hot_share: float | None = 0.01) -> DataFrame:
     """Rebuild the warehouse from the raw tables in ``raw_dir`` into ``target``.
 
     Returns one row per model: (model, kind, row_count). A rerun on the same
     input gives the same tables and counts; a refresh stopped part-way and
-    run again ends in the same state.
+    run again ends in the same state. Products and sellers carrying at least
+    ``hot_share`` of the order lines join the reporting view through a
+    broadcast of their rows.
     """
     raw = {t: register_table(spark, t, raw_table_path(raw_dir, t)) for t in RAW_TABLES}
-    staged = Models(spark, raw, calendar)
+    staged = Models(spark, raw, calendar, hot_share=hot_share)
     for name in STAGING_MODELS:
         view_publish(staged[name], name)
     views = {name: spark.table(name) for name in STAGING_MODELS}

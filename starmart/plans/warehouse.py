@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, date_names, date_parts, date_week_sunday
 from starmart.functions.text import str_display_label
-from starmart.operators.transforms import date_spine, join_enrich_geo, latest_per_key
+from starmart.operators.transforms import (date_spine, hot_keys, join_enrich_geo,
+                                           latest_per_key, split_hot_key_join)
 from starmart.plans import staging
 from starmart.plans.sql import model_sql
 from starmart.schemas import CALENDAR_END, CALENDAR_START, MODELS
@@ -120,11 +121,16 @@ def fact_reviews(stg_order_reviews: DataFrame, order_person_df: DataFrame) -> Da
 
 
 def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customers: DataFrame,
-                            products: DataFrame, sellers: DataFrame) -> DataFrame:
+                            products: DataFrame, sellers: DataFrame,
+                            hot_products: list | None = None,
+                            hot_sellers: list | None = None) -> DataFrame:
     """Flat item-grain view: the item fact joined (inner) to all four dimensions.
 
     Lines missing from any dimension drop, including purchases outside the
     calendar. The calendar is broadcast (its size is fixed by its range).
+    Products and sellers listed as hot (carrying a large share of the lines)
+    join through a broadcast of just their rows, so they never pile into one
+    task.
     """
     cal = F.broadcast(calendar.select(
         F.col("date_key").alias("order_date_key"), F.col("year").alias("order_year"),
@@ -143,9 +149,9 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
         "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"),
         F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
         F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
-    joined = (fact_items.join(cal, "order_date_key", "inner")
-              .join(prod, "product_id", "inner")
-              .join(sell, "seller_id", "inner")
+    with_products = split_hot_key_join(fact_items.join(cal, "order_date_key", "inner"), prod,
+                                       "product_id", hot_products or [])
+    joined = (split_hot_key_join(with_products, sell, "seller_id", hot_sellers or [])
               .join(cust, "customer_unique_id", "inner"))
     return joined.select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
@@ -164,16 +170,21 @@ class Models:
 
     ``tables`` may override any model with an already materialised copy
     (for example the written warehouse tables), in which case downstream
-    models read that copy instead of recomputing it.
+    models read that copy instead of recomputing it. With ``hot_share``,
+    products and sellers carrying at least that share of the order lines are
+    joined to the reporting model through a broadcast of their rows (one
+    small counting job finds them).
     """
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame],
                  calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
-                 tables: Mapping[str, DataFrame] | None = None):
+                 tables: Mapping[str, DataFrame] | None = None,
+                 hot_share: float | None = None):
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
         self._given = dict(tables or {})
+        self.hot_share = hot_share
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
@@ -183,7 +194,14 @@ class Models:
         return getattr(self, name)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Models":
-        return Models(self.spark, self.raw, self.calendar, {**self._given, **tables})
+        return Models(self.spark, self.raw, self.calendar, {**self._given, **tables},
+                      self.hot_share)
+
+    def _hot(self, key: str) -> list:
+        """Keys of the order lines above ``hot_share`` (none when splitting is off)."""
+        if not self.hot_share:
+            return []
+        return hot_keys(self._get("stg_order_items"), key, self.hot_share)
 
     def _get(self, name: str) -> DataFrame:
         return self[name]
@@ -256,4 +274,5 @@ class Models:
     def rpt_order_items_summary(self) -> DataFrame:
         return rpt_order_items_summary(
             self._get("fact_order_items"), self._get("dim_date"), self._get("dim_customers"),
-            self._get("dim_products"), self._get("dim_sellers"))
+            self._get("dim_products"), self._get("dim_sellers"),
+            self._hot("product_id"), self._hot("seller_id"))

@@ -50,3 +50,17 @@ def test_date_spine(spark):
     assert days[0].full_date == dt.date(2016, 1, 1)
     with pytest.raises(ValueError):
         date_spine(spark, "2020-01-02", "2020-01-01")
+
+
+def test_split_hot_key_join_equals_plain_join(spark):
+    from starmart.operators.transforms import hot_keys, split_hot_key_join
+
+    fact = spark.createDataFrame([("hot", i) for i in range(30)] + [("cold", 1), (None, 2)],
+                                 "k string, v long")
+    dim = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("other", "O")], "k string, d string")
+    hot = hot_keys(fact, "k", 0.5)
+    assert hot == ["hot"]
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, split_hot_key_join(fact, dim, "k", hot, how).collect()), key=repr)
+        want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
+        assert got == want
