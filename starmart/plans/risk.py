@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.transforms import join_enrich_geo
+from starmart.operators.transforms import hot_keys, join_enrich_geo, split_hot_key_join
 from starmart.plans.analytics import haversine_km
 from starmart.plans.warehouse import Models
 
@@ -28,6 +28,9 @@ FEATURES = ("promised_days", "approval_hours", "approval_missing", "items", "sel
             "price_sum", "freight_sum", "weight_sum", "distance_km", "distance_missing",
             "cross_state", "purchase_month", "purchase_dow")
 CLOSED_STATUSES = ("DELIVERED", "CANCELED", "UNAVAILABLE")
+# Sellers and products with at least this share of the order lines are
+# joined through a broadcast of their rows.
+HOT_SHARE = 0.01
 
 
 def order_features(m: Models) -> DataFrame:
@@ -40,10 +43,14 @@ def order_features(m: Models) -> DataFrame:
         "customer_id", F.col("state").alias("c_state"), F.col("lat").alias("c_lat"),
         F.col("lng").alias("c_lng"))
     orders = m.stg_orders.join(buyers, "customer_id", "left")
-    lines = (m.stg_order_items.select("order_id", "seller_id", "product_id", "price",
-                                      "freight_value")
-             .join(sellers, "seller_id", "left").join(products, "product_id", "left")
-             .join(orders.select("order_id", "c_lat", "c_lng", "c_state"), "order_id", "inner"))
+    items = m.stg_order_items.select("order_id", "seller_id", "product_id", "price",
+                                     "freight_value")
+    with_sellers = split_hot_key_join(items, sellers, "seller_id",
+                                      hot_keys(items, "seller_id", HOT_SHARE), "left")
+    with_products = split_hot_key_join(with_sellers, products, "product_id",
+                                       hot_keys(items, "product_id", HOT_SHARE), "left")
+    lines = with_products.join(orders.select("order_id", "c_lat", "c_lng", "c_state"),
+                               "order_id", "inner")
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     basket = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"), F.count_distinct("seller_id").alias("sellers"),

@@ -123,14 +123,15 @@ def fact_reviews(stg_order_reviews: DataFrame, order_person_df: DataFrame) -> Da
 def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customers: DataFrame,
                             products: DataFrame, sellers: DataFrame,
                             hot_products: list | None = None,
-                            hot_sellers: list | None = None) -> DataFrame:
+                            hot_sellers: list | None = None,
+                            hot_people: list | None = None) -> DataFrame:
     """Flat item-grain view: the item fact joined (inner) to all four dimensions.
 
     Lines missing from any dimension drop, including purchases outside the
     calendar. The calendar is broadcast (its size is fixed by its range).
-    Products and sellers listed as hot (carrying a large share of the lines)
-    join through a broadcast of just their rows, so they never pile into one
-    task.
+    Products, sellers and people listed as hot (carrying a large share of
+    the lines) join through a broadcast of just their rows, so they never
+    pile into one task.
     """
     cal = F.broadcast(calendar.select(
         F.col("date_key").alias("order_date_key"), F.col("year").alias("order_year"),
@@ -151,8 +152,8 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
         F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
     with_products = split_hot_key_join(fact_items.join(cal, "order_date_key", "inner"), prod,
                                        "product_id", hot_products or [])
-    joined = (split_hot_key_join(with_products, sell, "seller_id", hot_sellers or [])
-              .join(cust, "customer_unique_id", "inner"))
+    with_sellers = split_hot_key_join(with_products, sell, "seller_id", hot_sellers or [])
+    joined = split_hot_key_join(with_sellers, cust, "customer_unique_id", hot_people or [])
     return joined.select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
         "purchased_at", "approved_at", "delivered_to_carrier_date",
@@ -197,11 +198,11 @@ class Models:
         return Models(self.spark, self.raw, self.calendar, {**self._given, **tables},
                       self.hot_share)
 
-    def _hot(self, key: str) -> list:
-        """Keys of the order lines above ``hot_share`` (none when splitting is off)."""
+    def _hot(self, key: str, model: str = "stg_order_items") -> list:
+        """Keys of ``model`` above ``hot_share`` of its rows (none when splitting is off)."""
         if not self.hot_share:
             return []
-        return hot_keys(self._get("stg_order_items"), key, self.hot_share)
+        return hot_keys(self._get(model), key, self.hot_share)
 
     def _get(self, name: str) -> DataFrame:
         return self[name]
@@ -275,4 +276,5 @@ class Models:
         return rpt_order_items_summary(
             self._get("fact_order_items"), self._get("dim_date"), self._get("dim_customers"),
             self._get("dim_products"), self._get("dim_sellers"),
-            self._hot("product_id"), self._hot("seller_id"))
+            self._hot("product_id"), self._hot("seller_id"),
+            self._hot("customer_unique_id", "fact_order_items"))
