@@ -173,7 +173,7 @@ def review_score_by_lateness(fact_reviews: DataFrame, stg_orders: DataFrame) ->
     joined = fact_reviews.select("order_id", "score").join(orders, "order_id", "inner")
     return joined.groupBy("is_late_delivery").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("score").alias("mean_score"),
-        (F.count_if(F.col("score").isin(1, 2)) / F.count("score")).alias("low_share"))
+        F.try_divide(F.count_if(F.col("score").isin(1, 2)), F.count("score")).alias("low_share"))
 
 
 REVIEW_SCORE_BY_LATENESS_SQL = with_models(("fact_reviews", "stg_orders"), """

@@ -49,7 +49,7 @@ def report_product_performance(rpt: DataFrame) -> DataFrame:
     return per_order.groupBy("product_category").agg(
         F.sum("items").alias("items"), F.count("order_id").alias("orders"),
         _money_sum("p").alias("price_revenue"),
-        (F.sum("p").cast("double") / F.sum("priced")).alias("mean_price"))
+        F.try_divide(F.sum("p").cast("double"), F.sum("priced")).alias("mean_price"))
 
 
 REPORT_PRODUCT_PERFORMANCE_SQL = with_models(("rpt_order_items_summary",), f"""

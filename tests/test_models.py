@@ -66,3 +66,18 @@ def test_late_flag_and_status(spark):
         order("o3", "c1", ts(2018, 1, 1), "shipped", None, ts(2018, 1, 10))])
     out = {r.order_id: (r.order_status, r.is_late_delivery) for r in m.stg_orders.collect()}
     assert out == {"o1": ("DELIVERED", False), "o2": ("DELIVERED", True), "o3": ("SHIPPED", False)}
+
+
+def test_groups_without_values_give_null_means(spark):
+    from starmart.plans.analytics import review_score_by_lateness
+    from starmart.plans.reporting import report_product_performance
+
+    rpt = spark.createDataFrame([("Bed", "o1", None)], "product_category string, order_id string, "
+                                "price decimal(18,2)")
+    row = report_product_performance(rpt).first()
+    assert (row.items, row.orders, row.price_revenue, row.mean_price) == (1, 1, None, None)
+    reviews = spark.createDataFrame([("o1", None)], "order_id string, score bigint")
+    orders = spark.createDataFrame([("o1", "DELIVERED", True)],
+                                   "order_id string, order_status string, is_late_delivery boolean")
+    row = review_score_by_lateness(reviews, orders).first()
+    assert (row.reviews, row.mean_score, row.low_share) == (1, None, None)
