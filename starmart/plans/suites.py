@@ -28,7 +28,6 @@ from starmart.plans.sql import with_models
 from starmart.schemas import (CALENDAR_END, CALENDAR_START, COUNTRY_BOX, MODELS,
                               ORDER_STATUSES)
 
-Resolver = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -37,9 +36,10 @@ class Check:
 
     ``fused`` are aggregate Columns over the checked model, evaluated in the
     model's shared aggregation. ``frame`` builds an extra one-row DataFrame
-    (for rules that need another table or a grouping). ``ok`` turns the
-    metric columns (looked up by name) into the pass condition; ``evidence``
-    returns the rows behind the verdict.
+    (for rules that need another table or a grouping). ``ok`` is the pass
+    condition as a SQL template over the metric names (``{violations} = 0``;
+    ``{__rows}`` is the model's row count); ``evidence`` returns the rows
+    behind the verdict.
     """
 
     kind: str
@@ -47,7 +47,7 @@ class Check:
     informational: bool = False
     fused: Callable[[], list[tuple[str, Column]]] = field(default=lambda: [])
     frame: Callable[["ModelSource", DataFrame], DataFrame] | None = None
-    ok: Callable[[Resolver], Column] | None = None
+    ok: str | None = None
     evidence: Callable[["ModelSource", DataFrame], DataFrame] | None = None
 
 
@@ -69,14 +69,14 @@ class ModelSource:
 def _row_rule(kind: str, rule: str, pred: Callable[[], Column]) -> Check:
     return Check(kind, rule,
                  fused=lambda: [("violations", q.violations(pred()))],
-                 ok=lambda m: m("violations") == 0,
+                 ok="{violations} = 0",
                  evidence=lambda src, df: df.filter(pred()))
 
 
 def parity(upstream: str) -> Check:
     return Check("row_count_parity", f"rows = rows of {upstream}",
                  frame=lambda src, df: src[upstream].agg(F.count(F.lit(1)).alias("upstream_rows")),
-                 ok=lambda m: m("upstream_rows") == m("__rows"),
+                 ok="{upstream_rows} = {__rows}",
                  evidence=lambda src, df: q.dq_row_count_parity(src[upstream], df))
 
 
@@ -84,14 +84,14 @@ def grain(upstream: str, key: Column, key_sql: str, op: str) -> Check:
     return Check("grain_parity", f"rows {op} distinct {key_sql} of {upstream}",
                  frame=lambda src, df: src[upstream].agg(
                      F.count_distinct(key).alias("distinct_upstream")),
-                 ok=(lambda m: m("__rows") == m("distinct_upstream")) if op == "==" else
-                 (lambda m: m("__rows") <= m("distinct_upstream")),
+                 ok="{__rows} = {distinct_upstream}" if op == "==" else
+                 "{__rows} <= {distinct_upstream}",
                  evidence=lambda src, df: q.dq_grain_parity(src[upstream], key, df, op))
 
 
 def row_count(op: str, n: int) -> Check:
     return Check("row_count", f"rows {op} {n}",
-                 ok=(lambda m: m("__rows") > n) if op == ">" else (lambda m: m("__rows") == n),
+                 ok=f"{{__rows}} > {n}" if op == ">" else f"{{__rows}} = {n}",
                  evidence=lambda src, df: q.dq_row_count(df, op, n))
 
 
@@ -103,7 +103,7 @@ def unique(*keys: str, informational: bool = False) -> Check:
     return Check("unique", f"{', '.join(keys)} unique", informational=informational,
                  frame=lambda src, df: q.dq_unique(df, keys).agg(
                      F.count(F.lit(1)).alias("duplicate_keys")),
-                 ok=lambda m: m("duplicate_keys") == 0,
+                 ok="{duplicate_keys} = 0",
                  evidence=lambda src, df: q.dq_unique(df, keys))
 
 
@@ -159,7 +159,7 @@ def referential(fk: str, parent: str, pk: str) -> Check:
     return Check("referential", f"{fk} exists in {parent}.{pk}",
                  frame=lambda src, df: join_anti_orphans(df, src[parent], fk, pk, bounded).agg(
                      F.count(F.lit(1)).alias("orphans")),
-                 ok=lambda m: m("orphans") == 0,
+                 ok="{orphans} = 0",
                  evidence=lambda src, df: join_anti_orphans(df, src[parent], fk, pk, bounded))
 
 
@@ -167,7 +167,7 @@ def span(col: str, min_value: str, max_value: str) -> Check:
     lo, hi = F.to_date(F.lit(min_value)), F.to_date(F.lit(max_value))
     return Check("span", f"{col} spans {min_value} to {max_value}",
                  fused=lambda: [("observed_min", F.min(col)), ("observed_max", F.max(col))],
-                 ok=lambda m: (m("observed_min") == lo) & (m("observed_max") == hi),
+                 ok=f"{{observed_min}} = DATE '{min_value}' AND {{observed_max}} = DATE '{max_value}'",
                  evidence=lambda src, df: q.dq_span(df, col, lo, hi))
 
 
@@ -303,6 +303,17 @@ def _prefix(i: int) -> str:
     return f"c{i}__"
 
 
+class _MetricNames(dict):
+    """Maps a check's metric names to the fused row's column names."""
+
+    def __init__(self, i: int):
+        super().__init__()
+        self.i = i
+
+    def __missing__(self, name: str) -> str:
+        return f"`{name}`" if name.startswith("__") else f"`{_prefix(self.i)}{name}`"
+
+
 def table_report(name: str, df: DataFrame, checks: Sequence[Check], src: ModelSource) -> DataFrame:
     """One row per check of one model: (table_name, check_no, status)."""
     fused: list[Column] = [F.count(F.lit(1)).alias("__rows")]
@@ -313,20 +324,20 @@ def table_report(name: str, df: DataFrame, checks: Sequence[Check], src: ModelSo
         fused += [c.alias(_prefix(i) + n) for n, c in chk.fused()]
         if chk.frame is not None:
             fr = chk.frame(src, df)
-            frames.append(fr.select([F.col(c).alias(_prefix(i) + c) for c in fr.columns]))
+            frames.append(fr.toDF(*[_prefix(i) + c for c in fr.columns]))
     row = df.agg(*fused)
     for fr in frames:
         row = row.crossJoin(fr)
     statuses = []
     for i, chk in enumerate(checks, 1):
         if chk.informational:
-            status = F.lit(q.INFO)
+            status = f"'{q.INFO}'"
         else:
-            def resolve(n: str, i: int = i) -> Column:
-                return F.col(n) if n.startswith("__") else F.col(_prefix(i) + n)
-            status = F.when(F.coalesce(chk.ok(resolve), F.lit(False)), q.PASS).otherwise(q.FAIL)
-        statuses.append(F.struct(F.lit(i).cast("bigint").alias("check_no"), status.alias("status")))
-    return row.select(F.lit(name).alias("table_name"), F.inline(F.array(*statuses)))
+            cond = chk.ok.format_map(_MetricNames(i))
+            status = f"CASE WHEN coalesce({cond}, false) THEN '{q.PASS}' ELSE '{q.FAIL}' END"
+        statuses.append(f"named_struct('check_no', CAST({i} AS BIGINT), 'status', {status})")
+    return row.select(F.lit(name).alias("table_name"),
+                      F.expr(f"inline(array({', '.join(statuses)}))"))
 
 
 def quality_suite(src: ModelSource, checks: dict[str, list[Check]] | None = None) -> DataFrame:
