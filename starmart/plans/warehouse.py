@@ -11,9 +11,12 @@ Join layout for scale:
   the largest table (order lines) is shuffled once, never twice.
 * the zip point table and the calendar are bounded by their code space and
   date range and are always broadcast.
-* product and seller dimensions are left to adaptive execution: broadcast
-  when measured small at runtime, else a sort-merge join whose skewed
-  partitions (one seller may carry a large share of all lines) are split.
+* product, seller and person joins of the reporting model are left to
+  adaptive execution (broadcast when measured small at runtime, else a
+  sort-merge join); with ``hot_share`` set, keys carrying a large share of
+  the lines (one seller may hold a tenth or more) are found first and joined
+  through a broadcast of just their dimension rows, so no task receives a
+  hot key's rows alone.
 """
 
 from __future__ import annotations
