@@ -177,24 +177,48 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
 
     A map-side-combined count per key; only the few hot keys reach the driver.
     """
-    from starmart.operators.sketches import heavy_hitters
+    return hot_keys_of(df, [key], min_share)[key]
 
-    return [r[0] for r in heavy_hitters(df, key, min_share).select(key).collect()]
 
+def hot_keys_of(df: DataFrame, keys: Sequence[str], min_share: float) -> dict[str, list]:
+    """Hot values of several key columns in one job (grouping sets, map-side combined).
 
-def split_hot_key_join(fact: DataFrame, dim: DataFrame, key: str, hot: list,
-                       how: str = "inner") -> DataFrame:
-    """Join a fact to a dimension (one row per key), sending hot keys through a broadcast.
-
-    Fact rows of the ``hot`` keys join a broadcast of just those keys'
-    dimension rows (bounded by the number of hot keys, as the dimension has
-    one row per key), so a key holding a third of all rows is spread over all
-    tasks instead of landing in one. The remaining rows join normally.
+    Returns, per column, the non-NULL values carrying at least ``min_share``
+    of all rows; at most 1/min_share values per column reach the driver.
+    """
+    sets = [[k] for k in keys] + [[]]
+    counts = df.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias("__n"),
+                                              F.grouping_id().alias("__g"))
+    everything = (1 << len(keys)) - 1
+    total = counts.filter(F.col("__g") == everything).select(F.col("__n").alias("__total"))
+    hot = counts.filter(F.col("__g") != everything).crossJoin(F.broadcast(total)) \
+        .filter(F.col("__n") >= F.col("__total") * min_share)
+    found: dict[str, list] = {k: [] for k in keys}
+    for row in hot.collect():
+        for i, k in enumerate(keys):
+            if row["__g"] == everything ^ (1 << (len(keys) - 1 - i)) and row[k] is not None:
+                found[k].append(row[k])
+    return found
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int,
+                how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension (one row per key), spreading hot keys over ``salts`` tasks.
+
+    Fact rows of a ``hot`` key get a salt from a hash of the row (so a retried
+    task salts the same way); all other rows get salt 0. The dimension rows
+    of the hot keys are repeated once per salt (at most ``len(hot) * salts``
+    extra rows), the others kept once with salt 0, and the two sides join on
+    (key, salt). The fact is read once, and a key holding a third of all rows
+    is split evenly instead of landing in one task. NULL keys never match.
     """
-    if not hot:
+    if not hot or salts <= 1:
         return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
-    cold = F.coalesce(~is_hot, F.lit(True))
-    cold_rows = fact.filter(cold).join(dim.filter(cold), key, how)
-    return hot_rows.unionByName(cold_rows)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn(
+        "__salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    salted_dim = dim.withColumn(
+        "__salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                            .otherwise(F.array(F.lit(0)))))
+    return salted_fact.join(salted_dim, [key, "__salt"], how).drop("__salt")

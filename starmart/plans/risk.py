@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.transforms import hot_keys, join_enrich_geo, split_hot_key_join
+from starmart.operators.transforms import hot_keys_of, join_enrich_geo, salted_join
 from starmart.plans.analytics import haversine_km
 from starmart.plans.warehouse import Models
 
@@ -29,7 +29,7 @@ FEATURES = ("promised_days", "approval_hours", "approval_missing", "items", "sel
             "cross_state", "purchase_month", "purchase_dow")
 CLOSED_STATUSES = ("DELIVERED", "CANCELED", "UNAVAILABLE")
 # Sellers and products with at least this share of the order lines are
-# joined through a broadcast of their rows.
+# salted across all shuffle partitions in the feature joins.
 HOT_SHARE = 0.01
 
 
@@ -45,10 +45,11 @@ def order_features(m: Models) -> DataFrame:
     orders = m.stg_orders.join(buyers, "customer_id", "left")
     items = m.stg_order_items.select("order_id", "seller_id", "product_id", "price",
                                      "freight_value")
-    with_sellers = split_hot_key_join(items, sellers, "seller_id",
-                                      hot_keys(items, "seller_id", HOT_SHARE), "left")
-    with_products = split_hot_key_join(with_sellers, products, "product_id",
-                                       hot_keys(items, "product_id", HOT_SHARE), "left")
+    salts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys_of(items, ["seller_id", "product_id"], HOT_SHARE)
+    with_sellers = salted_join(items, sellers, "seller_id", hot["seller_id"], salts, "left")
+    with_products = salted_join(with_sellers, products, "product_id", hot["product_id"], salts,
+                                "left")
     lines = with_products.join(orders.select("order_id", "c_lat", "c_lng", "c_state"),
                                "order_id", "inner")
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))

@@ -13,10 +13,9 @@ Join layout for scale:
   date range and are always broadcast.
 * product, seller and person joins of the reporting model are left to
   adaptive execution (broadcast when measured small at runtime, else a
-  sort-merge join); with ``hot_share`` set, keys carrying a large share of
-  the lines (one seller may hold a tenth or more) are found first and joined
-  through a broadcast of just their dimension rows, so no task receives a
-  hot key's rows alone.
+  sort-merge join); keys carrying a large share of the lines (one seller may
+  hold a tenth or more) are found first by a one-column count and salted
+  across all shuffle partitions, replicating only their dimension rows.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, date_names, date_parts, date_week_sunday
 from starmart.functions.text import str_display_label
-from starmart.operators.transforms import (date_spine, hot_keys, join_enrich_geo,
-                                           latest_per_key, split_hot_key_join)
+from starmart.operators.transforms import (date_spine, hot_keys, hot_keys_of, join_enrich_geo,
+                                           latest_per_key, salted_join)
 from starmart.plans import staging
 from starmart.plans.sql import model_sql
 from starmart.schemas import CALENDAR_END, CALENDAR_START, MODELS
@@ -133,7 +132,7 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
     Lines missing from any dimension drop, including purchases outside the
     calendar. The calendar is broadcast (its size is fixed by its range).
     Products, sellers and people listed as hot (carrying a large share of
-    the lines) join through a broadcast of just their rows, so they never
+    the lines) are salted across all shuffle partitions, so their rows never
     pile into one task.
     """
     cal = F.broadcast(calendar.select(
@@ -153,10 +152,11 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
         "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"),
         F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
         F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
-    with_products = split_hot_key_join(fact_items.join(cal, "order_date_key", "inner"), prod,
-                                       "product_id", hot_products or [])
-    with_sellers = split_hot_key_join(with_products, sell, "seller_id", hot_sellers or [])
-    joined = split_hot_key_join(with_sellers, cust, "customer_unique_id", hot_people or [])
+    salts = int(fact_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dated = fact_items.join(cal, "order_date_key", "inner")
+    with_products = salted_join(dated, prod, "product_id", hot_products or [], salts)
+    with_sellers = salted_join(with_products, sell, "seller_id", hot_sellers or [], salts)
+    joined = salted_join(with_sellers, cust, "customer_unique_id", hot_people or [], salts)
     return joined.select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
         "purchased_at", "approved_at", "delivered_to_carrier_date",
@@ -174,16 +174,17 @@ class Models:
 
     ``tables`` may override any model with an already materialised copy
     (for example the written warehouse tables), in which case downstream
-    models read that copy instead of recomputing it. With ``hot_share``,
-    products and sellers carrying at least that share of the order lines are
-    joined to the reporting model through a broadcast of their rows (one
-    small counting job finds them).
+    models read that copy instead of recomputing it. Products and sellers
+    carrying at least ``hot_share`` of the order lines (and people, once the
+    item fact is stored) are salted in the reporting joins; a small counting
+    job finds them. ``hot_share=None`` leaves those joins to adaptive
+    execution alone.
     """
 
     def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame],
                  calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
                  tables: Mapping[str, DataFrame] | None = None,
-                 hot_share: float | None = None):
+                 hot_share: float | None = 0.01):
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
@@ -201,10 +202,26 @@ class Models:
         return Models(self.spark, self.raw, self.calendar, {**self._given, **tables},
                       self.hot_share)
 
+    @cached_property
+    def _hot_line_keys(self) -> dict[str, list]:
+        if not self.hot_share:
+            return {"product_id": [], "seller_id": []}
+        return hot_keys_of(self._get("stg_order_items"), ["product_id", "seller_id"],
+                           self.hot_share)
+
     def _hot(self, key: str, model: str = "stg_order_items") -> list:
-        """Keys of ``model`` above ``hot_share`` of its rows (none when splitting is off)."""
+        """Keys of ``model`` above ``hot_share`` of its rows (none when splitting is off).
+
+        Counting reads one column of the order lines; for a derived model
+        (the item fact) it is only done once the model is stored, so finding
+        hot keys never recomputes joins.
+        """
         if not self.hot_share:
             return []
+        if model == "stg_order_items" and key in self._hot_line_keys:
+            return self._hot_line_keys[key]
+        if model not in self._given:
+            return []
         return hot_keys(self._get(model), key, self.hot_share)
 
     def _get(self, name: str) -> DataFrame:

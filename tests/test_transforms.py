@@ -52,15 +52,17 @@ def test_date_spine(spark):
         date_spine(spark, "2020-01-02", "2020-01-01")
 
 
-def test_split_hot_key_join_equals_plain_join(spark):
-    from starmart.operators.transforms import hot_keys, split_hot_key_join
+def test_salted_join_equals_plain_join(spark):
+    from starmart.operators.transforms import hot_keys, hot_keys_of, salted_join
 
     fact = spark.createDataFrame([("hot", i) for i in range(30)] + [("cold", 1), (None, 2)],
                                  "k string, v long")
     dim = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("other", "O")], "k string, d string")
     hot = hot_keys(fact, "k", 0.5)
     assert hot == ["hot"]
+    both = hot_keys_of(fact.withColumn("j", fact["v"] % 2), ["k", "j"], 0.4)
+    assert both == {"k": ["hot"], "j": [0, 1]} or both == {"k": ["hot"], "j": [1, 0]}
     for how in ("inner", "left"):
-        got = sorted(map(tuple, split_hot_key_join(fact, dim, "k", hot, how).collect()), key=repr)
+        got = sorted(map(tuple, salted_join(fact, dim, "k", hot, 5, how).collect()), key=repr)
         want = sorted(map(tuple, fact.join(dim, "k", how).collect()), key=repr)
         assert got == want
