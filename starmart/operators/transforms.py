@@ -202,11 +202,12 @@ def hot_keys_of(df: DataFrame, keys: Sequence[str], min_share: float) -> dict[st
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", salt_by: Sequence[str] | None = None) -> DataFrame:
     """Join a fact to a dimension (one row per key), spreading hot keys over ``salts`` tasks.
 
-    Fact rows of a ``hot`` key get a salt from a hash of the row (so a retried
-    task salts the same way); all other rows get salt 0. The dimension rows
+    Fact rows of a ``hot`` key get a salt from a hash of the row, or of the
+    ``salt_by`` columns when given (so a retried task salts the same way); all
+    other rows get salt 0. The dimension rows
     of the hot keys are repeated once per salt (at most ``len(hot) * salts``
     extra rows), the others kept once with salt 0, and the two sides join on
     (key, salt). The fact is read once, and a key holding a third of all rows
@@ -215,7 +216,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int
     if not hot or salts <= 1:
         return fact.join(dim, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or fact.columns)])
     salted_fact = fact.withColumn(
         "__salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     salted_dim = dim.withColumn(

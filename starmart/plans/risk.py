@@ -47,9 +47,11 @@ def order_features(m: Models) -> DataFrame:
                                      "freight_value")
     salts = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys_of(items, ["seller_id", "product_id"], HOT_SHARE)
-    with_sellers = salted_join(items, sellers, "seller_id", hot["seller_id"], salts, "left")
+    line = ["order_id", "product_id", "price"]
+    with_sellers = salted_join(items, sellers, "seller_id", hot["seller_id"], salts, "left",
+                               salt_by=line)
     with_products = salted_join(with_sellers, products, "product_id", hot["product_id"], salts,
-                                "left")
+                                "left", salt_by=line)
     lines = with_products.join(orders.select("order_id", "c_lat", "c_lng", "c_state"),
                                "order_id", "inner")
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))

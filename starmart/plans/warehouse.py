@@ -154,9 +154,13 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
         F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
     salts = int(fact_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dated = fact_items.join(cal, "order_date_key", "inner")
-    with_products = salted_join(dated, prod, "product_id", hot_products or [], salts)
-    with_sellers = salted_join(with_products, sell, "seller_id", hot_sellers or [], salts)
-    joined = salted_join(with_sellers, cust, "customer_unique_id", hot_people or [], salts)
+    line = ["order_id", "item_sequence_number"]
+    with_products = salted_join(dated, prod, "product_id", hot_products or [], salts,
+                                salt_by=line)
+    with_sellers = salted_join(with_products, sell, "seller_id", hot_sellers or [], salts,
+                               salt_by=line)
+    joined = salted_join(with_sellers, cust, "customer_unique_id", hot_people or [], salts,
+                         salt_by=line)
     return joined.select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
         "purchased_at", "approved_at", "delivered_to_carrier_date",
