@@ -19,6 +19,28 @@ def models(spark: SparkSession, raw_dir: str) -> Models:
     return Models(spark, read_raw_tables(spark, raw_dir))
 
 
+def warehouse_dir(spark: SparkSession, raw_dir: str) -> str:
+    """The warehouse folder of a raw folder, under the cluster's work folder.
+
+    Stable per raw folder, so writing a model again replaces its table.
+    """
+    import hashlib
+
+    from starmart.session import work_dir
+
+    digest = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{work_dir(spark)}/warehouse-{digest}"
+
+
+def stored_model(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """Write one dimension or fact as a table (replacing the previous one) and read it."""
+    from starmart.sources.sinks import table_overwrite, table_path
+
+    table_overwrite(models(spark, raw_dir)[name], table_path(warehouse_dir(spark, raw_dir), name),
+                    name)
+    return spark.table(name)
+
+
 # --- staging -----------------------------------------------------------------
 
 def stg_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -74,33 +96,40 @@ def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Product dimension."""
-    return models(spark, raw_dir).dim_products
+    """Product dimension, written as a snapshot table that replaces the previous one."""
+    return stored_model(spark, raw_dir, "dim_products")
 
 
 def dim_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Seller dimension with coordinates."""
-    return models(spark, raw_dir).dim_sellers
+    """Seller dimension with coordinates, written as a table."""
+    return stored_model(spark, raw_dir, "dim_sellers")
 
 
 def fact_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Item fact."""
-    return models(spark, raw_dir).fact_order_items
+    """Item fact, written as a table."""
+    return stored_model(spark, raw_dir, "fact_order_items")
 
 
 def fact_order_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Payment fact."""
-    return models(spark, raw_dir).fact_order_payments
+    """Payment fact, written as a table."""
+    return stored_model(spark, raw_dir, "fact_order_payments")
 
 
 def fact_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Review fact."""
-    return models(spark, raw_dir).fact_reviews
+    """Review fact, written as a table."""
+    return stored_model(spark, raw_dir, "fact_reviews")
 
 
 def rpt_order_items_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Flat reporting model at item grain."""
-    return models(spark, raw_dir).rpt_order_items_summary
+    """Flat reporting model at item grain, published as a live view.
+
+    Refreshes the warehouse of ``raw_dir`` (tables written, views published)
+    and returns the view, which reads the current warehouse tables.
+    """
+    from starmart.plans.refresh import warehouse_refresh as refresh
+
+    refresh(spark, raw_dir, warehouse_dir(spark, raw_dir), count_rows=False)
+    return spark.table("rpt_order_items_summary")
 
 
 # --- reporting -----------------------------------------------------------------
@@ -292,16 +321,15 @@ def profile_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
 def model_source(spark: SparkSession, raw_dir: str) -> suites.ModelSource:
     """Models refreshed from ``raw_dir`` and published, ready to be checked.
 
-    The warehouse is built once into a fresh folder under the work folder
+    The warehouse is built once into the raw folder's warehouse folder
     (dimensions and facts written, staging and reporting published as
     views), so the checks read each stored table instead of recomputing its
     joins for every check.
     """
     from starmart.plans.refresh import published_models
     from starmart.plans.refresh import warehouse_refresh as refresh
-    from starmart.session import new_run_dir
 
-    refresh(spark, raw_dir, new_run_dir(spark, "warehouse"), count_rows=False)
+    refresh(spark, raw_dir, warehouse_dir(spark, raw_dir), count_rows=False)
     m = published_models(spark)
     return suites.ModelSource(m, m.raw)
 
@@ -331,11 +359,10 @@ def quality_evidence(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- refresh -----------------------------------------------------------------------
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rebuild all sixteen models into a fresh folder under the work folder."""
+    """Rebuild all sixteen models into the raw folder's warehouse folder."""
     from starmart.plans.refresh import warehouse_refresh as refresh
-    from starmart.session import new_run_dir
 
-    return refresh(spark, raw_dir, new_run_dir(spark, "warehouse"))
+    return refresh(spark, raw_dir, warehouse_dir(spark, raw_dir))
 
 
 # --- models over the warehouse ---------------------------------------------------
