@@ -13,6 +13,7 @@ finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -71,3 +72,20 @@ def view_publish(df: DataFrame, name: str) -> None:
 def view_publish_sql(spark: SparkSession, name: str, select_sql: str) -> None:
     """Create or replace a session view from SQL text."""
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {select_sql}")
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str],
+                     dynamic: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
+
+    Rows are first range-partitioned by the partition columns and then the
+    ``spread_by`` columns, so small partition values share a task and large
+    ones are spread over several: the number of files stays near the number
+    of tasks instead of tasks times partition values, and no value's rows
+    are forced into a single task.
+    """
+    ordered = df.repartitionByRange(*[F.col(c) for c in partition_by + spread_by])
+    writer = ordered.write.mode("overwrite").partitionBy(*partition_by)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)

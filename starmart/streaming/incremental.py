@@ -37,6 +37,7 @@ from starmart.plans import staging
 from starmart.plans.warehouse import fact_order_items, order_person
 from starmart.schemas import RAW_SCHEMAS
 from starmart.session import work_dir
+from starmart.sources.sinks import write_partitions
 
 KEYS = {"raw_orders": "order_id", "raw_order_items": "order_id",
         "raw_customers": "customer_id"}
@@ -90,11 +91,10 @@ class IncrementalWarehouse:
 
     def _store(self, table: str, rows: DataFrame, seq: int) -> None:
         key = KEYS[table]
-        (rows.select(*RAW_SCHEMAS[table].fieldNames())
-         .withColumn("seq", F.lit(seq).cast("bigint"))
-         .withColumn("bucket", _bucket(key, self.buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("seq", "bucket").parquet(self._path(f"state/{table}")))
+        stored = (rows.select(*RAW_SCHEMAS[table].fieldNames())
+                  .withColumn("seq", F.lit(seq).cast("bigint"))
+                  .withColumn("bucket", _bucket(key, self.buckets)))
+        write_partitions(stored, self._path(f"state/{table}"), ["seq", "bucket"], [key])
 
     def _current(self, table: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
         """Latest stored row for each key in ``keys`` (a one-column DataFrame)."""
@@ -190,8 +190,8 @@ class IncrementalWarehouse:
         content = keep.select(*FACT_COLUMNS, "order_month") \
             .unionByName(new_rows.select(*FACT_COLUMNS, "order_month"))
         content = content.checkpoint(eager=True)
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_month").parquet(self._path("fact")))
+        write_partitions(content, self._path("fact"), ["order_month"],
+                         ["order_id", "item_sequence_number"])
 
     def fact(self) -> DataFrame:
         """The current item fact (same columns as the batch item fact)."""
@@ -223,8 +223,7 @@ class IncrementalWarehouse:
                     .join(people, "customer_unique_id", "left_anti"))
             rows = keep.select(*DIM_COLUMNS, "bucket").unionByName(rows)
         rows = rows.checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self._path("dim_customers")))
+        write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
 
     def dim_customers(self) -> DataFrame:
         """The current person dimension (same columns as the batch dimension)."""

@@ -35,6 +35,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart.functions import money_round
 from starmart.schemas import MONEY_SUM, RAW_SCHEMAS
+from starmart.sources.sinks import write_partitions
 
 _SUM_T = MONEY_SUM.simpleString()
 
@@ -126,8 +127,8 @@ def _merge_batch(sink_dir: str):
         spark = batch.sparkSession
         per_day = daily_totals(batch).withColumn("purchase_month", _month(F.col("purchase_date"))) \
             .withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        (per_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_month", "batch_id").parquet(increments_dir))
+        write_partitions(per_day, increments_dir, ["purchase_month", "batch_id"],
+                         ["purchase_date"])
         months = [r[0] for r in per_day.select("purchase_month").distinct().collect()]
         if not months:
             return
@@ -140,9 +141,8 @@ def _merge_batch(sink_dir: str):
             F.sum("orders").cast("bigint").alias("orders"),
             F.sum("items").cast("bigint").alias("items"),
             F.sum("total_sum").cast(_SUM_T).alias("total_sum"))
-        (totals.withColumn("purchase_month", _month(F.col("purchase_date")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_month").parquet(daily_dir))
+        write_partitions(totals.withColumn("purchase_month", _month(F.col("purchase_date"))),
+                         daily_dir, ["purchase_month"], ["purchase_date"])
 
     return merge
 
