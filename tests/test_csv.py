@@ -91,3 +91,15 @@ def test_missing_file_does_not_stop_the_others(spark, tmp_dir):
               ingest_raw_files(spark, delivery, os.path.join(tmp_dir, "raw")).collect()}
     assert report["raw_sellers"].status == "loaded" and report["raw_sellers"].row_count == 1
     assert sum(r.status == "failed" for r in report.values()) == 8
+
+
+def test_partitioned_writes_replace_only_their_partitions(spark, tmp_dir):
+    from starmart.sources.sinks import write_partitions
+
+    path = os.path.join(tmp_dir, "parts")
+    first = spark.createDataFrame([("2018-01", "a", 1), ("2018-02", "b", 2)], "m string, k string, v long")
+    write_partitions(first, path, ["m"], ["k"])
+    write_partitions(spark.createDataFrame([("2018-02", "c", 3)], "m string, k string, v long"),
+                     path, ["m"], ["k"])
+    rows = sorted((r.m, r.k, r.v) for r in spark.read.parquet(path).collect())
+    assert rows == [("2018-01", "a", 1), ("2018-02", "c", 3)]
