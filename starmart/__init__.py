@@ -15,6 +15,10 @@ Subpackages:
 * ``plans``     - the models (staging, warehouse, reporting), analytics,
   the check catalogue and the end-to-end jobs.
 * ``streaming`` - continuous and incremental variants of the jobs.
+
+``starmart.jobs`` has one function per query, ``(spark, raw_dir) ->
+DataFrame``; ``python -m starmart`` runs ingest, refresh, check and the daily
+job from the command line.
 """
 
 __version__ = "0.1.0"
