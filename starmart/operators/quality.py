@@ -302,6 +302,8 @@ def dq_sql_checks(spark, checks: Sequence[tuple[str, str, str]]) -> DataFrame:
     """
     parts = [dq_sql_check(spark, comment, sql).select(F.lit(name).alias("check"), "status")
              for name, comment, sql in checks]
+    if not parts:
+        return spark.createDataFrame([], "check string, status string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -129,6 +129,7 @@ def test_sql_checks_are_judged_by_the_verdict_rules(spark):
     out = {r.check: r.status for r in q.dq_sql_checks(spark, checks).collect()}
     assert out == {"no_nulls": "FAIL", "ids_positive": "PASS", "values": "INFO",
                    "none_left": "PASS"}
+    assert q.dq_sql_checks(spark, []).count() == 0
 
 
 def test_count_having(spark):
