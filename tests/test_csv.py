@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources import csv as C
-from starmart.sources.ingest import ingest_raw_files, load_table, load_with_budget
+from starmart.sources.ingest import ingest_raw_files, ingest_totals, load_table, load_with_budget
 
 REVIEW_HEADER = ('"review_id","order_id","review_score","review_comment_title",'
                  '"review_comment_message","review_creation_date","review_answer_timestamp"')
@@ -87,10 +87,13 @@ def test_missing_file_does_not_stop_the_others(spark, tmp_dir):
     os.makedirs(delivery)
     write(delivery, "raw_sellers.csv",
           '"seller_id","seller_zip_code_prefix","seller_city","seller_state"\n"s1","1001","x","sp"\n')
-    report = {r.table_name: r for r in
-              ingest_raw_files(spark, delivery, os.path.join(tmp_dir, "raw")).collect()}
+    result = ingest_raw_files(spark, delivery, os.path.join(tmp_dir, "raw"))
+    report = {r.table_name: r for r in result.collect()}
     assert report["raw_sellers"].status == "loaded" and report["raw_sellers"].row_count == 1
     assert sum(r.status == "failed" for r in report.values()) == 8
+    assert all(r.error for r in report.values() if r.status == "failed")
+    totals = ingest_totals(result).first()
+    assert (totals.files_loaded, totals.files_failed) == (1, 8)
 
 
 def test_partitioned_writes_replace_only_their_partitions(spark, tmp_dir):
