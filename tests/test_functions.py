@@ -68,3 +68,9 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([(" a ", 1.0)], "s string, x double")
     plan = df.select(str_normalize("s"), money("x"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_length_counts_characters(spark):
+    from starmart.functions import str_length
+
+    assert one(spark, [("SÃ",), ("",), (None,)], "s string", str_length("s")) == [2, 0, None]
