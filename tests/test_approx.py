@@ -53,3 +53,14 @@ def test_heavy_sellers_brute_force(spark):
             assert abs(got[seller] - share) <= 0.001
         if share < 0.009:
             assert seller not in got
+
+
+def test_distinct_people_estimate_ignores_partitioning(spark):
+    from starmart.plans.analytics import approx_distinct_people_monthly
+
+    fact = jobs.fact_order_items(spark, data_dir("sf0.01"))
+    a = {(r.order_year, r.order_month): r.people_estimate
+         for r in approx_distinct_people_monthly(fact).collect()}
+    b = {(r.order_year, r.order_month): r.people_estimate
+         for r in approx_distinct_people_monthly(fact.repartition(5, F.rand(9))).collect()}
+    assert a == b
