@@ -204,25 +204,31 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("df")).filter("df > 1")
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100.0 - 1e-9) + 1 - F.col("alone")
-    orders = [F.transform("held", lambda t: F.struct(t["df"].cast("double").alias("c"), t["token"].alias("h"), t["token"].alias("t")))]
-    orders += [F.transform("held", lambda t, k=k: F.struct(F.floor(F.log2(t["df"])).cast("double").alias("c"),
-                                                           F.xxhash64(t["token"], F.lit(k)).alias("h"), t["token"].alias("t")))
-               for k in range(1, ORDERS)]
+
+    def ordered(k: int):
+        """The tokens in order ``k``: by frequency, in ever wider classes for k > 0, where a hash decides."""
+        def place(t):
+            rarity = t["df"] if k == 0 else F.floor(F.log2(t["df"]) / k)
+            return F.struct(rarity.cast("long").alias("c"), F.xxhash64(t["token"], F.lit(k)).alias("h"), t["token"].alias("t"))
+        return F.array_sort(F.transform("held", place))
+
     return (tokens.join(common, "token").groupBy("id", "n")
             .agg(F.collect_list(F.struct("df", "token")).alias("held"))
             .withColumn("alone", F.col("n") - F.size("held"))
             .withColumn("prefix", prefix.cast("int")).filter("prefix > 0")
             .select("id", "n", "alone", F.array(*[
-                F.transform(F.slice(F.array_sort(o), F.lit(1), F.col("prefix")), lambda x: x["t"]) for o in orders]).alias("prefixes")))
+                F.transform(F.slice(ordered(k), F.lit(1), F.col("prefix")), lambda x: x["t"])
+                for k in range(ORDERS)]).alias("prefixes")))
 
 
 def _links(nodes: DataFrame, sets: DataFrame, percent: int, stored) -> DataFrame:
     """Links (a, b) enough to connect every group."""
-    met = nodes.select("id", "n", "alone", F.explode(F.col("prefixes")[0]).alias("token"))
+    met = nodes.select("id", "n", "alone", F.posexplode(F.col("prefixes")[0]).alias("place", "token"))
 
     def possible(a: str, b: str):
-        """Whether sets of these sizes can be similar, given the tokens that only one has."""
-        return F.expr(f"{percent} * ({a}.n + {b}.n) <= {100 + percent} * least({a}.n - {a}.alone, {b}.n - {b}.alone)")
+        """Whether sets that first meet here can be similar: they share nothing that comes before in the order."""
+        return F.expr(f"{percent} * ({a}.n + {b}.n) <= {100 + percent} * "
+                      f"least({a}.n - {a}.alone - {a}.place, {b}.n - {b}.alone - {b}.place)")
 
     def meeting(pairs: DataFrame) -> DataFrame:
         """Pairs that share a prefix token under the other orders too."""
