@@ -51,7 +51,7 @@ class Transducer:
     and made again when needed, which changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 500_000):
         self.ranks = ranks
         self.tokens = {r: t for t, r in ranks.items()}
         self.lengths = {r: len(t) for t, r in ranks.items()}
@@ -155,11 +155,11 @@ class Encoder:
     chunks can be encoded alone.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, max_known: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, max_known: int = 800_000):
         self.transducer = Transducer(ranks)
         self.cut = regex.compile(pattern)
         self.by_piece = Remembered(self._piece, max_known)
-        self.by_chunk = Remembered(lambda chunk: self._pieces(" " + chunk), max_known)
+        self.by_chunk = Remembered(self._chunk, max_known)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.transducer.encode(piece.encode())
@@ -170,9 +170,14 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        if any(c != c.strip() or not c for c in rest) or first != first.rstrip():
+        found = list(map(self.by_chunk.__getitem__, rest))
+        if None in found or first != first.rstrip():
             return self._pieces(text)
-        return self._pieces(first) + b"".join(map(self.by_chunk.__getitem__, rest))
+        return self._pieces(first) + b"".join(found)
+
+    def _chunk(self, chunk: str) -> bytes | None:
+        """The ids of a chunk, or None if white space at its ends can belong to its neighbours."""
+        return self._pieces(" " + chunk) if chunk and chunk == chunk.strip() else None
 
 
 class Decoder:
