@@ -384,3 +384,8 @@ def order_status_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items, orders and money per seller state and purchase month."""
     return analytics.seller_state_revenue(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def quality_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pass, fail and info counts per stored quality run and model, with newly failing checks."""
+    return suites.quality_trend(spark.read.parquet(f"{raw_dir.rstrip('/')}/quality_results.parquet"))

@@ -50,33 +50,17 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.select([F.col(old).alias(new) for old, new in mapping.items()])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check is one count job over the (small) input. Larger inputs are
-    returned unchanged, leaving Spark to choose a shuffle join and adaptive
-    execution to re-plan from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_lookup_fallback(df: DataFrame, lookup: DataFrame, key: str, value: str,
-                         out: str, default: str = "unknown",
-                         max_broadcast_rows: int | None = None) -> DataFrame:
+                         out: str, default: str = "unknown") -> DataFrame:
     """Left-join a code lookup and replace the code by its value.
 
     ``out`` = looked-up value, else the original code, else ``default``.
     A code matching several lookup rows fans out to one row per match.
     The join strategy is left to Spark, which broadcasts the lookup when its
     estimated size is under the broadcast threshold (and adaptive execution
-    re-checks the measured size); ``max_broadcast_rows`` forces a broadcast
-    after an explicit row-count check instead.
+    re-checks the measured size).
     """
     small = lookup.select(F.col(key).alias("__lk"), F.col(value).alias("__lv"))
-    if max_broadcast_rows is not None:
-        small = bounded_broadcast(small, max_broadcast_rows)
     joined = df.join(small, df[key] == small["__lk"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__lv"), F.col(key), F.lit(default))) \
         .drop("__lk", "__lv")
@@ -92,13 +76,12 @@ def join_enrich_geo(df: DataFrame, geo: DataFrame, zip_col: str = "zip_code_pref
                     lat: str = "lat", lng: str = "lng") -> DataFrame:
     """Left-join one point per zip; rows without a point keep NULL lat and lng.
 
-    The point table holds one row per five-character zip prefix, so it is
-    bounded by the code space (at most ~10^5 numeric prefixes) and is always
-    broadcast: the probe side is never shuffled for this join.
+    Spark broadcasts the points while they are few, which they are as long as
+    zip prefixes are numeric.
     """
     points = geo.select(F.col(zip_col).alias("__zip"), F.col(lat).alias(lat),
                         F.col(lng).alias(lng))
-    return df.join(F.broadcast(points), df[zip_col] == F.col("__zip"), "left").drop("__zip")
+    return df.join(points, df[zip_col] == F.col("__zip"), "left").drop("__zip")
 
 
 def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[tuple[str, str]]]],

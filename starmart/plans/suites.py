@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import quality as q
@@ -371,7 +371,8 @@ def quality_evidence(src: ModelSource, statuses: Sequence[tuple[str, int, str]],
             F.lit(table).alias("table_name"), F.lit(no).cast("bigint").alias("check_no"),
             F.lit(status).alias("status"), F.lit(chk.kind).alias("kind"),
             F.lit(chk.rule).alias("rule"),
-            F.to_json(F.struct(*[F.col(c) for c in ev.columns])).alias("evidence")))
+            F.to_json(F.struct(*[F.col(c) for c in ev.columns]),
+                      {"ignoreNullFields": "false"}).alias("evidence")))
     if not parts:
         return spark.createDataFrame([], "table_name string, check_no bigint, status string, "
                                          "kind string, rule string, evidence string")
@@ -557,3 +558,32 @@ SELECT CAST(count_if(status = 'PASS') AS BIGINT) AS pass_count,
        CAST(count_if(status = 'INFO') AS BIGINT) AS info_count,
        CASE WHEN count_if(status = 'FAIL') = 0 THEN 'PASSED' ELSE 'FAILED' END AS gate
 FROM ({_status_rows()})""")
+
+
+def quality_trend(results: DataFrame) -> DataFrame:
+    """Checks that passed, failed and informed per run and model, and how many fail that passed before.
+
+    ``results`` keeps every run's statuses (run_id, run_at, table_name, check_no,
+    status). Runs follow each other by time, then id; a check is compared with
+    its last earlier result, whichever run that was in.
+    """
+    times = results.groupBy("run_id").agg(F.max("run_at").alias("time"))
+    before = F.lag("status").over(Window.partitionBy("table_name", "check_no").orderBy("time", "run_id"))
+    return (results.drop("run_at").join(times, "run_id").withColumn("before", before)
+            .groupBy("run_id", "table_name")
+            .agg(F.first("time").cast("timestamp_ntz").alias("run_at"),
+                 F.count_if(F.col("status") == "PASS").alias("pass_count"),
+                 F.count_if(F.col("status") == "FAIL").alias("fail_count"),
+                 F.count_if(F.col("status") == "INFO").alias("info_count"),
+                 F.count_if((F.col("status") == "FAIL") & (F.col("before") == "PASS")).alias("newly_failing")))
+
+
+QUALITY_TREND_SQL = """
+WITH times AS (SELECT run_id, max(run_at) AS run_at FROM quality_results GROUP BY run_id),
+results AS (SELECT r.run_id, t.run_at, r.table_name, r.status,
+                   lag(r.status) OVER (PARTITION BY r.table_name, r.check_no ORDER BY t.run_at, r.run_id) AS before
+            FROM quality_results r JOIN times t USING (run_id))
+SELECT run_id, table_name, run_at, count(*) FILTER (status = 'PASS') AS pass_count,
+       count(*) FILTER (status = 'FAIL') AS fail_count, count(*) FILTER (status = 'INFO') AS info_count,
+       count(*) FILTER (status = 'FAIL' AND before = 'PASS') AS newly_failing
+FROM results GROUP BY run_id, table_name, run_at"""

@@ -9,7 +9,7 @@ intermediate tables: the one the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -43,14 +43,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory already
-    set on the SparkContext). Only when neither is set, as in a local test
-    session, a private folder is created and registered as the checkpoint
-    directory.
+    set on the SparkContext). When neither is set, a session on one machine gets
+    a private folder; on a cluster, whose machines would not see each other's
+    files there, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="starmart-")
         spark.sparkContext.setCheckpointDir(configured)
     else:
@@ -64,17 +66,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)

@@ -5,9 +5,9 @@ name and replaced whole on each write, never appended to. The first write of
 a name creates the table at its path; later writes replace its contents in
 place (``insertInto`` with overwrite), which keeps the table's identity, so
 views defined over it see the new rows on their next read. Callers validate
-before they write, so a failed load never reaches the sink and the previous
-table stays as it was; Spark commits a write only when all its tasks have
-finished.
+before they write, and the new rows are computed into the shared work folder
+before the old ones go, so a job that fails on the way leaves the previous
+table as it was.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import new_run_dir
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
@@ -34,7 +36,14 @@ def _same_path(a: str | None, b: str) -> bool:
 
 
 def table_overwrite(df: DataFrame, path: str, name: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; register it as ``name`` when given."""
+    """Replace the table at ``path`` with ``df``; register it as ``name`` when given.
+
+    Spark deletes the old files before it writes new ones, so ``df`` is stored
+    elsewhere first: what remains to be done then is a plain copy.
+    """
+    stored = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(stored)
+    df = df.sparkSession.read.schema(df.schema).parquet(stored)
     if name is None:
         df.write.mode("overwrite").format("parquet").save(path)
         return
@@ -69,11 +78,6 @@ def view_publish(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def view_publish_sql(spark: SparkSession, name: str, select_sql: str) -> None:
-    """Create or replace a session view from SQL text."""
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {select_sql}")
-
-
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str],
                      dynamic: bool = True) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.

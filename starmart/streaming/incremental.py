@@ -29,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,17 @@ def _bucket(c: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
 
+def _with_markers(rows: DataFrame, partition: str, values: list) -> DataFrame:
+    """``rows`` and for each partition value an otherwise NULL row.
+
+    Only partitions that get rows are replaced, so one whose last row left would
+    keep its old content without the marker. Readers leave markers out.
+    """
+    kind = rows.schema[partition].dataType.simpleString()
+    markers = rows.sparkSession.createDataFrame([(int(v),) for v in values if v is not None], f"{partition} long")
+    return rows.unionByName(markers.select(F.col(partition).cast(kind)), allowMissingColumns=True)
+
+
 @dataclass
 class IncrementalWarehouse:
     """An item fact and person dimension kept current by merging deliveries."""
@@ -70,7 +82,9 @@ class IncrementalWarehouse:
         try:
             self.spark.read.parquet(self._path(name)).schema
             return True
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     # --- ledger --------------------------------------------------------------
@@ -110,17 +124,6 @@ class IncrementalWarehouse:
                 .select(*cols)
         return latest_per_key(rows, [key], ["seq"], [c for c in cols if c != key]).select(*cols)
 
-    def _current_lines(self, order_ids: DataFrame) -> DataFrame:
-        """Current lines of the given orders: a delivery replaces all lines of its orders."""
-        ids = order_ids.select(F.col(order_ids.columns[0]).alias("order_id")).distinct()
-        buckets = [r[0] for r in ids.select(_bucket("order_id", self.buckets)).distinct().collect()]
-        rows = self._state("raw_order_items").filter(F.col("bucket").isin(buckets)) \
-            .join(ids, "order_id", "left_semi")
-        newest = rows.groupBy("order_id").agg(F.max("seq").alias("__s"))
-        return rows.join(newest, (rows["order_id"] == newest["order_id"])
-                         & (rows["seq"] == newest["__s"]), "left_semi") \
-            .select(*RAW_SCHEMAS["raw_order_items"].fieldNames())
-
     # --- merge ---------------------------------------------------------------
     def merge(self, delivery_id: str, raw: Mapping[str, DataFrame]) -> bool:
         """Merge one delivery (raw_orders, raw_order_items, raw_customers).
@@ -153,7 +156,7 @@ class IncrementalWarehouse:
             [], "order_id string").unionByName(touched).distinct().checkpoint(eager=True)
         orders = self._current("raw_orders", touched)
         buyers = self._current("raw_customers", orders.select("customer_id"))
-        lines = self._current_lines(touched)
+        lines = self._current("raw_order_items", touched)
         o_p = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
         new_rows = fact_order_items(staging.stg_order_items(lines), o_p)
         self._rewrite_fact(touched, new_rows, previous_fact)
@@ -189,13 +192,14 @@ class IncrementalWarehouse:
                     .join(touched, "order_id", "left_anti"))
         content = keep.select(*FACT_COLUMNS, "order_month") \
             .unionByName(new_rows.select(*FACT_COLUMNS, "order_month"))
-        content = content.checkpoint(eager=True)
+        content = _with_markers(content, "order_month", months).checkpoint(eager=True)
         write_partitions(content, self._path("fact"), ["order_month"],
                          ["order_id", "item_sequence_number"])
 
     def fact(self) -> DataFrame:
         """The current item fact (same columns as the batch item fact)."""
-        return self.spark.read.parquet(self._path("fact")).select(*FACT_COLUMNS)
+        return self.spark.read.parquet(self._path("fact")).filter("order_id IS NOT NULL") \
+            .select(*FACT_COLUMNS)
 
     # --- person dimension ------------------------------------------------------
     def _rewrite_people(self, people: DataFrame) -> None:
@@ -222,12 +226,13 @@ class IncrementalWarehouse:
                     .filter(F.col("bucket").isin(buckets))
                     .join(people, "customer_unique_id", "left_anti"))
             rows = keep.select(*DIM_COLUMNS, "bucket").unionByName(rows)
-        rows = rows.checkpoint(eager=True)
+        rows = _with_markers(rows, "bucket", buckets).checkpoint(eager=True)
         write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
 
     def dim_customers(self) -> DataFrame:
         """The current person dimension (same columns as the batch dimension)."""
-        return self.spark.read.parquet(self._path("dim_customers")).select(*DIM_COLUMNS)
+        return self.spark.read.parquet(self._path("dim_customers")) \
+            .filter("customer_unique_id IS NOT NULL").select(*DIM_COLUMNS)
 
 
 def incremental_warehouse(spark: SparkSession, target: str, geolocation: DataFrame,

@@ -106,3 +106,17 @@ def test_partitioned_writes_replace_only_their_partitions(spark, tmp_dir):
                      path, ["m"], ["k"])
     rows = sorted((r.m, r.k, r.v) for r in spark.read.parquet(path).collect())
     assert rows == [("2018-01", "a", 1), ("2018-02", "c", 3)]
+
+
+def test_every_extra_field_makes_a_record_malformed(spark, tmp_dir):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    text = 'a,b\n1,2\n1,2,\n1,2,,"x"\n1\n"q,""r"",\n",2\n"1,1",2,3\n'
+    res = C.csv_lenient(spark, write(tmp_dir, "extra.csv", text), schema)
+    assert (res.rows, res.bad_rows) == (3, 3)
+    assert sorted(r.a for r in res.df.collect()) == ["1", "1", 'q,"r",\n']
+
+
+def test_load_errors_name_their_cause(spark, tmp_dir):
+    bad = write(tmp_dir, "cause.csv", '"id","n"\n"a","1"\n"b","2","3"\n')
+    with pytest.raises(C.LoadFailed, match="(?i)malformed"):
+        C.csv_strict(spark, bad)

@@ -71,6 +71,7 @@ CASES = {
     "warehouse_refresh": (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
     "quality_suite": (jobs.quality_suite, suites.QUALITY_SUITE_SQL),
     "quality_gate": (jobs.quality_gate, suites.QUALITY_GATE_SQL),
+    "quality_trend": (jobs.quality_trend, suites.QUALITY_TREND_SQL),
 }
 
 

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from starmart.plans.refresh import warehouse_refresh
@@ -31,3 +33,15 @@ def test_risk_model_beats_chance_on_held_out_orders(spark):
     assert auc > 0.6
     open_scores = score_orders(model, labelled.limit(5)).collect()
     assert all(0.0 <= r.late_probability <= 1.0 for r in open_scores)
+
+
+def test_failed_write_keeps_the_table(spark, tmp_dir):
+    from starmart.sources.sinks import table_overwrite
+
+    path = f"{tmp_dir}/kept"
+    table_overwrite(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        table_overwrite(spark.range(9).selectExpr("if(id > 7, raise_error('stopped'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    table_overwrite(spark.read.parquet(path).filter("id > 0"), path)  # reads what it replaces
+    assert spark.read.parquet(path).count() == 2

@@ -79,3 +79,17 @@ def test_incremental_upsert_updates_in_place_and_is_idempotent(spark, tmp_dir):
     dim = [(r.customer_unique_id, r.city) for r in wh.dim_customers().collect()]
     assert dim == [("u1", "NEW")]
     assert wh.merged_deliveries().count() == 2
+
+
+def test_incremental_lines_and_moved_orders(spark, tmp_dir):
+    geo = spark.createDataFrame([(1001, -23.5, -46.6, "x", "sp")], RAW_SCHEMAS["raw_geolocation"])
+    wh = incremental_warehouse(spark, os.path.join(tmp_dir, "wh"), geo, buckets=4)
+
+    def merge(name, orders, lines, buyers):
+        wh.merge(name, {t: spark.createDataFrame(rows, RAW_SCHEMAS[t]) for t, rows in (
+            ("raw_orders", orders), ("raw_order_items", lines), ("raw_customers", buyers))})
+        return sorted((r.order_id, r.item_sequence_number, r.order_date_key) for r in wh.fact().collect())
+
+    merge("d1", [order("o1", "c1", ts(2018, 1, 1))], [line("o1", 1)], [buyer("c1", "u1", 1001, "x")])
+    assert merge("d2", [], [line("o1", 2)], []) == [("o1", 1, 20180101), ("o1", 2, 20180101)]
+    assert merge("d3", [order("o1", "c1", ts(2018, 2, 1))], [], []) == [("o1", 1, 20180201), ("o1", 2, 20180201)]
