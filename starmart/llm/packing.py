@@ -38,25 +38,55 @@ class WordTokenizer:
     """Ids of texts by a tokenizer that never joins characters across white space.
 
     Words are therefore encoded alone, once each while they are remembered.
-    Strings that look like special tokens are ordinary text.
+    Words of letters, which are one piece to the tokenizer, go to it many at a
+    time; the ids that end a piece part them again. Strings that look like
+    special tokens are ordinary text.
     """
 
-    def __init__(self, content: str, max_known: int = 1_000_000):
+    def __init__(self, content: str, max_known: int = 500_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
         self.max_known = max_known
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _alone(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn_letters(self, words: list[str], together: int = 1000) -> None:
+        for i in range(0, len(words), together):
+            part = words[i:i + together]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) != len(part):  # letters newer than either library's tables
+                self.known.update((w, self._alone(w)) for w in part)
+                continue
+            self.known.update((w, packed[a:b]) for w, a, b in zip(part, [0, *ends[:-1]], ends, strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        stems, others = {}, []
+        for word in words:
+            stem = word[:-1] if word[-1] in ".," else word
+            if stem.lower().isalpha():  # some letters get a mark in lower case, which parts the word
+                stems[word] = stem.lower() if stem.isascii() else stem
+            else:
+                others.append(word)
+        self._learn_letters(list(set(stems.values()) - self.known.keys()))
+        for word in [*others, ".", ","]:
+            self.known[word] = self._alone(word)
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + (self.known[word[-1]] if word[-1] in ".," else b"")
+
+    def encode(self, texts: list[str], together: int = 500) -> Iterator[bytes]:
         """Packed ids (little-endian unsigned 32-bit) of each text."""
-        split = [t.split() for t in texts]
-        new = list(set().union(*split) - self.known.keys())
-        if len(self.known) + len(new) > self.max_known:
-            self.known = {}
-            new = list(set().union(*split))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for i in range(0, len(texts), together):
+            split = [t.split() for t in texts[i:i + together]]
+            if len(self.known) > self.max_known:
+                self.known = {}
+            self._learn(set().union(*split) - self.known.keys())
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 def cut(n: int, capacity: int, grain: int) -> list[int]:
