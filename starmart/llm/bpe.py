@@ -155,7 +155,7 @@ class Encoder:
     chunks can be encoded alone.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, max_known: int = 800_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, max_known: int = 1_000_000):
         self.transducer = Transducer(ranks)
         self.cut = regex.compile(pattern)
         self.by_piece = Remembered(self._piece, max_known)

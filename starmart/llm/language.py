@@ -26,7 +26,7 @@ BUCKETS = 1 << 16
 ADDS = "lang_pred string, score double, accepted boolean"
 UNKNOWN = "und"
 #: Words remembered by a task; past it they are forgotten, which changes no result.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 500_000
 
 
 LONGEST = 4
