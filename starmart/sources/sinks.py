@@ -72,8 +72,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 def view_publish(df: DataFrame, name: str) -> None:
     """Create or replace a session view over ``df``.
 
-    Built over catalog tables that are replaced in place, the view shows the
-    current rows on every read.
+    Publish the view again after a table below it has been replaced.
     """
     df.createOrReplaceTempView(name)
 
