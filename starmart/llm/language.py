@@ -26,7 +26,7 @@ BUCKETS = 1 << 16
 ADDS = "lang_pred string, score double, accepted boolean"
 UNKNOWN = "und"
 #: Words remembered by a task; past it they are forgotten, which changes no result.
-MOST_KNOWN = 500_000
+MOST_KNOWN = 250_000
 
 
 LONGEST = 4
@@ -168,17 +168,19 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text: str = "text",
     def make():
         model = sent.value
         known: dict[str, int] = {}
-        rows = np.zeros((0, len(model.languages) + 1), np.float32)
+        rows = np.zeros((MOST_KNOWN, len(model.languages) + 1), np.float32)
 
         def work(texts):
             nonlocal known, rows
             out = {"lang_pred": [], "score": [], "accepted": []}
             split = [(t or "").split() for t in texts]
             new = list(set().union(*split) - known.keys())
-            if len(known) + len(new) > MOST_KNOWN:
-                known, rows, new = {}, rows[:0], list(set().union(*split))
-            known.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
-            rows = np.concatenate([rows, model.words(new).astype(np.float32)])
+            if len(known) + len(new) > len(rows):
+                known, new = {}, list(set().union(*split))
+                rows = np.zeros((max(MOST_KNOWN, len(new)), rows.shape[1]), np.float32)
+            first = len(known)
+            known.update(zip(new, range(first, first + len(new)), strict=True))
+            rows[first:first + len(new)] = model.words(new)
             for words in split:
                 name, score = UNKNOWN, 0.0
                 if words and model.languages:

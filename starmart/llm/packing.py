@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
-from starmart.llm.texts import Remembered, fields
+from starmart.llm.texts import fields, slices
 
 ADDS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
@@ -162,7 +162,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
                 [pa.array(c, f.type) for c, f in zip((k, start, length, crc, total, sequence, offset), arrow, strict=True)],
                 schema=arrow)
 
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):

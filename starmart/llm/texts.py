@@ -22,6 +22,13 @@ def fields(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what a task holds of their words at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def annotate(df: DataFrame, reads: str, adds: str, make: Callable[[], Callable[[list], dict]],
              keep: list[str]) -> DataFrame:
     """The ``keep`` columns of ``df`` with new columns computed from column ``reads``.
@@ -38,7 +45,7 @@ def annotate(df: DataFrame, reads: str, adds: str, make: Callable[[], Callable[[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
+        for batch in slices(batches):
             made = work(batch.column(at).to_pylist())
             arrays = [batch.column(i) for i in range(len(keep))]
             arrays += [pa.array(made[f.name], f.type) for f in arrow]
