@@ -26,14 +26,14 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("source", help="CSV folder (ingest, daily) or raw-table folder")
         p.add_argument("target", help="output folder")
+        if name in ("check", "daily"):
+            p.add_argument("--sql-check", nargs=3, action="append", default=[],
+                           metavar=("NAME", "COMMENT", "STATEMENT"), help="a further check in Spark SQL")
     args = parser.parse_args(argv)
 
-    from starmart.plans import suites
-    from starmart.plans.refresh import (daily_load_refresh_check, published_models,
-                                        warehouse_refresh)
+    from starmart.plans.refresh import check_models, daily_load_refresh_check, warehouse_refresh
     from starmart.session import build_session
     from starmart.sources.ingest import ingest_raw_files
-    from starmart.sources.sinks import table_overwrite
 
     spark = build_session()
     target = args.target.rstrip("/")
@@ -47,17 +47,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "check":
         warehouse_refresh(spark, args.source, f"{target}/warehouse", count_rows=False)
-        models = published_models(spark)
-        src = suites.ModelSource(models, models.raw)
-        table_overwrite(suites.quality_suite(src), f"{target}/quality/report")
-        report = spark.read.parquet(f"{target}/quality/report")
-        statuses = [(r["table_name"], r["check_no"], r["status"]) for r in report.collect()]
-        table_overwrite(suites.quality_evidence(src, statuses), f"{target}/quality/evidence")
-        table_overwrite(suites.quality_gate(report), f"{target}/quality/gate")
+        check_models(spark, f"{target}/quality", args.sql_check)
         gate = spark.read.parquet(f"{target}/quality/gate").first()
         print(dict(gate.asDict()))
         return 0 if gate["gate"] == "PASSED" else 1
-    run = daily_load_refresh_check(spark, args.source, target, raise_on_failure=False)
+    run = daily_load_refresh_check(spark, args.source, target, raise_on_failure=False,
+                                   sql_checks=args.sql_check)
     run.summary.show(truncate=False)
     return 0 if run.gate["gate"] == "PASSED" else 1
 

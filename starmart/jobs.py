@@ -335,13 +335,27 @@ def model_source(spark: SparkSession, raw_dir: str) -> suites.ModelSource:
 
 
 def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """All 112 catalogue checks over the models refreshed from the raw tables."""
-    return suites.quality_suite(model_source(spark, raw_dir))
+    """All 112 catalogue checks over the models refreshed from the raw tables.
+
+    The run is stored with its evidence and gate under the warehouse folder.
+    """
+    from starmart.plans.refresh import check_models
+
+    model_source(spark, raw_dir)
+    return check_models(spark, f"{warehouse_dir(spark, raw_dir)}/quality")
+
+
+def quality_gate_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """PASS / FAIL / INFO totals and the verdict of a new quality run, for callers that act on it themselves."""
+    quality_suite(spark, raw_dir)
+    return spark.read.parquet(f"{warehouse_dir(spark, raw_dir)}/quality/gate")
 
 
 def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """PASS / FAIL / INFO totals of the suite and the gate verdict."""
-    return suites.quality_gate(quality_suite(spark, raw_dir))
+    """As ``quality_gate_summary``, but raises ``QualityGateFailed`` when any check failed."""
+    gate = quality_gate_summary(spark, raw_dir)
+    suites.enforce_gate(gate.first())
+    return gate
 
 
 def quality_evidence(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -16,10 +16,13 @@ fails.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import quality
 from starmart.plans import suites
 from starmart.plans.sql import with_models
 from starmart.plans.warehouse import Models
@@ -98,6 +101,38 @@ def published_models(spark: SparkSession, calendar: tuple[str, str] = (CALENDAR_
     return Models(spark, raw, calendar, {n: spark.table(n) for n in names})
 
 
+def check_models(spark: SparkSession, target: str,
+                 sql_checks: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Check the models published in this session, store the run and return its report.
+
+    Under ``target``, ``report`` has the status of every check, ``evidence`` the
+    rows behind each FAIL and INFO, and ``gate`` the totals and the verdict.
+    ``sql_checks`` are (name, comment, statement) checks in Spark SQL that join
+    the catalogue and count towards the gate; each is reported as check 1 of its
+    name. A check that errors stops the run.
+    """
+    models = published_models(spark)
+    src = suites.ModelSource(models, models.raw)
+    base = target.rstrip("/")
+    own = quality.dq_sql_checks(spark, sql_checks).select(
+        F.col("check").alias("table_name"), F.lit(1).cast("bigint").alias("check_no"), "status")
+    table_overwrite(suites.quality_suite(src).unionByName(own), f"{base}/report")
+    report = spark.read.parquet(f"{base}/report")
+    statuses = [(r["table_name"], r["check_no"], r["status"]) for r in report.collect()]
+    names = {name for name, _, _ in sql_checks}
+    evidence = suites.quality_evidence(src, [s for s in statuses if s[0] not in names])
+    judged = {name: status for name, _, status in statuses if name in names}
+    for name, comment, statement in sql_checks:
+        if judged[name] != quality.PASS:
+            evidence = evidence.unionByName(spark.sql(statement).select(
+                F.lit(name).alias("table_name"), F.lit(1).cast("bigint").alias("check_no"),
+                F.lit(judged[name]).alias("status"), F.lit("sql").alias("kind"), F.lit(comment).alias("rule"),
+                F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("evidence")))
+    table_overwrite(evidence, f"{base}/evidence")
+    table_overwrite(suites.quality_gate(report), f"{base}/gate")
+    return report
+
+
 @dataclass
 class DailyRun:
     summary: DataFrame
@@ -112,11 +147,13 @@ DAILY_SCHEMA = ("files_loaded bigint, files_failed bigint, models_built bigint,
 
 
 def daily_load_refresh_check(spark: SparkSession, csv_dir: str, target: str,
-                             raise_on_failure: bool = True) -> DailyRun:
+                             raise_on_failure: bool = True,
+                             sql_checks: Sequence[tuple[str, str, str]] = ()) -> DailyRun:
     """Ingest, refresh, check and gate one delivery; outputs go under ``target``.
 
     Layout: ``raw/`` (raw tables), ``warehouse/`` (dimensions and facts),
-    ``quality/report``, ``quality/evidence`` and ``quality/gate``. With
+    the quality run under ``quality/`` (see ``check_models``, also for
+    ``sql_checks``) and ``quality/summary``, the totals of the whole run. With
     ``raise_on_failure`` a FAILED gate raises ``QualityGateFailed`` after all
     outputs are written.
     """
@@ -126,37 +163,16 @@ def daily_load_refresh_check(spark: SparkSession, csv_dir: str, target: str,
     refresh = warehouse_refresh(spark, f"{base}/raw", f"{base}/warehouse")
     refresh_rows = refresh.collect()
 
-    models = published_models(spark)
-    src = suites.ModelSource(models, models.raw)
-    report_path = f"{base}/quality/report"
-    table_overwrite(suites.quality_suite(src), report_path)
-    report = spark.read.parquet(report_path)
-    statuses = [(r["table_name"], r["check_no"], r["status"]) for r in report.collect()]
-    table_overwrite(suites.quality_evidence(src, statuses), f"{base}/quality/evidence")
-    gate_row = suites.quality_gate(report).first().asDict()
+    report = check_models(spark, f"{base}/quality", sql_checks)
+    gate_row = spark.read.parquet(f"{base}/quality/gate").first().asDict()
 
     summary = spark.createDataFrame([(
         sum(r["status"] == "loaded" for r in ingest_rows),
         sum(r["status"] == "failed" for r in ingest_rows),
         len(refresh_rows), gate_row["pass_count"], gate_row["fail_count"],
         gate_row["info_count"], gate_row["gate"])], DAILY_SCHEMA)
-    table_overwrite(summary, f"{base}/quality/gate")
-    run = DailyRun(spark.read.parquet(f"{base}/quality/gate"), ingest, refresh, report, gate_row)
+    table_overwrite(summary, f"{base}/quality/summary")
+    run = DailyRun(spark.read.parquet(f"{base}/quality/summary"), ingest, refresh, report, gate_row)
     if raise_on_failure:
         suites.enforce_gate(gate_row)
     return run
-
-
-def quality_gate_job(spark: SparkSession, target: str, raise_on_failure: bool = True) -> DataFrame:
-    """Check the models published in this session, store the gate row, fail on FAIL."""
-    models = published_models(spark)
-    src = suites.ModelSource(models, models.raw)
-    report_path = f"{target.rstrip('/')}/report"
-    table_overwrite(suites.quality_suite(src), report_path)
-    gate = suites.quality_gate(spark.read.parquet(report_path))
-    table_overwrite(gate, f"{target.rstrip('/')}/gate")
-    stored = spark.read.parquet(f"{target.rstrip('/')}/gate")
-    if raise_on_failure:
-        suites.enforce_gate(stored.first().asDict())
-    return stored
-

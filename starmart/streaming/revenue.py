@@ -4,51 +4,28 @@ Lines and orders arrive as separate file streams, in any order: a line may
 arrive before its order or long after it, and no arrival is too late to
 count.
 
-Both streams are stacked and grouped by ``order_id`` into a stateful
-operator (``applyInPandasWithState``). Per order it keeps the purchase day
-once the order has arrived, the lines that arrived before it (at most the
-lines of one order), and whether the order has been counted. Each
-micro-batch it emits, per order that gained matched lines, an increment:
-the number and total of the newly matched lines and whether this is the
-order's first matched line. Work per batch is proportional to the batch,
-not to the history.
-
-``foreachBatch`` then sums the increments per purchase day, stores them
-under ``<sink>/increments`` partitioned by month and batch id (a replayed
-batch replaces its own partitions, so nothing is counted twice), and
-rewrites the daily rows of the touched months in ``<sink>/daily`` from the
-stored increments, which are small per-day rows. The state store and the
-source progress live in the checkpoint, so a restart resumes where the last
-committed batch ended and the result table always reflects all input so far.
+Two stream joins on ``order_id`` match them: one joins the lines, for their
+number and total, the other each order id seen among the lines, once, to count
+orders. Their state (all lines and orders so far) lives in the checkpoint with
+the progress of the sources, so a restart resumes where the last batch ended.
+
+Each micro-batch adds what it matched to the totals of the batch before it and
+writes the sum as a new snapshot, ``<sink>/daily/batch_id=N``: one small file
+with a row per purchase day. A batch that is run again replaces only its own
+snapshot, so nothing is counted twice, and readers take the newest complete one.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starmart.functions import money_round
 from starmart.schemas import MONEY_SUM, RAW_SCHEMAS
-from starmart.sources.sinks import write_partitions
 
 _SUM_T = MONEY_SUM.simpleString()
 
-ARRIVAL_SCHEMA = ("order_id string, kind string, item_id bigint, amount decimal(18,2), "
-                  "purchase_date date")
-INCREMENT_SCHEMA = T.StructType([
-    T.StructField("purchase_date", T.DateType()), T.StructField("order_id", T.StringType()),
-    T.StructField("new_order", T.LongType()), T.StructField("items", T.LongType()),
-    T.StructField("total", T.DecimalType(28, 2))])
-STATE_SCHEMA = T.StructType([
-    T.StructField("purchase_date", T.DateType()), T.StructField("seen", T.BooleanType()),
-    T.StructField("counted", T.BooleanType()), T.StructField("pending", T.StringType())])
-
 
 def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).format(file_format)
@@ -59,92 +36,35 @@ def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str)
     return reader.load(source_dir)
 
 
-def arrivals(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines and orders stacked in one shape: (order_id, kind, item, amount, day)."""
-    lines = items.select("order_id", F.lit("line").alias("kind"),
-                         F.col("order_item_id").alias("item_id"),
-                         money_round("price", "freight_value").alias("amount"),
-                         F.lit(None).cast("date").alias("purchase_date"))
-    heads = orders.select("order_id", F.lit("order").alias("kind"),
-                          F.lit(None).cast("bigint").alias("item_id"),
-                          F.lit(None).cast("decimal(18,2)").alias("amount"),
-                          F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    return lines.unionByName(heads)
-
-
-def match_order(key, batches, state):
-    """Per order: match lines to the order once it is known; emit increments."""
-    import pandas as pd
-
-    if state.exists:
-        day, seen, counted, pending_text = state.get
-        pending = json.loads(pending_text or "[]")
-    else:
-        day, seen, counted, pending = None, False, False, []
-    new_lines = []
-    for pdf in batches:
-        heads = pdf[pdf["kind"] == "order"]
-        if not seen and len(heads):
-            day, seen = heads["purchase_date"].iloc[0], True
-            if pd.isna(day):
-                day = None
-        for amount in pdf.loc[pdf["kind"] == "line", "amount"]:
-            new_lines.append(None if amount is None or pd.isna(amount) else str(amount))
-    if seen:
-        matched = pending + new_lines
-        pending = []
-        if matched:
-            first = not counted
-            counted = True
-            amounts = [Decimal(a) for a in matched if a is not None]
-            total = sum(amounts, Decimal("0.00")) if amounts else None
-            state.update((day, seen, counted, "[]"))
-            yield pd.DataFrame({"purchase_date": [day], "order_id": [key[0]],
-                                "new_order": [1 if first else 0], "items": [len(matched)],
-                                "total": [total]})
-            return
-    else:
-        pending = pending + new_lines
-    state.update((day, seen, counted, json.dumps(pending)))
-
-
-def daily_totals(increments: DataFrame) -> DataFrame:
+def matched(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """A row per matched line (items 1) and one per matched order (orders 1), with the purchase day."""
+    days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    lines = items.select("order_id", money_round("price", "freight_value").alias("amount"))
+    per_line = lines.join(days, "order_id").select(
+        "purchase_date", F.lit(0).cast("bigint").alias("orders"), F.lit(1).cast("bigint").alias("items"),
+        F.col("amount").cast(_SUM_T).alias("total_sum"))
+    per_order = items.select("order_id").dropDuplicates().join(days.dropDuplicates(), "order_id").select(
+        "purchase_date", F.lit(1).cast("bigint").alias("orders"), F.lit(0).cast("bigint").alias("items"),
+        F.lit(None).cast(_SUM_T).alias("total_sum"))
+    return per_line.unionByName(per_order)
+
+
+def daily_totals(rows: DataFrame) -> DataFrame:
     """Per purchase day: matched orders, matched lines and the exact total."""
-    return increments.groupBy("purchase_date").agg(
-        F.sum("new_order").cast("bigint").alias("orders"),
-        F.sum("items").cast("bigint").alias("items"),
-        F.sum("total").cast(_SUM_T).alias("total_sum"))
-
-
-def _month(day: F.Column) -> F.Column:
-    return F.date_format(day, "yyyy-MM")
-
-
-def _merge_batch(sink_dir: str):
-    increments_dir, daily_dir = f"{sink_dir}/increments", f"{sink_dir}/daily"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per_day = daily_totals(batch).withColumn("purchase_month", _month(F.col("purchase_date"))) \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        write_partitions(per_day, increments_dir, ["purchase_month", "batch_id"],
-                         ["purchase_date"])
-        months = [r[0] for r in per_day.select("purchase_month").distinct().collect()]
-        if not months:
-            return
-        known = [m for m in months if m is not None]
-        cond = F.col("purchase_month").isin(known)
-        if len(known) < len(months):
-            cond = cond | F.col("purchase_month").isNull()
-        stored = spark.read.parquet(increments_dir).filter(cond)
-        totals = stored.groupBy("purchase_date").agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("items").cast("bigint").alias("items"),
-            F.sum("total_sum").cast(_SUM_T).alias("total_sum"))
-        write_partitions(totals.withColumn("purchase_month", _month(F.col("purchase_date"))),
-                         daily_dir, ["purchase_month"], ["purchase_date"])
-
-    return merge
+    return rows.groupBy("purchase_date").agg(
+        F.sum("orders").alias("orders"), F.sum("items").alias("items"),
+        F.sum("total_sum").cast(_SUM_T).alias("total_sum"))
+
+
+def _add_batch(sink_dir: str):
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals = daily_totals(batch)
+        if batch_id:
+            before = batch.sparkSession.read.schema(totals.schema).parquet(f"{sink_dir}/daily/batch_id={batch_id - 1}")
+            totals = daily_totals(totals.unionByName(before))
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{sink_dir}/daily/batch_id={batch_id}")
+
+    return add
 
 
 def start_daily_revenue(spark: SparkSession, items_dir: str, orders_dir: str, sink_dir: str,
@@ -153,15 +73,14 @@ def start_daily_revenue(spark: SparkSession, items_dir: str, orders_dir: str, si
                         state_partitions: int | None = None) -> StreamingQuery:
     """Start the revenue stream over the two file folders; returns the running query.
 
-    ``state_partitions`` sets how many state-store partitions the per-order
-    state uses when the query first starts (later restarts keep the
-    checkpoint's number); by default the session's shuffle partition count.
+    ``state_partitions`` sets how many partitions the state of the joins uses
+    when the query first starts (later restarts keep the checkpoint's number);
+    by default the session's shuffle partition count. A new checkpoint needs a
+    new sink, as its batches are numbered from 0 again.
     """
-    stacked = arrivals(_stream(spark, items_dir, "raw_order_items", file_format),
-                       _stream(spark, orders_dir, "raw_orders", file_format))
-    increments = stacked.groupBy("order_id").applyInPandasWithState(
-        match_order, INCREMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (increments.writeStream.foreachBatch(_merge_batch(sink_dir))
+    rows = matched(_stream(spark, items_dir, "raw_order_items", file_format),
+                   _stream(spark, orders_dir, "raw_orders", file_format))
+    writer = (rows.writeStream.foreachBatch(_add_batch(sink_dir))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -177,5 +96,7 @@ def start_daily_revenue(spark: SparkSession, items_dir: str, orders_dir: str, si
 
 def read_daily_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current daily results, one row per purchase day."""
-    return spark.read.parquet(f"{sink_dir}/daily").select(
+    snapshots = spark.read.parquet(f"{sink_dir}/daily")
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.filter(F.col("batch_id") == F.lit(newest)).select(
         "purchase_date", "orders", "items", "total_sum")

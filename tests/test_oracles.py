@@ -70,7 +70,7 @@ CASES = {
     "profile_volume": (jobs.profile_volume, checks.CATEGORY_FALLBACKS_SQL),
     "warehouse_refresh": (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
     "quality_suite": (jobs.quality_suite, suites.QUALITY_SUITE_SQL),
-    "quality_gate": (jobs.quality_gate, suites.QUALITY_GATE_SQL),
+    "quality_gate": (jobs.quality_gate_summary, suites.QUALITY_GATE_SQL),
     "quality_trend": (jobs.quality_trend, suites.QUALITY_TREND_SQL),
 }
 

@@ -45,3 +45,21 @@ def test_failed_write_keeps_the_table(spark, tmp_dir):
     assert spark.read.parquet(path).count() == 3
     table_overwrite(spark.read.parquet(path).filter("id > 0"), path)  # reads what it replaces
     assert spark.read.parquet(path).count() == 2
+
+
+def test_quality_run_keeps_evidence_and_counts_sql_checks(spark, tmp_dir):
+    from starmart.plans.refresh import check_models
+
+    warehouse_refresh(spark, data_dir("sf0.001"), f"{tmp_dir}/wh", count_rows=False)
+    report = check_models(spark, f"{tmp_dir}/quality", [
+        ("no_orders", "there are none", "SELECT order_id, NULL AS note FROM stg_orders LIMIT 2"),
+        ("some_orders", "there are some", "SELECT count(*) > 0 AS ok FROM stg_orders")])
+    own = {r.table_name: r.status for r in report.filter("table_name LIKE '%_orders' AND table_name <> 'stg_orders'").collect()}
+    assert own == {"no_orders": "FAIL", "some_orders": "PASS"}
+    assert report.count() == 114
+    evidence = spark.read.parquet(f"{tmp_dir}/quality/evidence")
+    kept = evidence.filter("table_name = 'no_orders'").collect()
+    assert len(kept) == 2 and all('"note":null' in r.evidence for r in kept)
+    failed = report.filter("status = 'FAIL'").count()
+    gate = spark.read.parquet(f"{tmp_dir}/quality/gate").first()
+    assert (gate.fail_count, gate.gate) == (failed, "FAILED")

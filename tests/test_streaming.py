@@ -93,3 +93,14 @@ def test_incremental_lines_and_moved_orders(spark, tmp_dir):
     merge("d1", [order("o1", "c1", ts(2018, 1, 1))], [line("o1", 1)], [buyer("c1", "u1", 1001, "x")])
     assert merge("d2", [], [line("o1", 2)], []) == [("o1", 1, 20180101), ("o1", 2, 20180101)]
     assert merge("d3", [order("o1", "c1", ts(2018, 2, 1))], [], []) == [("o1", 1, 20180201), ("o1", 2, 20180201)]
+
+
+def test_repeated_revenue_batch_counts_once(spark, tmp_dir):
+    from starmart.streaming.revenue import _add_batch
+
+    add = _add_batch(tmp_dir)
+    rows = spark.sql("SELECT DATE'2018-01-01' AS purchase_date, 1L AS orders, 2L AS items, "
+                     "CAST(16.5 AS DECIMAL(28,2)) AS total_sum")
+    for batch_id in (0, 1, 1):
+        add(rows, batch_id)
+    assert [(r.orders, r.items, float(r.total_sum)) for r in read_daily_revenue(spark, tmp_dir).collect()] == [(2, 4, 33.0)]
