@@ -6,9 +6,10 @@ names in ``class``, ``id`` and ``role``, is left out at once. For each remaining
 path, the mean text length and the punctuation of its blocks are added up;
 prose scores high on both. Scores are smoothed with those of paths under the
 same parent and fused into one; paths above a threshold are content. The
-smallest element that holds nearly all content is the article (where the page
-names one by its tag, that). Every block in it is kept, with headings right
-before it, so that short lines stay.
+smallest element that holds all content is the article. Where the page names
+articles by their tags and these hold nearly all content, only what is in them
+counts. Every block in the article is kept, with headings right before it, so
+that short lines stay.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre se
 thead title tr ul""".split())
 #: Elements that can hold an article.
 HOLDERS = frozenset("article body center div main section table tbody td".split())
+#: Elements by which a page names its article.
+NAMED = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without content, which are never open.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -124,7 +127,8 @@ def main_text(html: str | None, share: float = 0.9, threshold: float = 0.3) -> s
     """The article's blocks, one a line; empty for NULL, empty and textless pages.
 
     Paths with at least ``threshold`` of the mean score (weighted by text) are
-    content; the article holds at least ``share`` of their text.
+    content. Elements that are named as articles decide what the article is if
+    they hold at least ``share`` of its text.
     """
     parser = Blocks()
     parser.feed(html or "")
@@ -135,16 +139,13 @@ def main_text(html: str | None, share: float = 0.9, threshold: float = 0.3) -> s
         return ""
     scores = path_scores(blocks)
     mean = sum(scores[path] * len(text) for path, _, text in blocks) / sum(len(text) for *_, text in blocks)
-    content = [(ids, len(text)) for path, ids, text in blocks if scores[path] >= threshold * mean]
-    held: dict[int, int] = defaultdict(int)
-    for ids, length in content:
-        for i in ids:
-            held[i] += length
-    total = sum(length for _, length in content)
-    tags = {i: (k, tag) for path, ids, _ in blocks for k, (i, tag) in enumerate(zip(ids, path, strict=True))}
-    holders = [i for i, n in held.items() if n >= share * total and tags[i][1] in HOLDERS]
-    named = [i for i in holders if tags[i][1] in ("article", "main")]
-    article = max(named or holders, key=lambda i: tags[i][0], default=None)
+    content = [(path, ids, len(text)) for path, ids, text in blocks if scores[path] >= threshold * mean]
+    named = [block for block in content if not NAMED.isdisjoint(block[0])]
+    if sum(n for *_, n in named) >= share * sum(n for *_, n in content):
+        content = named
+    common = set(content[0][1]).intersection(*(ids for _, ids, _ in content))
+    holders = [(i, tag) for tag, i in zip(*content[0][:2], strict=True) if i in common and tag in HOLDERS]
+    article = max([i for i, tag in holders if tag in NAMED] or [i for i, _ in holders], default=None)
     inside = [k for k, (_, ids, _) in enumerate(blocks) if article is None or article in ids]
     first = inside[0]
     while first and blocks[first - 1][0] and blocks[first - 1][0][-1] in HEADINGS:
