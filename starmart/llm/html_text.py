@@ -1,9 +1,10 @@
 """The main text of web pages, by tag-path ratios.
 
 Text is gathered in blocks, each with the path of tags from the root to it.
-Text that lies in navigation, forms, adverts and the like, by its tags or by
-names in ``class``, ``id`` and ``role``, is left out at once. For each remaining
-path, the mean text length and the punctuation of its blocks are added up;
+Text that lies in navigation, adverts and the like by its tags is left out at
+once. Forms, and elements marked as such by names in ``class``, ``id`` and
+``role``, are left out unless they turn out to wrap the page's article or most of
+its prose, as layouts often do. For each remaining path, the mean text length and the punctuation of its blocks are added up;
 prose scores high on both. Scores are smoothed with those of paths under the
 same parent and fused into one; paths above a threshold are content. The
 smallest element that holds all content is the article. Where the page names
@@ -27,20 +28,23 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th
 thead title tr ul""".split())
 #: Elements that can hold an article.
-HOLDERS = frozenset("article body center div main section table tbody td".split())
+HOLDERS = frozenset("article body center div form main section table tbody td".split())
 #: Elements by which a page names its article.
 NAMED = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements without content, which are never open.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-OUTSIDE = frozenset("""aside button canvas dialog footer form head header iframe label menu nav noscript object option
+OUTSIDE = frozenset("""aside button canvas dialog footer head header iframe label menu nav noscript object option
 script select style svg template textarea title""".split())
-#: Words in class, id and role that mark such text.
+#: Words in class, id and role that mark such text, unless it is most of the page's.
 NAMES = frozenset("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar
 navigation newsletter notice notices notification pager pagination popup privacy promo promotion related replies reply
 search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: The share of a page's prose above which a marked element is a wrapper: one whose name says more than the mark
+#: ("has-sidebar") or a form, and one whose name is the mark ("sidebar").
+LAYOUT, PLAIN = 0.5, 0.9
 #: Start tags that end an open element of the second kind, within the third.
 CLOSES = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
@@ -49,21 +53,25 @@ PARTS = re.compile(r"[^a-z]+")
 
 
 class Blocks(HTMLParser):
-    """Collects blocks of text as (path, ids of the enclosing elements, text)."""
+    """Collects blocks of text as (path, ids of the enclosing elements, pieces of text).
+
+    Each piece comes with the id of the innermost marked element around it, or 0.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, id, outside the article
-        self.text: list[str] = []
+        self.found: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[int, str]]]] = []
+        self.open: list[tuple[str, int, bool, int]] = []  # tag, id, outside the article, innermost marked element
+        self.text: list[tuple[int, str]] = []
+        self.marked: dict[int, tuple[int, float]] = {}  # the marked element around it, share that makes it a wrapper
+        self.named: dict[int, tuple[str, int]] = {}  # tag and innermost marked element of articles
         self.count = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
-            blocks = [(t, i) for t, i, _ in self.open if t in BLOCKS]
-            self.found.append((tuple(t for t, _ in blocks), tuple(i for _, i in blocks), text))
+        pieces, self.text = self.text, []
+        if any(not text.isspace() for _, text in pieces):
+            blocks = [(t, i) for t, i, *_ in self.open if t in BLOCKS]
+            self.found.append((tuple(t for t, _ in blocks), tuple(i for _, i in blocks), pieces))
 
     def close_to(self, tags: tuple[str, ...] | list[str], within: tuple[str, ...] | list[str] = ()) -> None:
         """Close the innermost open element that is one of ``tags``, unless one of ``within`` lies inside it."""
@@ -84,17 +92,25 @@ class Blocks(HTMLParser):
                 tags, within = CLOSES[tag]
                 self.close_to(tags.split(), within.split())
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((0, " "))
         if tag in EMPTY:
             return
         outside = tag in OUTSIDE or bool(self.open) and self.open[-1][2]
-        if not outside and tag not in ("html", "body", "article", "main"):
+        mark = self.open[-1][3] if self.open else 0
+        self.count += 1
+        if tag in NAMED:
+            self.named[self.count] = (tag, mark)
+        elif not outside and tag not in ("html", "body"):
+            share = LAYOUT if tag == "form" else 0.0
             for name, value in attrs:
                 if name in ("class", "id", "role") and value and not NAMES.isdisjoint(PARTS.split(value.lower())):
-                    outside = True
+                    words = [set(PARTS.split(word)) - {""} for word in value.lower().split()]
+                    share = max(share, PLAIN if any(word and word <= NAMES for word in words) else LAYOUT)
                 outside = outside or name == "hidden" or (name == "aria-hidden" and value == "true")
-        self.count += 1
-        self.open.append((tag, self.count, outside))
+            if share:
+                self.marked[self.count] = (mark, share)
+                mark = self.count
+        self.open.append((tag, self.count, outside, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -104,7 +120,45 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][2]:
-            self.text.append(data)
+            self.text.append((self.open[-1][3] if self.open else 0, data))
+
+
+def wrappers(page: Blocks) -> set[int]:
+    """The marked elements whose text counts, as they hold the page's article or most of its prose; and 0."""
+    if not page.marked:
+        return {0}
+    prose: dict[int, float] = defaultdict(float)  # by the innermost marked element
+    articles: dict[int, float] = defaultdict(float)
+    for path, ids, pieces in page.found:
+        whole = 0.0
+        for mark, text in pieces:
+            weight = len(text.strip()) * (1 + len(PUNCTUATION.findall(text)))
+            prose[mark] += weight
+            whole += weight
+        for tag, i in zip(path, ids, strict=True):
+            if tag in NAMED:
+                articles[i] += whole
+    # An article in a teaser or a comment has less prose than what is in no marked element.
+    longest = max(articles, key=articles.__getitem__, default=0)
+    around = set()
+    for i, weight in articles.items():
+        tag, mark = page.named[i]
+        if tag == "main" or i == longest and weight >= prose[0]:
+            while mark:
+                around.add(mark)
+                mark = page.marked[mark][0]
+    total = sum(prose.values())
+    holding = set()
+    for mark in sorted(page.marked, reverse=True):  # inner ones first
+        outer, share = page.marked[mark]
+        if mark in around or prose[mark] > share * total:
+            holding.add(mark)
+            prose[outer] += prose[mark]
+    counted = {0}
+    for mark in sorted(holding):
+        if page.marked[mark][0] in counted:
+            counted.add(mark)
+    return counted
 
 
 def path_scores(blocks: list[tuple]) -> dict[tuple[str, ...], float]:
@@ -134,7 +188,9 @@ def main_text(html: str | None, share: float = 0.9, threshold: float = 0.3) -> s
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    blocks = parser.found
+    counted = wrappers(parser)
+    texts = [" ".join("".join(text for mark, text in pieces if mark in counted).split()) for *_, pieces in parser.found]
+    blocks = [(path, ids, text) for (path, ids, _), text in zip(parser.found, texts, strict=True) if text]
     if not blocks:
         return ""
     scores = path_scores(blocks)
