@@ -6,15 +6,19 @@ to a battery of randomness tests. A generated key is a sequence of independent,
 evenly distributed characters of its alphabet; names, paths and words are not.
 Per token: infer the encoding (the smallest alphabet that holds it), then test
 uniformity of the alphabet (chi-squared), runs above and below the alphabet's
-middle, and serial correlation. The smallest of the three p-values, times three,
-is the token's p-value under "this is random".
-
-Tokens that are not random have p-values near zero; random ones spread evenly
-over (0, 1]. So in every class of encoding and length, the corpus shows how
-many tokens are random (from the upper half of the p-values), and hence the
-share of false finds above any cut. The cut of a class is the lowest one that
-holds that share under ``rate``. Short tokens, on which the tests say little,
-thus need a higher p-value than long ones, or are not reported at all.
+middle, and serial correlation. The chance that the smallest of three p-values is
+as small as it is gives the token's p-value under "this is random".
+
+Most tokens that are not random have p-values near zero, but short names often
+get higher ones. They give themselves away by pairs of characters as in words and
+numbers: vowel beside consonant, digit beside digit. Tokens with more such pairs
+than random ones have are never reported, and they are counted: from those that
+pass the battery, and the share of names of their length that have few such pairs
+by chance, follows how many names are among the finds. Below a p-value of one half,
+random tokens are taken to be as many in each stretch as above it. The cut of a
+class of encoding and length is the lowest one that holds the share of false finds
+under ``rate``. Short tokens, on which the tests say little, thus need a higher
+p-value than long ones, or are not reported at all.
 """
 
 from __future__ import annotations
@@ -46,6 +50,22 @@ ALPHABETS = {
 PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ALPHABETS.items()}
 BINS = 20
 
+#: Kinds of characters: other, digit, and vowel and consonant in lower and upper case.
+KINDS = np.array([1 if chr(c).isdigit() else 0 if not chr(c).isalpha() else
+                  2 + 2 * chr(c).isupper() + (chr(c).lower() not in "aeiouy") for c in range(128)])
+#: Whether two neighbours of these kinds are a pair as in words and numbers.
+PAIRS = np.zeros((6, 6), bool)
+PAIRS[[1, 2, 3, 4, 5], [1, 3, 2, 5, 4]] = True
+
+
+def _kinds(text: str) -> np.ndarray:
+    return KINDS[np.frombuffer(text.encode("ascii"), np.uint8)]
+
+
+#: The share of such pairs in random tokens, and the least to expect in names (in hexadecimal: numbers).
+RANDOM_PAIRS = {name: float(PAIRS[np.ix_(_kinds(letters), _kinds(letters))].mean()) for name, letters in ALPHABETS.items()}
+NAME_PAIRS = {name: {16: 0.9, 32: 0.65}.get(len(letters), 0.5) for name, letters in ALPHABETS.items()}
+
 ADDS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -94,7 +114,19 @@ def p_random(token: str, name: str) -> float:
     runs = _upper_tail((1 + int((high[1:] != high[:-1]).sum()) - mean) / spread)
     d = x - x.mean()
     serial = _upper_tail((float((d[1:] * d[:-1]).sum() / (d * d).sum()) + 1 / n) * math.sqrt(n))
-    return min(1.0, 3 * min(uniform, runs, serial))
+    return 1 - (1 - min(uniform, runs, serial)) ** 3
+
+
+def most_pairs(n: int, name: str) -> float:
+    """The number of pairs as in words that hardly any random token of ``n`` characters exceeds: three deviations above the mean."""
+    share = RANDOM_PAIRS[name]
+    return (n - 1) * share + 3 * math.sqrt((n - 1) * share * (1 - share))
+
+
+def like_words(token: str, name: str) -> bool:
+    """Whether a token has more pairs as in words and numbers than random ones."""
+    kinds = _kinds(token.rstrip("="))
+    return int(PAIRS[kinds[1:], kinds[:-1]].sum()) > most_pairs(len(kinds), name)
 
 
 def length_class(n: int) -> int:
@@ -102,37 +134,52 @@ def length_class(n: int) -> int:
     return min(6, int(math.log2(n / 20) * 2))
 
 
-def other_tokens(text: str, base: list[tuple]) -> list[tuple[int, int, str, int]]:
-    """(start, end, class, p-value bin) of the tokens outside the ``base`` spans that fit an alphabet."""
+def missed_names(group: str) -> float:
+    """For each name of a class that is like words, how many are not: by the binomial distribution at its least length."""
+    name, _, step = group.rpartition("-")
+    n, share = math.ceil(20 * 2 ** (int(step) / 2)), NAME_PAIRS[name]
+    few = sum(math.comb(n - 1, k) * share**k * (1 - share)**(n - 1 - k) for k in range(int(most_pairs(n, name)) + 1))
+    return few / (1 - few)
+
+
+def other_tokens(text: str, base: list[tuple]) -> list[tuple[int, int, str, int, bool]]:
+    """(start, end, class, p-value bin, like words) of the tokens outside the ``base`` spans that fit an alphabet."""
     found = []
     for m in TOKEN.finditer(text):
         name = encoding(m[0])
         if name and not any(start < m.end() and m.start() < stop for start, _, stop, _ in base):
             found.append((m.start(), m.end(), f"{name}-{length_class(len(m[0]))}",
-                          min(BINS - 1, int(p_random(m[0], name) * BINS))))
+                          min(BINS - 1, int(p_random(m[0], name) * BINS)), like_words(m[0], name)))
     return found
 
 
 def all_spans(text: str, limits: dict[str, int]) -> list[tuple[int, int, int, str]]:
     """The fixed forms and the random tokens of one text, in the form of ``base_spans``."""
     base = base_spans(text)
-    return sorted(base + [(start, 3, stop, "random") for start, stop, name, bin_ in other_tokens(text, base)
-                          if bin_ >= limits.get(name, BINS)])
+    return sorted(base + [(start, 3, stop, "random") for start, stop, name, bin_, words in other_tokens(text, base)
+                          if not words and bin_ >= limits.get(name, BINS)])
 
 
 def _named(spans: list[tuple]) -> str:
     return ",".join(f"{kind}:{start}:{stop}" for start, _, stop, kind in spans)
 
 
-def cuts(counts: dict[str, list[int]], rate: float) -> dict[str, int]:
-    """For every class, the lowest p-value bin above which at most ``rate`` of the finds are false."""
+def cuts(counts: dict[str, list[int]], names: dict[str, list[int]], rate: float) -> dict[str, int]:
+    """For every class, the lowest p-value bin above which at most ``rate`` of the finds are false.
+
+    ``counts`` has the possible finds by bin, ``names`` the tokens that are like words.
+    """
     found = {}
+    half = BINS // 2
     for name, bins in counts.items():
-        each = sum(bins[BINS // 2:]) / (BINS - BINS // 2)  # random tokens in each bin
+        # Names among the finds of each bin of the upper half; as there are fewer the higher the bin, their mean is safe.
+        false = missed_names(name) * sum(names.get(name, [0] * BINS)[half:]) / (BINS - half)
+        each = sum(bins[half:]) / (BINS - half) - false  # random tokens in each bin
         best = BINS
         for cut in range(BINS - 1, -1, -1):
             finds = sum(bins[cut:])
-            if finds and 1 - min(1.0, each * (BINS - cut) / finds) <= rate:
+            random = each * (BINS - cut) if cut < half else finds - false * (BINS - cut)
+            if finds and 1 - min(1.0, random / finds) <= rate:
                 best = cut
         found[name] = best
     return found
@@ -142,15 +189,16 @@ def corpus_cuts(docs: DataFrame, text: str = "text", rate: float = 0.05) -> dict
     """The cuts for a collection. Only a histogram of a few hundred counts reaches the driver."""
     def make():
         def work(texts):
-            return {"t": [[{"name": name, "bin": bin_} for _, _, name, bin_ in other_tokens(t, base_spans(t))]
+            return {"t": [[{"name": name, "bin": bin_, "words": words} for _, _, name, bin_, words in other_tokens(t, base_spans(t))]
                           if t else [] for t in texts]}
         return work
 
     counts: dict[str, list[int]] = {}
-    tokens = annotate(docs, text, "t array<struct<name: string, bin: int>>", make, [])
-    for row in tokens.select(F.explode("t").alias("t")).groupBy("t.name", "t.bin").count().collect():
-        counts.setdefault(row["name"], [0] * BINS)[row["bin"]] = row["count"]
-    return cuts(counts, rate)
+    names: dict[str, list[int]] = {}
+    tokens = annotate(docs, text, "t array<struct<name: string, bin: int, words: boolean>>", make, [])
+    for row in tokens.select(F.explode("t").alias("t")).groupBy("t.name", "t.bin", "t.words").count().collect():
+        (names if row["words"] else counts).setdefault(row["name"], [0] * BINS)[row["bin"]] = row["count"]
+    return cuts(counts, names, rate)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None, rate: float = 0.05) -> DataFrame:
