@@ -37,11 +37,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Groups of hexadecimal digits in one case with hyphens between them; they are tested without the hyphens.
+PARTED = re.compile(r"[0-9a-f]+(?:-[0-9a-f]+)+|[0-9A-F]+(?:-[0-9A-F]+)+")
 #: Tokens to test: at least 20 characters of the widest alphabet, not inside a longer one.
 TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper_hex": "0123456789ABCDEF",
+    "parted_hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
@@ -82,11 +86,18 @@ def base_spans(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def encoding(token: str) -> str | None:
-    """The smallest alphabet that holds all characters, or None."""
+    """The smallest alphabet that holds all characters, or None. Hyphens may part 20 or more hexadecimal digits."""
+    if "-" in token and PARTED.fullmatch(token) and len(token) - token.count("-") >= 20:
+        return "parted_hex"
     body = set(token.rstrip("="))
     return next((name for name, places in PLACES.items() if body <= places.keys()), None)
 
 
+def tested(token: str, name: str) -> str:
+    """The characters of a token that carry its content."""
+    return token.replace("-", "").lower() if name == "parted_hex" else token.rstrip("=")
+
+
 def _upper_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -94,7 +105,7 @@ def _upper_tail(z: float) -> float:
 def p_random(token: str, name: str) -> float:
     """The p-value of the battery under "independent and uniform over the alphabet"."""
     places = PLACES[name]
-    x = np.fromiter((places[c] for c in token.rstrip("=")), float)
+    x = np.fromiter((places[c] for c in tested(token, name)), float)
     n, size = len(x), len(places)
     # Chi-squared over at most eight equal parts of the alphabet, so that each expects a few characters.
     parts = min(8, size, max(2, n // 5))
@@ -125,7 +136,7 @@ def most_pairs(n: int, name: str) -> float:
 
 def like_words(token: str, name: str) -> bool:
     """Whether a token has more pairs as in words and numbers than random ones."""
-    kinds = _kinds(token.rstrip("="))
+    kinds = _kinds(tested(token, name))
     return int(PAIRS[kinds[1:], kinds[:-1]].sum()) > most_pairs(len(kinds), name)
 
 
@@ -148,7 +159,7 @@ def other_tokens(text: str, base: list[tuple]) -> list[tuple[int, int, str, int,
     for m in TOKEN.finditer(text):
         name = encoding(m[0])
         if name and not any(start < m.end() and m.start() < stop for start, _, stop, _ in base):
-            found.append((m.start(), m.end(), f"{name}-{length_class(len(m[0]))}",
+            found.append((m.start(), m.end(), f"{name}-{length_class(len(tested(m[0], name)))}",
                           min(BINS - 1, int(p_random(m[0], name) * BINS)), like_words(m[0], name)))
     return found
 
