@@ -20,7 +20,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised, with that language."""
+    """Documents whose language is recognised, with that language.
+
+    If no document with letters has a language, there is none to learn, and all documents with letters stay as they are.
+    """
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if lettered.filter("lang IS NOT NULL").isEmpty():
+        return lettered
     found = language.identify_language(docs, docs, keep=docs.columns).filter("accepted")
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
