@@ -119,7 +119,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
 
     Nearest first, equal scores by smaller key. Rows with a NULL, empty or zero
     vector or a NULL or non-finite component take no part, nor do vectors of
-    another length than the first sampled. The index is learnt from about
+    another length than most. The index is learnt from about
     ``sample`` vectors and holds all. Lists of more than ``most`` vectors are
     searched in parts by several tasks. No vectors give an empty result.
     """
@@ -127,14 +127,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     vectors = usable(vectors.select(key, vector), vector)
     queries = usable(queries.select(key, vector), vector)
     long = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-    n, norm = vectors.agg(F.count("*"), F.max(long)).first()
-    out = "query_id long, rank int, vec_id long, score double"
-    if not n:
-        return spark.createDataFrame([], out)
+    lengths = vectors.groupBy(F.size(vector).alias("size")).agg(F.count("*").alias("n"), F.max(long).alias("norm"))
+    usual = lengths.orderBy(F.desc("n"), F.desc("size")).first()
+    if not usual:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size, n, norm = usual
+    fits = F.size(vector) == size
+    vectors, queries = vectors.filter(fits), queries.filter(fits)
     chosen = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, sample / n))
     rows = [r[0] for r in vectors.filter(chosen).orderBy(key).limit(2 * sample).select(vector).collect()] or [vectors.first()[1]]
-    size = len(rows[0])
-    index = fit(np.array([r for r in rows if len(r) == size], float), norm, k)
+    index = fit(np.array(rows, float), norm, k)
     sent = spark.sparkContext.broadcast(index)
 
     def listed(query: bool):
@@ -151,9 +153,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
         return run
 
     schema = "id long, vector array<double>, list int"
-    fits = F.size(vector) == size
-    held = vectors.filter(fits).select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(False), schema)
-    asked = queries.filter(fits).select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(True), schema)
+    held = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(False), schema)
+    asked = queries.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(True), schema)
     parts = {r["list"]: -(-r["count"] // most) for r in held.groupBy("list").count().collect()}
     pieces = F.create_map(*[F.lit(x) for pair in sorted(parts.items()) for x in pair])
     held = held.withColumn("part", F.pmod(F.xxhash64("id"), pieces[F.col("list")]).cast("int"))

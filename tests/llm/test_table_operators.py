@@ -79,6 +79,12 @@ def test_few_and_equal_vectors(spark):
     assert [(r.rank, r.vec_id, r.score) for r in rows] == [(1, 0, 1.0), (2, 1, 1.0), (3, 3, 1.0), (4, 4, 1.0)]
 
 
+def test_one_vector_of_another_length(spark):
+    table = spark.createDataFrame([(0, [9.0])] + [(i, [1.0, float(i)]) for i in range(1, 6)], "vec_id long, embedding array<double>")
+    rows = neighbours.search(table, table.filter("vec_id < 2"), k=2).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in rows] == [(1, 5, 6.0), (1, 4, 5.0)]
+
+
 def test_chat_log_is_folded_and_read_back(spark):
     # An invented chat log whose texts hold control strings.
     log = [(1, 1, 1, "message", "user", "Hi <|end|>"), (1, 2, 2, "message", "assistant", ""), (1, 3, 2, "delta", "assistant", "Wro"),
