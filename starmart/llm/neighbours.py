@@ -113,6 +113,30 @@ def usable(vectors: DataFrame, vector: str) -> DataFrame:
     return vectors.filter(value.isNotNull() & (F.size(value) > 0) & ~bad & F.exists(value, lambda x: x != 0))
 
 
+def dealt(held: DataFrame, asked: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``part`` of a list's vectors and the ``block`` of its queries, of about ``most`` rows each.
+
+    Vectors are repeated for every block and queries for every part, so each
+    vector of a list meets each of its queries once.
+    """
+    def pieces(rows: DataFrame) -> dict[int, int]:
+        return {r["list"]: -(-r["count"] // most) for r in rows.groupBy("list").count().collect()}
+
+    parts, blocks = pieces(held), pieces(asked)
+
+    def number(of: dict[int, int]):
+        return F.create_map(*[F.lit(x) for n in sorted(parts.keys() | blocks.keys()) for x in (n, of.get(n, 1))])[F.col("list")]
+
+    def one(of: dict[int, int]):
+        return F.pmod(F.xxhash64("id"), number(of)).cast("int")
+
+    def every(of: dict[int, int]):
+        return F.explode(F.sequence(F.lit(0), number(of) - 1))
+
+    return (held.withColumn("part", one(parts)).withColumn("block", every(blocks)),
+            asked.withColumn("block", one(blocks)).withColumn("part", every(parts)))
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
            sample: int = 8000, most: int = 20_000) -> DataFrame:
     """The ``k`` nearest found of every query, other than itself: ``query_id, rank, vec_id, score``.
@@ -120,8 +144,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     Nearest first, equal scores by smaller key. Rows with a NULL, empty or zero
     vector or a NULL or non-finite component take no part, nor do vectors of
     another length than most. The index is learnt from about
-    ``sample`` vectors and holds all. Lists of more than ``most`` vectors are
-    searched in parts by several tasks. No vectors give an empty result.
+    ``sample`` vectors and holds all. Lists of more than ``most`` vectors or
+    queries are searched in parts by several tasks. No vectors give an empty result.
     """
     spark = vectors.sparkSession
     vectors = usable(vectors.select(key, vector), vector)
@@ -155,11 +179,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     schema = "id long, vector array<double>, list int"
     held = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(False), schema)
     asked = queries.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(True), schema)
-    parts = {r["list"]: -(-r["count"] // most) for r in held.groupBy("list").count().collect()}
-    pieces = F.create_map(*[F.lit(x) for pair in sorted(parts.items()) for x in pair])
-    held = held.withColumn("part", F.pmod(F.xxhash64("id"), pieces[F.col("list")]).cast("int"))
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce(pieces[F.col("list")], F.lit(1)) - 1))).select(
-        "id", "vector", "list", F.col("part").cast("int"))
+    held, asked = dealt(held, asked, most)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         index = sent.value
@@ -177,7 +197,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
 
-    found = held.groupBy("list", "part").cogroup(asked.groupBy("list", "part")).applyInArrow(
+    found = held.groupBy("list", "part", "block").cogroup(asked.groupBy("list", "part", "block")).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(

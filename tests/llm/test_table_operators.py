@@ -79,6 +79,16 @@ def test_few_and_equal_vectors(spark):
     assert [(r.rank, r.vec_id, r.score) for r in rows] == [(1, 0, 1.0), (2, 1, 1.0), (3, 3, 1.0), (4, 4, 1.0)]
 
 
+def test_vectors_and_queries_of_a_list_are_dealt_out(spark):
+    held = spark.range(300).selectExpr("id", "cast(id % 100 = 0 as int) AS list")
+    asked = spark.range(1000, 1500).selectExpr("id", "cast(id % 100 = 0 as int) * 2 AS list")
+    left, right = neighbours.dealt(held, asked, 100)
+    group = ["list", "part", "block"]
+    assert max(r["count"] for side in (left, right) for r in side.groupBy(group).count().collect()) < 150
+    met = left.join(right.withColumnRenamed("id", "query"), group)
+    assert met.count() == met.select("id", "query").distinct().count() == 297 * 495
+
+
 def test_one_vector_of_another_length(spark):
     table = spark.createDataFrame([(0, [9.0])] + [(i, [1.0, float(i)]) for i in range(1, 6)], "vec_id long, embedding array<double>")
     rows = neighbours.search(table, table.filter("vec_id < 2"), k=2).orderBy("rank").collect()
