@@ -92,10 +92,20 @@ def test_missing_file_does_not_stop_the_others(spark, tmp_dir):
     assert report["raw_sellers"].status == "loaded" and report["raw_sellers"].row_count == 1
     assert sum(r.status == "failed" for r in report.values()) == 8
     assert all(r.error for r in report.values() if r.status == "failed")
+    assert all(f"{name}.csv" in r.error and "PATH_NOT_FOUND" in r.error for name, r in report.items() if r.status == "failed")
     totals = ingest_totals(result).first()
     assert (totals.files_loaded, totals.files_failed) == (1, 8)
 
 
+def test_report_has_the_whole_error(spark, tmp_dir, monkeypatch):
+    message = "first line\n" + "x" * 600 + "\nlast line"
+
+    def fail(*_):
+        raise RuntimeError(message)
+    monkeypatch.setattr(C, "csv_strict", fail)
+    assert load_table(spark, "a.csv", "raw_sellers", "strict", tmp_dir) == ("raw_sellers", "strict", "failed", None, message)
+
+
 def test_partitioned_writes_replace_only_their_partitions(spark, tmp_dir):
     from starmart.sources.sinks import write_partitions
 
