@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, html_text, language, neighbours, ngram_model, packing, quality, secrets, similarity
+from starmart.llm import bpe, html_text, language, neighbours, ngram_model, packing, quality, repeats, secrets, similarity, whitening
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents cut and packed into sequences of at most 2,048 tokens."""
     return packing.pack(table(spark, folder, "documents"), packing.tokenizer_file())
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 200 bytes that occur elsewhere, as sizes and a digest."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), keep=["doc_id"])
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their 32 leading principal components, with variance 1 on each."""
+    return whitening.whiten(table(spark, folder, "embeddings"), keep=["vec_id"])
