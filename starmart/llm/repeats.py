@@ -34,8 +34,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm.texts import fields
 
-#: Bytes of text in a slab, and those whose anchors or suffixes are judged in one place.
-SLAB, SHARD = 4 << 20, 16 << 20
+#: Bytes of text in a slab, and in a shard: as much as has its anchors, or suffixes, judged in one place.
+SLAB = SHARD = 4 << 20
 #: Bytes that are hashed at a time, and the bits that hold a place among them.
 PART, PLACES = 1 << 20, np.uint64((1 << 22) - 1)
 #: What is known of an anchor that isn't unique: its runs are equal, differ, or are too many to be sorted.
