@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     from starmart.plans.refresh import check_models, daily_load_refresh_check, warehouse_refresh
     from starmart.session import build_session
     from starmart.sources.ingest import ingest_raw_files
+    from starmart.sources.sinks import read_table
 
     spark = build_session()
     target = args.target.rstrip("/")
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "check":
         warehouse_refresh(spark, args.source, f"{target}/warehouse", count_rows=False)
         check_models(spark, f"{target}/quality", args.sql_check)
-        gate = spark.read.parquet(f"{target}/quality/gate").first()
+        gate = read_table(spark, f"{target}/quality/gate").first()
         print(dict(gate.asDict()))
         return 0 if gate["gate"] == "PASSED" else 1
     run = daily_load_refresh_check(spark, args.source, target, raise_on_failure=False,

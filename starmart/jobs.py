@@ -347,8 +347,10 @@ def quality_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quality_gate_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """PASS / FAIL / INFO totals and the verdict of a new quality run, for callers that act on it themselves."""
+    from starmart.sources.sinks import read_table
+
     quality_suite(spark, raw_dir)
-    return spark.read.parquet(f"{warehouse_dir(spark, raw_dir)}/quality/gate")
+    return read_table(spark, f"{warehouse_dir(spark, raw_dir)}/quality/gate")
 
 
 def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:

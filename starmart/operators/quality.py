@@ -255,8 +255,11 @@ def dq_verdict(result: DataFrame, informational: bool = False) -> DataFrame:
     any other single row -> INFO. The result is aggregated on the executors;
     its rows are never collected.
     """
-    if informational:
-        return result.sparkSession.range(1).select(F.lit(INFO).alias("status"))
+    return judged(result, informational).select("status")
+
+
+def judged(result: DataFrame, informational: bool = False) -> DataFrame:
+    """The verdict of ``dq_verdict`` as ``status``, with ``result_rows``, the rows that the check returned."""
     bools = [f.name for f in result.schema.fields if isinstance(f.dataType, T.BooleanType)]
     nums = [f.name for f in result.schema.fields if _is_numeric(f.dataType)]
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -273,11 +276,11 @@ def dq_verdict(result: DataFrame, informational: bool = False) -> DataFrame:
     else:
         aggs += [F.lit(False).alias("has_num"), F.lit(True).alias("nums_ok")]
     summary = result.agg(*aggs)
-    status = (F.when(F.col("n") == 0, PASS).when(F.col("n") > 1, FAIL)
+    status = (F.when(F.lit(informational), INFO).when(F.col("n") == 0, PASS).when(F.col("n") > 1, FAIL)
               .when(F.col("has_bool"), F.when(F.col("bools_ok"), PASS).otherwise(FAIL))
               .when(F.col("has_num"), F.when(F.col("nums_ok"), PASS).otherwise(FAIL))
               .otherwise(INFO))
-    return summary.select(status.alias("status"))
+    return summary.select(status.alias("status"), F.col("n").alias("result_rows"))
 
 
 def is_informational(comment: str) -> bool:
@@ -295,16 +298,15 @@ def dq_sql_check(spark, comment: str, statement: str) -> DataFrame:
 
 
 def dq_sql_checks(spark, checks: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """Judge several SQL checks: (name, comment, statement) in, (check, status) rows out.
+    """Judge several SQL checks: (name, comment, statement) in, (check_no, check, status, result_rows) rows out.
 
     The statements are judged together in one Spark job; only one status row
-    per check reaches the driver when the result is collected.
+    per check reaches the driver when the result is collected. ``check_no`` is
+    the check's place in the list, from 1.
     """
-    parts = [dq_sql_check(spark, comment, sql).select(F.lit(name).alias("check"), "status")
-             for name, comment, sql in checks]
+    parts = [judged(spark.sql(sql), is_informational(comment))
+             .select(F.lit(number).cast("bigint").alias("check_no"), F.lit(name).alias("check"), "status", "result_rows")
+             for number, (name, comment, sql) in enumerate(checks, 1)]
     if not parts:
-        return spark.createDataFrame([], "check string, status string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return spark.createDataFrame([], "check_no bigint, check string, status string, result_rows bigint")
+    return reduce(DataFrame.unionByName, parts)

@@ -1,8 +1,8 @@
 """End-to-end jobs: warehouse refresh and the daily load-refresh-check run.
 
 ``warehouse_refresh`` rebuilds all sixteen models from the raw tables:
-staging models and the reporting model are published as session views,
-dimensions and facts are written as tables that replace the previous ones.
+dimensions and facts are written as tables that replace the previous ones,
+staging models and the reporting model are published as views of current rows.
 The order-to-person resolution, which the person dimension and all three
 facts share, is checkpointed once to the cluster's checkpoint folder, so that
 join runs once per refresh and each fact's lineage starts from stored data
@@ -16,6 +16,8 @@ fails.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,13 +27,14 @@ from pyspark.sql import functions as F
 from starmart.operators import quality
 from starmart.plans import suites
 from starmart.plans.sql import with_models
+from starmart.plans.views import DASHBOARD_RELATIONS, REPORTING_VIEW, STAGING_VIEWS
 from starmart.plans.warehouse import Models
 from starmart.schemas import (CALENDAR_END, CALENDAR_START, DIMENSIONS, FACTS, LOAD_POLICIES,
                               RAW_TABLES, REPORTS, STAGING_MODELS)
 from starmart.session import work_dir
 from starmart.sources.ingest import ingest_raw_files
 from starmart.sources.raw import raw_table_path
-from starmart.sources.sinks import register_table, table_overwrite, table_path, view_publish
+from starmart.sources.sinks import read_table, register_table, table_overwrite, table_path, view_publish
 
 REFRESH_SCHEMA = "model string, kind string, row_count bigint"
 
@@ -48,6 +51,7 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
 
+
 WAREHOUSE_REFRESH_SQL = with_models(
     STAGING_MODELS + DIMENSIONS + FACTS + REPORTS,
     "\nUNION ALL\n".join(
@@ -58,32 +62,24 @@ WAREHOUSE_REFRESH_SQL = with_models(
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
                       calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
-                      count_rows: bool = True, hot_share: float | None = 0.01) -> DataFrame:
+                      count_rows: bool = True) -> DataFrame:
     """Rebuild the warehouse from the raw tables in ``raw_dir`` into ``target``.
 
     Returns one row per model: (model, kind, row_count). A rerun on the same
     input gives the same tables and counts; a refresh stopped part-way and
-    run again ends in the same state. Products and sellers carrying at least
-    ``hot_share`` of the order lines join the reporting view through a
-    broadcast of their rows.
+    run again ends in the same state.
     """
     raw = {t: register_table(spark, t, raw_table_path(raw_dir, t)) for t in RAW_TABLES}
-    staged = Models(spark, raw, calendar, hot_share=hot_share)
-    for name in STAGING_MODELS:
-        view_publish(staged[name], name)
-    views = {name: spark.table(name) for name in STAGING_MODELS}
-    models = staged.with_tables(views)
+    views = {name: view_publish(spark, name, STAGING_VIEWS[name]) for name in STAGING_MODELS}
+    models = Models(spark, raw, calendar, views)
 
     work_dir(spark)
     models = models.with_tables({"order_person": models["order_person"].checkpoint(eager=True)})
 
     for name in DIMENSIONS + FACTS:
         table_overwrite(models[name], table_path(target, name), name)
-    written = {name: spark.table(name) for name in DIMENSIONS + FACTS}
-
-    reporting = staged.with_tables({**views, **written})
     for name in REPORTS:
-        view_publish(reporting[name], name)
+        view_publish(spark, name, REPORTING_VIEW)
 
     kinds = [(n, "view") for n in STAGING_MODELS] + [(n, "table") for n in DIMENSIONS + FACTS] \
         + [(n, "view") for n in REPORTS]
@@ -93,6 +89,17 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def publish_dashboards(spark: SparkSession) -> list[str]:
+    """Give the reporting view and the facts of the refreshed warehouse the names that dashboards read.
+
+    Once is enough: later refreshes show through, in every session that shares the catalog.
+    """
+    for name, model in DASHBOARD_RELATIONS.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+        view_publish(spark, name, f"SELECT * FROM {model}")
+    return list(DASHBOARD_RELATIONS)
+
+
 def published_models(spark: SparkSession, calendar: tuple[str, str] = (CALENDAR_START,
                                                                        CALENDAR_END)) -> Models:
     """The models as last published in this session (views and tables by name)."""
@@ -101,23 +108,35 @@ def published_models(spark: SparkSession, calendar: tuple[str, str] = (CALENDAR_
     return Models(spark, raw, calendar, {n: spark.table(n) for n in names})
 
 
+RUN_SCHEMA = "run_at timestamp_ntz, table_name string, check_no bigint, status string, run_id string"
+
+
+def stored_runs(spark: SparkSession, target: str) -> DataFrame:
+    """The statuses of every quality run stored under ``target``, as ``suites.quality_trend`` reads them."""
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{target.rstrip('/')}/runs")
+
+
 def check_models(spark: SparkSession, target: str,
-                 sql_checks: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
-    """Check the models published in this session, store the run and return its report.
+                 sql_checks: Sequence[tuple[str, str, str]] = (),
+                 run_id: str | None = None) -> DataFrame:
+    """Check the published models, store the run and return its report.
 
     Under ``target``, ``report`` has the status of every check, ``evidence`` the
-    rows behind each FAIL and INFO, and ``gate`` the totals and the verdict.
+    rows behind each FAIL and INFO, and ``gate`` the totals and the verdict of the
+    last run. ``runs`` keeps the statuses of all runs by ``run_id`` (by default a new
+    one); a run that is repeated under its id replaces its own rows alone.
     ``sql_checks`` are (name, comment, statement) checks in Spark SQL that join
     the catalogue and count towards the gate; each is reported as check 1 of its
     name. A check that errors stops the run.
     """
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     models = published_models(spark)
     src = suites.ModelSource(models, models.raw)
     base = target.rstrip("/")
     own = quality.dq_sql_checks(spark, sql_checks).select(
         F.col("check").alias("table_name"), F.lit(1).cast("bigint").alias("check_no"), "status")
     table_overwrite(suites.quality_suite(src).unionByName(own), f"{base}/report")
-    report = spark.read.parquet(f"{base}/report")
+    report = read_table(spark, f"{base}/report")
     statuses = [(r["table_name"], r["check_no"], r["status"]) for r in report.collect()]
     names = {name for name, _, _ in sql_checks}
     evidence = suites.quality_evidence(src, [s for s in statuses if s[0] not in names])
@@ -130,6 +149,9 @@ def check_models(spark: SparkSession, target: str,
                 F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("evidence")))
     table_overwrite(evidence, f"{base}/evidence")
     table_overwrite(suites.quality_gate(report), f"{base}/gate")
+    run_id = run_id or f"{started:%Y-%m-%dT%H-%M-%S}-{uuid.uuid4().hex[:8]}"
+    report.coalesce(1).select(F.lit(started).alias("run_at"), "table_name", "check_no", "status", F.lit(run_id).alias("run_id")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{base}/runs")
     return report
 
 
@@ -164,7 +186,7 @@ def daily_load_refresh_check(spark: SparkSession, csv_dir: str, target: str,
     refresh_rows = refresh.collect()
 
     report = check_models(spark, f"{base}/quality", sql_checks)
-    gate_row = spark.read.parquet(f"{base}/quality/gate").first().asDict()
+    gate_row = read_table(spark, f"{base}/quality/gate").first().asDict()
 
     summary = spark.createDataFrame([(
         sum(r["status"] == "loaded" for r in ingest_rows),
@@ -172,7 +194,7 @@ def daily_load_refresh_check(spark: SparkSession, csv_dir: str, target: str,
         len(refresh_rows), gate_row["pass_count"], gate_row["fail_count"],
         gate_row["info_count"], gate_row["gate"])], DAILY_SCHEMA)
     table_overwrite(summary, f"{base}/quality/summary")
-    run = DailyRun(spark.read.parquet(f"{base}/quality/summary"), ingest, refresh, report, gate_row)
+    run = DailyRun(read_table(spark, f"{base}/quality/summary"), ingest, refresh, report, gate_row)
     if raise_on_failure:
         suites.enforce_gate(gate_row)
     return run

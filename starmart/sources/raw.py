@@ -12,6 +12,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import RAW_SCHEMAS, RAW_TABLES
+from starmart.sources.sinks import current_path
 
 
 def raw_table_path(raw_dir: str, name: str) -> str:
@@ -41,7 +42,7 @@ class RawTables(Mapping[str, DataFrame]):
             reader = self.spark.read
             if self.declared and name in RAW_SCHEMAS:
                 reader = reader.schema(RAW_SCHEMAS[name])
-            self._opened[name] = reader.parquet(raw_table_path(self.raw_dir, name))
+            self._opened[name] = reader.parquet(current_path(self.spark, raw_table_path(self.raw_dir, name)))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -1,13 +1,11 @@
 """Table and view sinks.
 
-Tables are Parquet folders registered in the session catalog under their
-name and replaced whole on each write, never appended to. The first write of
-a name creates the table at its path; later writes replace its contents in
-place (``insertInto`` with overwrite), which keeps the table's identity, so
-views defined over it see the new rows on their next read. Callers validate
-before they write, and the new rows are computed into the shared work folder
-before the old ones go, so a job that fails on the way leaves the previous
-table as it was.
+A table is a folder with room for two versions of it, ``a`` and ``b``. A write goes
+to the one that isn't current, in a new folder ``_version=<number>``, and becomes
+current by Spark's own mark of a finished job. So a write that fails at any point
+leaves the rows of before, readers of these are not disturbed, and no more than one
+older copy is kept. Names in the catalog are views of the current version's folder:
+pointing one elsewhere is a single change, which every session sees at its next query.
 """
 
 from __future__ import annotations
@@ -15,66 +13,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import new_run_dir
+VERSION = "_version"
 
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+def versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folders of the table's finished versions by number; the greatest is current."""
+    hadoop, found = spark.sparkContext._jvm.org.apache.hadoop.fs, {}
+    for slot in "ab":
+        folder = hadoop.Path(f"{path.rstrip('/')}/{slot}")
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(hadoop.Path(folder, "_SUCCESS")):
+            for entry in files.listStatus(folder):
+                name, _, number = entry.getPath().getName().partition("=")
+                if name == VERSION:
+                    found[int(number)] = entry.getPath().toString()
+    return found
 
 
-def _plain(p: str) -> str:
-    return p.replace("file://", "").replace("file:", "").rstrip("/")
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table's current rows; ``path`` itself for plain Parquet data."""
+    found = versions(spark, path)
+    return found[max(found)] if found else path
 
 
-def _same_path(a: str | None, b: str) -> bool:
-    return a is not None and _plain(a) == _plain(b)
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``."""
+    return spark.read.parquet(current_path(spark, path))
 
 
 def table_overwrite(df: DataFrame, path: str, name: str | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; register it as ``name`` when given.
-
-    Spark deletes the old files before it writes new ones, so ``df`` is stored
-    elsewhere first: what remains to be done then is a plain copy.
-    """
-    stored = new_run_dir(df.sparkSession, "table")
-    df.write.parquet(stored)
-    df = df.sparkSession.read.schema(df.schema).parquet(stored)
-    if name is None:
-        df.write.mode("overwrite").format("parquet").save(path)
-        return
-    spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        if _same_path(_location(spark, name), path):
-            df.write.insertInto(name, overwrite=True)
-            return
-        # The name points at another folder: re-point the catalog entry (an
-        # external table, so dropping it removes metadata only, never files).
-        spark.sql(f"DROP TABLE {name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Replace the table at ``path`` with ``df``, which may read it; register it as ``name`` when given."""
+    spark, found = df.sparkSession, versions(df.sparkSession, path)
+    if name and found:
+        register_table(spark, name, path)  # had a switch been interrupted, the name would still read the older version
+    number = max(found, default=0) + 1
+    slot = f"{path.rstrip('/')}/{'ab'[number % 2]}"
+    df.withColumn(VERSION, F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy(VERSION).parquet(slot)
+    if number not in versions(spark, path):  # without rows, no folder was made
+        df.limit(0).write.parquet(f"{slot}/{VERSION}={number}")
+    if name:
+        register_table(spark, name, path)
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Register existing Parquet data at ``path`` as catalog table ``name`` (metadata only)."""
-    if spark.catalog.tableExists(name):
-        if _same_path(_location(spark, name), path):
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.table(name)
+    """Let ``name`` read the current rows of the Parquet data at ``path``."""
+    return view_publish(spark, name, f"SELECT * FROM parquet.`{current_path(spark, path).replace('`', '``')}`")
 
 
-def view_publish(df: DataFrame, name: str) -> None:
-    """Create or replace a session view over ``df``.
+def view_publish(spark: SparkSession, name: str, statement: str) -> DataFrame:
+    """Create or replace the catalog view ``name``.
 
-    Publish the view again after a table below it has been replaced.
+    It is kept as text and worked out at each query, so it shows the current rows of what
+    it names, in any session, and outlives the one that published it.
     """
-    df.createOrReplaceTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+    return spark.table(name)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], spread_by: list[str],
