@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, checks, reporting, suites
+from starmart.plans import analytics, checks, orders, people, reporting, reviews, suites
 from starmart.plans.warehouse import Models
 from starmart.sources.raw import read_raw_tables
 
@@ -136,17 +136,17 @@ def rpt_order_items_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def report_revenue_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly orders, items and money sums from the reporting model."""
-    return reporting.report_revenue_trend(models(spark, raw_dir).rpt_order_items_summary)
+    return reporting.report_revenue_trend(models(spark, raw_dir).sales_lines)
 
 
 def report_product_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items, orders, revenue and mean price per display category."""
-    return reporting.report_product_performance(models(spark, raw_dir).rpt_order_items_summary)
+    return reporting.report_product_performance(models(spark, raw_dir).sales_lines)
 
 
 def report_delivery_sla(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivered orders, late share and mean days per purchase month."""
-    return reporting.report_delivery_sla(models(spark, raw_dir).rpt_order_items_summary)
+    return reporting.report_delivery_sla(models(spark, raw_dir).sales_lines)
 
 
 def report_customer_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -164,12 +164,12 @@ def report_review_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_categories_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top three categories by price revenue per month, ties kept."""
-    return analytics.top_categories_per_month(models(spark, raw_dir).rpt_order_items_summary)
+    return analytics.top_categories_per_month(models(spark, raw_dir).sales_lines)
 
 
 def freight_ratio_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Freight relative to price per display category."""
-    return analytics.freight_ratio_by_category(models(spark, raw_dir).rpt_order_items_summary)
+    return analytics.freight_ratio_by_category(models(spark, raw_dir).sales_lines)
 
 
 def delivery_route_times(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -399,9 +399,43 @@ def order_status_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_state_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items, orders and money per seller state and purchase month."""
-    return analytics.seller_state_revenue(models(spark, raw_dir).rpt_order_items_summary)
+    return analytics.seller_state_revenue(models(spark, raw_dir).sales_lines)
 
 
 def quality_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Pass, fail and info counts per stored quality run and model, with newly failing checks."""
     return suites.quality_trend(spark.read.parquet(f"{raw_dir.rstrip('/')}/quality_results.parquet"))
+
+
+# --- orders, people and reviews ---------------------------------------------------
+
+def dim_customers_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Address history per person with validity periods."""
+    return people.dim_customers_history(models(spark, raw_dir).order_person)
+
+
+def also_bought(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of products bought by the same people, for recommendations."""
+    return people.also_bought(models(spark, raw_dir).fact_order_items)
+
+
+def order_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per order with the totals of its lines, payments and reviews."""
+    m = models(spark, raw_dir)
+    return orders.order_overview(m.stg_orders, m.stg_customers, m.stg_order_items, m.stg_order_payments, m.stg_order_reviews)
+
+
+def review_complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often each word stands in bad reviews."""
+    return reviews.review_complaint_words(models(spark, raw_dir).stg_order_reviews)
+
+
+def fact_sales_all_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The marketplace's and the supply chain's sales as one fact, written as a table."""
+    from starmart.sources.sinks import read_table, table_overwrite, table_path
+
+    path = table_path(warehouse_dir(spark, raw_dir), "fact_sales_all_sources")
+    lineitem, supply_orders = (spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet") for name in ("lineitem", "orders"))
+    table_overwrite(orders.fact_sales_all_sources(models(spark, raw_dir).fact_order_items, lineitem, supply_orders), path,
+                    "fact_sales_all_sources")
+    return read_table(spark, path)

@@ -158,7 +158,7 @@ GROUP BY 1""")
 def approx_delivery_days_quantiles(rpt: DataFrame) -> DataFrame:
     """Per customer state over delivered orders: exact count, approximate median and p90."""
     q = approx_quantiles("days", [0.5, 0.9])
-    return delivered_orders(rpt).groupBy("customer_state").agg(
+    return delivered_orders(rpt, "customer_state").groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("delivered_orders"), q.alias("q")).select(
         "customer_state", "delivered_orders", F.col("q")[0].cast("bigint").alias("median_days"),
         F.col("q")[1].cast("bigint").alias("p90_days"))

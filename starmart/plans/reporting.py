@@ -59,16 +59,15 @@ SELECT product_category, count(*) AS items, count(DISTINCT order_id) AS orders,
 FROM rpt_order_items_summary GROUP BY product_category""")
 
 
-def delivered_orders(rpt: DataFrame) -> DataFrame:
-    """One row per delivered order (status DELIVERED, delivery date known) with its days.
+def delivered_orders(rpt: DataFrame, *columns: str) -> DataFrame:
+    """One row per delivered order (status DELIVERED, delivery date known) with its days and further ``columns``.
 
     Order-level columns repeat on every line of an order, so the reduction is
     a distinct over them; the filter runs before it.
     """
     return (rpt.filter((F.col("order_status") == "DELIVERED")
                        & F.col("delivered_to_customer_date").isNotNull())
-            .select("order_id", "order_year", "order_month", "customer_state",
-                    "is_late_delivery",
+            .select("order_id", "order_year", "order_month", "is_late_delivery", *columns,
                     F.datediff(F.col("delivered_to_customer_date"),
                                F.to_date("purchased_at")).cast("bigint").alias("days"))
             .distinct())

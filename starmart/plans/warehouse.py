@@ -122,6 +122,44 @@ def fact_reviews(stg_order_reviews: DataFrame, order_person_df: DataFrame) -> Da
         "comment_message", "created_date", "answered_at", "response_time_days")
 
 
+LINE = ("order_id", "item_sequence_number")
+
+
+def _salts(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _described_lines(fact_items: DataFrame, calendar: DataFrame, products: DataFrame, sellers: DataFrame,
+                     hot_products: list | None, hot_sellers: list | None) -> DataFrame:
+    """The item fact joined (inner) to the calendar, products and sellers."""
+    cal = F.broadcast(calendar.select(
+        F.col("date_key").alias("order_date_key"), F.col("year").alias("order_year"),
+        F.col("quarter").alias("order_quarter"), F.col("month").alias("order_month"),
+        F.col("month_name").alias("order_month_name"), F.col("day_name").alias("order_day_name"),
+        F.col("is_weekend").alias("order_is_weekend")))
+    prod = products.select(
+        "product_id", str_display_label("category_name").alias("product_category"),
+        "weight_g", "length_cm", "height_cm", "width_cm")
+    place = [c for c in ("city", "state", "zip_code_prefix", "lat", "lng") if c in sellers.columns]
+    sell = sellers.select("seller_id", *[F.col(c).alias(f"seller_{c}") for c in place])
+    salts = _salts(fact_items)
+    dated = fact_items.join(cal, "order_date_key", "inner")
+    with_products = salted_join(dated, prod, "product_id", hot_products or [], salts,
+                                salt_by=LINE)
+    return salted_join(with_products, sell, "seller_id", hot_sellers or [], salts, salt_by=LINE)
+
+
+def sales_lines(fact_items: DataFrame, calendar: DataFrame, products: DataFrame, sellers: DataFrame,
+                hot_products: list | None = None, hot_sellers: list | None = None) -> DataFrame:
+    """The reporting model without the person's address, for reports that don't need it. Cleaned sellers do, too.
+
+    A person in the item fact has an order, and so a row in the person dimension: joining
+    that would drop the same lines as leaving out those without a person.
+    """
+    known = fact_items.filter(F.col("customer_unique_id").isNotNull())
+    return _described_lines(known, calendar, products, sellers, hot_products, hot_sellers)
+
+
 def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customers: DataFrame,
                             products: DataFrame, sellers: DataFrame,
                             hot_products: list | None = None,
@@ -135,32 +173,13 @@ def rpt_order_items_summary(fact_items: DataFrame, calendar: DataFrame, customer
     the lines) are salted across all shuffle partitions, so their rows never
     pile into one task.
     """
-    cal = F.broadcast(calendar.select(
-        F.col("date_key").alias("order_date_key"), F.col("year").alias("order_year"),
-        F.col("quarter").alias("order_quarter"), F.col("month").alias("order_month"),
-        F.col("month_name").alias("order_month_name"), F.col("day_name").alias("order_day_name"),
-        F.col("is_weekend").alias("order_is_weekend")))
     cust = customers.select(
         "customer_unique_id", F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("lat").alias("customer_lat"), F.col("lng").alias("customer_lng"))
-    prod = products.select(
-        "product_id", str_display_label("category_name").alias("product_category"),
-        "weight_g", "length_cm", "height_cm", "width_cm")
-    sell = sellers.select(
-        "seller_id", F.col("city").alias("seller_city"), F.col("state").alias("seller_state"),
-        F.col("zip_code_prefix").alias("seller_zip_code_prefix"),
-        F.col("lat").alias("seller_lat"), F.col("lng").alias("seller_lng"))
-    salts = int(fact_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dated = fact_items.join(cal, "order_date_key", "inner")
-    line = ["order_id", "item_sequence_number"]
-    with_products = salted_join(dated, prod, "product_id", hot_products or [], salts,
-                                salt_by=line)
-    with_sellers = salted_join(with_products, sell, "seller_id", hot_sellers or [], salts,
-                               salt_by=line)
-    joined = salted_join(with_sellers, cust, "customer_unique_id", hot_people or [], salts,
-                         salt_by=line)
+    lines = _described_lines(fact_items, calendar, products, sellers, hot_products, hot_sellers)
+    joined = salted_join(lines, cust, "customer_unique_id", hot_people or [], _salts(fact_items), salt_by=LINE)
     return joined.select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
         "purchased_at", "approved_at", "delivered_to_carrier_date",
@@ -295,6 +314,13 @@ class Models:
     def fact_reviews(self) -> DataFrame:
         return fact_reviews(self._get("stg_order_reviews"), self._get("order_person"))
 
+    @cached_property
+    def sales_lines(self) -> DataFrame:
+        return sales_lines(
+            self._get("fact_order_items"), self._get("dim_date"), self._get("dim_products"),
+            self._get("dim_sellers" if "dim_sellers" in self._given else "stg_sellers"),
+            self._hot("product_id"), self._hot("seller_id"))
+
     @cached_property
     def rpt_order_items_summary(self) -> DataFrame:
         return rpt_order_items_summary(

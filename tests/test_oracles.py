@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, checks, refresh, reporting, staging, suites, warehouse
+from starmart.plans import analytics, checks, orders, people, refresh, reporting, reviews, staging, suites, warehouse
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -71,6 +71,11 @@ CASES = {
     "warehouse_refresh": (jobs.warehouse_refresh, refresh.WAREHOUSE_REFRESH_SQL),
     "quality_suite": (jobs.quality_suite, suites.QUALITY_SUITE_SQL),
     "quality_gate": (jobs.quality_gate_summary, suites.QUALITY_GATE_SQL),
+    "dim_customers_history": (jobs.dim_customers_history, people.DIM_CUSTOMERS_HISTORY_SQL),
+    "also_bought": (jobs.also_bought, people.ALSO_BOUGHT_SQL),
+    "order_overview": (jobs.order_overview, orders.ORDER_OVERVIEW_SQL),
+    "fact_sales_all_sources": (jobs.fact_sales_all_sources, orders.FACT_SALES_ALL_SOURCES_SQL),
+    "review_complaint_words": (jobs.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
     "quality_trend": (jobs.quality_trend, suites.QUALITY_TREND_SQL),
 }
 
