@@ -21,12 +21,16 @@ order lines and buyer rows is merged into the warehouse:
   people are recomputed from all their current (buyer, order) pairs, so the
   latest purchase wins even when an older order arrives late.
 * **Ledger.** ``ledger`` records each merged delivery; merging a recorded
-  delivery again is a no-op, and a merge stopped midway is simply run again.
+  delivery again is a no-op.
+* **Restart.** What a merge has read of the old state, and the partitions that it
+  is about to replace, are stored whole under ``pending`` before anything changes.
+  A merge stopped at any point is run again with the same delivery and goes on from
+  there. Another delivery has to wait until then.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,7 +42,7 @@ from starmart.plans import staging
 from starmart.plans.warehouse import fact_order_items, order_person
 from starmart.schemas import RAW_SCHEMAS
 from starmart.session import work_dir
-from starmart.sources.sinks import write_partitions
+from starmart.sources.sinks import read_table, table_overwrite, versions, write_partitions
 
 KEYS = {"raw_orders": "order_id", "raw_order_items": "order_id",
         "raw_customers": "customer_id"}
@@ -129,40 +133,45 @@ class IncrementalWarehouse:
         """Merge one delivery (raw_orders, raw_order_items, raw_customers).
 
         Returns False when the delivery was merged before (nothing changes).
+        Fails when the merge of another delivery was begun and not finished.
         """
-        ledger = self.merged_deliveries()
-        if ledger.filter(F.col("delivery_id") == delivery_id).limit(1).count() > 0:
+        ledger, begun = self.merged_deliveries(), self._unfinished()
+        if not ledger.filter(F.col("delivery_id") == delivery_id).isEmpty():
             return False
+        if begun not in (None, delivery_id) and ledger.filter(F.col("delivery_id") == begun).isEmpty():
+            raise ValueError(f"the merge of delivery {begun} was stopped midway; merge it again first")
         seq = int(ledger.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]) + 1
         d_orders, d_lines, d_buyers = raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"]
 
-        # Orders touched: carried, of carried lines, or buying through a carried buyer row.
-        touched = (d_orders.select("order_id")
-                   .unionByName(d_lines.select("order_id"))
-                   .unionByName(self._state("raw_orders")
-                                .join(d_buyers.select("customer_id"), "customer_id", "left_semi")
-                                .select("order_id")))
-        previous_fact = None
-        people_before = self.spark.createDataFrame([], "customer_unique_id string")
-        if self._exists("fact"):
-            previous_fact = self._fact_rows_of(touched).checkpoint(eager=True)
-            people_before = previous_fact.select("customer_unique_id").distinct()
-
+        def touched_before() -> DataFrame:
+            """Orders carried, of carried lines, or buying through a carried buyer row; with the months and people they had."""
+            touched = (d_orders.select("order_id").unionByName(d_lines.select("order_id"))
+                       .unionByName(self._state("raw_orders").filter(F.col("seq") < seq)
+                                    .join(d_buyers.select("customer_id"), "customer_id", "left_semi")
+                                    .select("order_id")).distinct())
+            if not self._exists("fact"):
+                return touched.selectExpr("order_id", "CAST(NULL AS BIGINT) AS order_month", "CAST(NULL AS STRING) AS customer_unique_id")
+            rows = self.spark.read.parquet(self._path("fact")).selectExpr(
+                "order_id", "CAST(order_month AS BIGINT) AS order_month", "customer_unique_id").distinct()
+            return touched.join(rows, "order_id", "left")
+
+        before = self._pending("orders", delivery_id, touched_before)
         self._store("raw_orders", d_orders, seq)
         self._store("raw_order_items", d_lines, seq)
         self._store("raw_customers", d_buyers, seq)
 
-        touched = self.spark.createDataFrame(
-            [], "order_id string").unionByName(touched).distinct().checkpoint(eager=True)
+        touched = before.select("order_id").distinct()
         orders = self._current("raw_orders", touched)
         buyers = self._current("raw_customers", orders.select("customer_id"))
         lines = self._current("raw_order_items", touched)
         o_p = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
         new_rows = fact_order_items(staging.stg_order_items(lines), o_p)
-        self._rewrite_fact(touched, new_rows, previous_fact)
+        fact = self._pending("fact", delivery_id, lambda: self._new_months(touched, new_rows, before.select("order_month")))
+        write_partitions(fact, self._path("fact"), ["order_month"], ["order_id", "item_sequence_number"])
 
-        people = o_p.select("customer_unique_id").unionByName(people_before).distinct()
-        self._rewrite_people(people)
+        people = o_p.select("customer_unique_id").unionByName(before.select("customer_unique_id"))
+        rows = self._pending("people", delivery_id, lambda: self._new_people(people))
+        write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
 
         counts = (d_orders.count(), d_lines.count(), d_buyers.count())
         (self.spark.createDataFrame([(delivery_id, seq, *counts)],
@@ -172,29 +181,32 @@ class IncrementalWarehouse:
          .partitionBy("seq").parquet(self._path("ledger")))
         return True
 
-    # --- item fact -----------------------------------------------------------
-    def _fact_rows_of(self, order_ids: DataFrame) -> DataFrame:
-        return self.spark.read.parquet(self._path("fact")).join(
-            order_ids.select("order_id").distinct(), "order_id", "left_semi")
+    def _pending(self, name: str, delivery_id: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The rows that ``make`` gives, stored; if this delivery's merge was stopped after that, as they were stored then."""
+        path = self._path(f"pending/{name}")
+        if not versions(self.spark, path) or read_table(self.spark, path).filter(F.col("_delivery") == delivery_id).isEmpty():
+            rows = make().withColumn("_delivery", F.lit(None).cast("string"))
+            mark = self.spark.createDataFrame([(delivery_id,)], "_delivery string")
+            table_overwrite(rows.unionByName(mark, allowMissingColumns=True), path)
+        return read_table(self.spark, path).filter("_delivery IS NULL").drop("_delivery")
 
-    def _rewrite_fact(self, touched: DataFrame, new_rows: DataFrame,
-                      previous: DataFrame | None) -> None:
+    def _unfinished(self) -> str | None:
+        """The last delivery whose merge was begun."""
+        path = self._path("pending/orders")
+        return read_table(self.spark, path).filter("_delivery IS NOT NULL").first()["_delivery"] if versions(self.spark, path) else None
+
+    # --- item fact -----------------------------------------------------------
+    def _new_months(self, touched: DataFrame, new_rows: DataFrame, months_before: DataFrame) -> DataFrame:
+        """New content of each month that the touched orders were in or are in now."""
         new_rows = new_rows.withColumn("order_month", F.floor(F.col("order_date_key") / 100))
-        months_new = new_rows.select("order_month")
-        months = months_new if previous is None else \
-            months_new.unionByName(previous.select("order_month"))
-        months = [r[0] for r in months.distinct().collect()]
-        if previous is None:
-            keep = self.spark.createDataFrame([], new_rows.schema)
-        else:
-            keep = (self.spark.read.parquet(self._path("fact"))
+        months = [r[0] for r in new_rows.select("order_month").unionByName(months_before).distinct().collect()]
+        content = new_rows.select(*FACT_COLUMNS, "order_month")
+        if self._exists("fact"):
+            kept = (self.spark.read.parquet(self._path("fact"))
                     .filter(F.col("order_month").isin([m for m in months if m is not None]))
                     .join(touched, "order_id", "left_anti"))
-        content = keep.select(*FACT_COLUMNS, "order_month") \
-            .unionByName(new_rows.select(*FACT_COLUMNS, "order_month"))
-        content = _with_markers(content, "order_month", months).checkpoint(eager=True)
-        write_partitions(content, self._path("fact"), ["order_month"],
-                         ["order_id", "item_sequence_number"])
+            content = content.unionByName(kept.select(*FACT_COLUMNS, F.col("order_month").cast("bigint").alias("order_month")))
+        return _with_markers(content, "order_month", months)
 
     def fact(self) -> DataFrame:
         """The current item fact (same columns as the batch item fact)."""
@@ -202,7 +214,8 @@ class IncrementalWarehouse:
             .select(*FACT_COLUMNS)
 
     # --- person dimension ------------------------------------------------------
-    def _rewrite_people(self, people: DataFrame) -> None:
+    def _new_people(self, people: DataFrame) -> DataFrame:
+        """New content of the buckets that hold ``people``."""
         people = people.filter(F.col("customer_unique_id").isNotNull()).distinct() \
             .checkpoint(eager=True)
         buyer_state = self._state("raw_customers")
@@ -226,8 +239,7 @@ class IncrementalWarehouse:
                     .filter(F.col("bucket").isin(buckets))
                     .join(people, "customer_unique_id", "left_anti"))
             rows = keep.select(*DIM_COLUMNS, "bucket").unionByName(rows)
-        rows = _with_markers(rows, "bucket", buckets).checkpoint(eager=True)
-        write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
+        return _with_markers(rows, "bucket", buckets)
 
     def dim_customers(self) -> DataFrame:
         """The current person dimension (same columns as the batch dimension)."""

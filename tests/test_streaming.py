@@ -4,7 +4,11 @@ import os
 import shutil
 import uuid
 
+import pytest
+
 from starmart.schemas import RAW_SCHEMAS
+from starmart.sources.sinks import write_partitions
+from starmart.streaming import incremental
 from starmart.streaming.incremental import incremental_warehouse
 from starmart.streaming.orders import read_staged_orders, start_orders_staging
 from starmart.streaming.revenue import read_daily_revenue, start_daily_revenue
@@ -104,3 +108,37 @@ def test_repeated_revenue_batch_counts_once(spark, tmp_dir):
     for batch_id in (0, 1, 1):
         add(rows, batch_id)
     assert [(r.orders, r.items, float(r.total_sum)) for r in read_daily_revenue(spark, tmp_dir).collect()] == [(2, 4, 33.0)]
+
+
+@pytest.mark.parametrize("step", ["first line stored", "fact half replaced", "people half replaced", "ledger missing"])
+def test_stopped_merge_goes_on_from_where_it_was(spark, tmp_dir, monkeypatch, step):
+    geo = spark.createDataFrame([(1001, -23.5, -46.6, "x", "sp")], RAW_SCHEMAS["raw_geolocation"])
+    wh = incremental_warehouse(spark, os.path.join(tmp_dir, "wh"), geo, buckets=2)
+    delivery = lambda *rows: {t: spark.createDataFrame(r, RAW_SCHEMAS[t]) for t, r in
+                              zip(("raw_orders", "raw_order_items", "raw_customers"), rows)}
+    wh.merge("d1", delivery([order("o1", "c1", ts(2018, 1, 1)), order("o2", "c2", ts(2018, 1, 2))], [line("o1", 1), line("o2", 1)],
+                            [buyer("c1", "u1", 1001, "one"), buyer("c2", "u2", 1001, "two")]))
+    # The first order moves to another month and, by its buyer row, to another person.
+    second = delivery([order("o1", "c1", ts(2018, 2, 1))], [line("o1", 2)], [buyer("c1", "u3", 1001, "three")])
+    place = {"first line stored": "state/raw_order_items", "fact half replaced": "fact", "people half replaced": "dim_customers"}.get(step)
+
+    def stopped(df, path, *more):
+        if place and path.endswith(f"wh/{place}"):
+            for part in os.listdir(path) if place[0] in "fd" else ():
+                if "=" in part:
+                    shutil.rmtree(os.path.join(path, part))  # as when old partitions are gone and new ones aren't there
+            raise RuntimeError("stopped")
+        write_partitions(df, path, *more)
+        if step == "ledger missing" and path.endswith("wh/dim_customers"):
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            wh.merge("d2", second)
+    with pytest.raises(ValueError, match="d2"):
+        wh.merge("d3", second)
+    assert wh.merge("d2", second) and not wh.merge("d2", second)
+    assert sorted((r.order_id, r.item_sequence_number, r.order_date_key, r.customer_unique_id) for r in wh.fact().collect()) == [
+        ("o1", 1, 20180201, "u3"), ("o1", 2, 20180201, "u3"), ("o2", 1, 20180102, "u2")]
+    assert sorted((r.customer_unique_id, r.city) for r in wh.dim_customers().collect()) == [("u2", "TWO"), ("u3", "THREE")]
