@@ -115,9 +115,9 @@ class IncrementalWarehouse:
         write_partitions(stored, self._path(f"state/{table}"), ["seq", "bucket"], [key])
 
     def _current(self, table: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
-        """Latest stored row for each key in ``keys`` (a one-column DataFrame)."""
+        """Latest stored row for each key in ``keys`` (a one-column DataFrame), kept as several steps read them."""
         key = key_col or KEYS[table]
-        wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct()
+        wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct().checkpoint()
         buckets = [r[0] for r in wanted.select(_bucket(key, self.buckets)).distinct().collect()]
         rows = self._state(table).filter(F.col("bucket").isin(buckets)) \
             .join(wanted, key, "left_semi")
@@ -125,8 +125,8 @@ class IncrementalWarehouse:
         if table == "raw_order_items":
             return latest_per_key(rows, ["order_id", "order_item_id"], ["seq"],
                                   [c for c in cols if c not in ("order_id", "order_item_id")]) \
-                .select(*cols)
-        return latest_per_key(rows, [key], ["seq"], [c for c in cols if c != key]).select(*cols)
+                .select(*cols).checkpoint()
+        return latest_per_key(rows, [key], ["seq"], [c for c in cols if c != key]).select(*cols).checkpoint()
 
     # --- merge ---------------------------------------------------------------
     def merge(self, delivery_id: str, raw: Mapping[str, DataFrame]) -> bool:
