@@ -16,7 +16,7 @@ that short lines stay.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,7 @@ from starmart.llm.texts import annotate
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th
 thead title tr ul""".split())
+NO_PARAGRAPH = BLOCKS - {"p"}
 #: Elements that can hold an article.
 HOLDERS = frozenset("article body center div form main section table tbody td".split())
 #: Elements by which a page names its article.
@@ -53,32 +54,55 @@ PARTS = re.compile(r"[^a-z]+")
 
 
 class Blocks(HTMLParser):
-    """Collects blocks of text as (path, ids of the enclosing elements, pieces of text).
+    """Collects blocks of text as (number of the innermost block element, pieces of text).
 
-    Each piece comes with the id of the innermost marked element around it, or 0.
+    Each piece comes with the id of the innermost marked element around it, or 0. Elements and
+    paths are kept as trees, by the number of their parent, so deep nesting costs no more than long
+    pages; an element holds the blocks found between its start and its end.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, ...], tuple[int, ...], list[tuple[int, str]]]] = []
-        self.open: list[tuple[str, int, bool, int]] = []  # tag, id, outside the article, innermost marked element
+        self.found: list[tuple[int, list[tuple[int, str]]]] = []
+        self.open: list[tuple[str, int, bool, int, int]] = []  # tag, id, outside the article, innermost marked and block element
+        self.opened: Counter[str] = Counter()
         self.text: list[tuple[int, str]] = []
         self.marked: dict[int, tuple[int, float]] = {}  # the marked element around it, share that makes it a wrapper
         self.named: dict[int, tuple[str, int]] = {}  # tag and innermost marked element of articles
+        self.blocks: dict[int, tuple[int, int, int]] = {0: (0, 0, 0)}  # the block element around it, path, first block
+        self.ends: dict[int, int] = {}
+        self.paths: dict[tuple[int, str], int] = {}
+        self.tags: list[tuple[int, str, bool]] = [(0, "", False)]  # for each path: the one above, last tag, in an article
         self.count = 0
 
     def flush(self) -> None:
         pieces, self.text = self.text, []
         if any(not text.isspace() for _, text in pieces):
-            blocks = [(t, i) for t, i, *_ in self.open if t in BLOCKS]
-            self.found.append((tuple(t for t, _ in blocks), tuple(i for _, i in blocks), pieces))
+            self.found.append((self.open[-1][4] if self.open else 0, pieces))
 
-    def close_to(self, tags: tuple[str, ...] | list[str], within: tuple[str, ...] | list[str] = ()) -> None:
+    def span(self, element: int) -> tuple[int, int]:
+        """The first block in an element and the first after it."""
+        return self.blocks[element][2], self.ends.get(element, len(self.found))
+
+    def path(self, above: int, tag: str) -> int:
+        if (above, tag) not in self.paths:
+            self.paths[above, tag] = len(self.tags)
+            self.tags.append((above, tag, tag in NAMED or self.tags[above][2]))
+        return self.paths[above, tag]
+
+    def close_to(self, tags: tuple[str, ...] | list[str], within: frozenset[str] | list[str] = frozenset()) -> None:
         """Close the innermost open element that is one of ``tags``, unless one of ``within`` lies inside it."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in tags:
-                if any(t in BLOCKS for t, *_ in self.open[k:]):
+                closed = self.open[k:]
+                if any(t in BLOCKS for t, *_ in closed):
                     self.flush()
+                for tag, i, *_ in closed:
+                    self.opened[tag] -= 1
+                    if tag in BLOCKS:
+                        self.ends[i] = len(self.found)
                 del self.open[k:]
                 return
             if self.open[k][0] in within:
@@ -87,7 +111,7 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
-            self.close_to(("p",), BLOCKS - {"p"})
+            self.close_to(("p",), NO_PARAGRAPH)
             if tag in CLOSES:
                 tags, within = CLOSES[tag]
                 self.close_to(tags.split(), within.split())
@@ -110,13 +134,18 @@ class Blocks(HTMLParser):
             if share:
                 self.marked[self.count] = (mark, share)
                 mark = self.count
-        self.open.append((tag, self.count, outside, mark))
+        block = self.open[-1][4] if self.open else 0
+        if tag in BLOCKS:
+            self.blocks[self.count] = (block, self.path(self.blocks[block][1], tag), len(self.found))
+            block = self.count
+        self.open.append((tag, self.count, outside, mark, block))
+        self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        self.close_to((tag,), () if tag in BLOCKS else BLOCKS)
+        self.close_to((tag,), frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][2]:
@@ -128,23 +157,22 @@ def wrappers(page: Blocks) -> set[int]:
     if not page.marked:
         return {0}
     prose: dict[int, float] = defaultdict(float)  # by the innermost marked element
-    articles: dict[int, float] = defaultdict(float)
-    for path, ids, pieces in page.found:
-        whole = 0.0
+    before = [0.0]  # that of all blocks up to each
+    for _, pieces in page.found:
+        before.append(before[-1])
         for mark, text in pieces:
             weight = len(text.strip()) * (1 + len(PUNCTUATION.findall(text)))
             prose[mark] += weight
-            whole += weight
-        for tag, i in zip(path, ids, strict=True):
-            if tag in NAMED:
-                articles[i] += whole
+            before[-1] += weight
+    spans = {i: page.span(i) for i in page.named}
+    articles = {i: before[end] - before[start] for i, (start, end) in spans.items() if start < end}
     # An article in a teaser or a comment has less prose than what is in no marked element.
     longest = max(articles, key=articles.__getitem__, default=0)
     around = set()
     for i, weight in articles.items():
         tag, mark = page.named[i]
         if tag == "main" or i == longest and weight >= prose[0]:
-            while mark:
+            while mark and mark not in around:
                 around.add(mark)
                 mark = page.marked[mark][0]
     total = sum(prose.values())
@@ -161,18 +189,18 @@ def wrappers(page: Blocks) -> set[int]:
     return counted
 
 
-def path_scores(blocks: list[tuple]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[tuple[int, int, str]], above: list[int]) -> dict[int, float]:
     """For each path: text length and punctuation a block, smoothed over the paths of one parent, and fused."""
-    sums: dict[tuple, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, _, text in blocks:
-        for key, weight in ((path, 1.0), (("near", *path[:-1]), 0.5)):
+    sums: dict[tuple[str, int], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
+    for _, path, text in blocks:
+        for key, weight in ((("at", path), 1.0), (("near", above[path]), 0.5)):
             total = sums[key]
             total[0] += weight
             total[1] += weight * len(text)
             total[2] += weight * len(PUNCTUATION.findall(text))
     scores = {}
-    for path in {path for path, *_ in blocks}:
-        n, length, marks = (a + b for a, b in zip(sums[path], sums["near", *path[:-1]], strict=True))
+    for path in {path for _, path, _ in blocks}:
+        n, length, marks = (a + b for a, b in zip(sums["at", path], sums["near", above[path]], strict=True))
         scores[path] = (length / n) * (1 + marks / n)
     return scores
 
@@ -184,29 +212,36 @@ def main_text(html: str | None, share: float = 0.9, threshold: float = 0.3) -> s
     content. Elements that are named as articles decide what the article is if
     they hold at least ``share`` of its text.
     """
-    parser = Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    counted = wrappers(parser)
-    texts = [" ".join("".join(text for mark, text in pieces if mark in counted).split()) for *_, pieces in parser.found]
-    blocks = [(path, ids, text) for (path, ids, _), text in zip(parser.found, texts, strict=True) if text]
+    page = Blocks()
+    page.feed(html or "")
+    page.close()
+    page.flush()
+    counted = wrappers(page)
+    texts = [" ".join("".join(text for mark, text in pieces if mark in counted).split()) for _, pieces in page.found]
+    blocks = [(k, page.blocks[element][1], text) for k, ((element, _), text) in enumerate(zip(page.found, texts, strict=True)) if text]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    mean = sum(scores[path] * len(text) for path, _, text in blocks) / sum(len(text) for *_, text in blocks)
-    content = [(path, ids, len(text)) for path, ids, text in blocks if scores[path] >= threshold * mean]
-    named = [block for block in content if not NAMED.isdisjoint(block[0])]
+    scores = path_scores(blocks, [above for above, *_ in page.tags])
+    mean = sum(scores[path] * len(text) for _, path, text in blocks) / sum(len(text) for *_, text in blocks)
+    content = [(k, path, len(text)) for k, path, text in blocks if scores[path] >= threshold * mean]
+    named = [block for block in content if page.tags[block[1]][2]]
     if sum(n for *_, n in named) >= share * sum(n for *_, n in content):
         content = named
-    common = set(content[0][1]).intersection(*(ids for _, ids, _ in content))
-    holders = [(i, tag) for tag, i in zip(*content[0][:2], strict=True) if i in common and tag in HOLDERS]
-    article = max([i for i, tag in holders if tag in NAMED] or [i for i, _ in holders], default=None)
-    inside = [k for k, (_, ids, _) in enumerate(blocks) if article is None or article in ids]
+    start, end, holders = 0, len(page.found), []
+    element = page.found[content[0][0]][0]
+    while element:  # from the first block of content outwards
+        first, after = page.span(element)
+        above, path, _ = page.blocks[element]
+        if first <= content[0][0] and content[-1][0] < after and page.tags[path][1] in HOLDERS:
+            holders.append((page.tags[path][1] in NAMED, element))
+        element = above
+    if holders:
+        start, end = page.span(max(holders)[1])
+    inside = [at for at, (k, *_) in enumerate(blocks) if start <= k < end]
     first = inside[0]
-    while first and blocks[first - 1][0] and blocks[first - 1][0][-1] in HEADINGS:
+    while first and page.tags[blocks[first - 1][1]][1] in HEADINGS:
         first -= 1
-    return "\n".join(text for *_, text in blocks[first:inside[0]] + [blocks[k] for k in inside])
+    return "\n".join(text for *_, text in blocks[first:inside[0]] + [blocks[at] for at in inside])
 
 
 def extract_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

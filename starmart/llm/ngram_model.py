@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import words
+from starmart.llm.texts import batch_numbers, text_shards, words
 
 #: Hash of the end of a text, which also stands for its start as a context. No word holds a line break.
 END = xxhash.xxh3_64_intdigest(b"\n")
@@ -162,21 +162,22 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", key: str = "doc
     ``n_tokens`` (words and the end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (unigrams with one added to each count) and
     ``score`` (the bigram model). NULL and empty texts are their end alone; a
-    NULL in ``held_out`` counts as held out. Keys are whole numbers; rows must
-    come in the same order when a lost task is run again, as they do from files.
+    NULL in ``held_out`` counts as held out. Keys are whole numbers, may repeat and
+    may be NULL; each row is scored by itself. Rows must come in the same order when a
+    lost task is run again, as they do from files.
     """
-    spark = docs.sparkSession
-    shards = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+    shards = text_shards(docs, text, megabytes=8)
     docs = docs.select(F.col(key).cast("long").alias(key), text, F.coalesce(F.col(held_out), F.lit(True)).alias("held_out"))
     total, kinds, often, often_counts = vocabulary(docs.filter("not held_out").select(text), shards)
     size = total + kinds + 1
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = batch_numbers()
         for whole in batches:
             for start in range(0, len(whole), ROWS):
-                yield scattered(whole.slice(start, ROWS))
+                yield scattered(whole.slice(start, ROWS), next(numbers))
 
-    def scattered(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def scattered(batch: pa.RecordBatch, block: int) -> pa.RecordBatch:
         found = [token_ids(t) for t in batch.column(1).to_pylist()]
         sizes = np.array([len(f) for f in found])
         word = np.concatenate(found)
@@ -197,11 +198,10 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", key: str = "doc
         contexts = np.diff(np.append(np.searchsorted(pairs, firsts), len(pairs))).astype(np.int32)
         edges = np.arange(shards + 1, dtype=np.uint64)
         a, b, c = (np.searchsorted(shard[at], edges) for at in (firsts, pairs, slice(None)))
-        ids = batch.column(0).to_numpy()
-        rows = [(s, ids[0], word.view(np.int64)[firsts[a[s]:a[s + 1]]], contexts[a[s]:a[s + 1]],
+        rows = [(s, block, word.view(np.int64)[firsts[a[s]:a[s + 1]]], contexts[a[s]:a[s + 1]],
                  context.view(np.int32)[pairs[b[s]:b[s + 1]]], uses[b[s]:b[s + 1]], learnt[b[s]:b[s + 1]],
                  text_no[c[s]:c[s + 1]], [], [], []) for s in range(shards) if c[s] < c[s + 1]]
-        rows.append((int(ids[0]) % shards, ids[0], [], [], [], [], [], [], ids, sizes, held))
+        rows.append((block % shards, block, [], [], [], [], [], [], batch.column(0).to_pylist(), sizes, held))
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
     sent = ("shard int, block long, words array<long>, contexts array<int>, context array<int>, uses array<int>, "
@@ -247,7 +247,8 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", key: str = "doc
         return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), kinds_of, strict=True)], schema=kinds_of)
 
     def gather(table: pa.Table) -> pa.Table:
-        texts, ids, sizes = flat(table, "texts"), flat(table, "ids"), flat(table, "sizes").astype(np.int64)
+        texts, sizes = flat(table, "texts"), flat(table, "sizes").astype(np.int64)
+        ids = table["ids"].combine_chunks().flatten()
         known, base, score = (np.bincount(texts, flat(table, c), len(ids)) for c in ("known", "base", "score"))
         return pa.table({key: ids, "held_out": flat(table, "held").astype(bool), "n_tokens": sizes,
                          "n_known": known.astype(np.int64), "train_tokens": np.full(len(ids), total, np.int64),

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import words
+from starmart.llm.texts import batch_numbers, text_shards, words
 from starmart.session import new_run_dir, work_dir
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,6 +64,7 @@ def _screen(docs: DataFrame, key: str, text: str, size: int, shards: int) -> Dat
     A chance equality of two tokens only lets a text through to the next step.
     """
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = batch_numbers()
         for batch in batches:
             sets = [shingles(t, size) for t in batch.column(1).to_pylist()]
             if not sets:
@@ -79,7 +80,7 @@ def _screen(docs: DataFrame, key: str, text: str, size: int, shards: int) -> Dat
             edges = np.searchsorted(shard[order], np.arange(shards + 1))
             short = (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)[order]
             owner = owner[order]
-            block = int(ids[0])
+            block = next(numbers)
             rows = []
             for s in range(shards):
                 part = slice(edges[s], edges[s + 1])
@@ -170,7 +171,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = text_shards(docs, text, megabytes=16)
     texts = stored(_screen(docs, key, text, size, shards), "texts")
     alike = (texts.filter(f"n > 0 and 100 * shared >= {percent} * n").groupBy("print", "n")
              .agg(F.min("id").alias("id")))

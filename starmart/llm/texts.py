@@ -7,9 +7,12 @@ so a task that is lost is simply run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -54,6 +57,16 @@ def annotate(df: DataFrame, reads: str, adds: str, make: Callable[[], Callable[[
     return df.select(*(df[c] for c in keep), *[df[reads].alias("_read")] * (reads not in keep)).mapInArrow(run, schema)
 
 
+def text_shards(docs: DataFrame, text: str, megabytes: int) -> int:
+    """How many shards of about ``megabytes`` of text there are, so that one stays as large as it is when the table grows."""
+    return (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // (megabytes << 20) + 1
+
+
+def batch_numbers() -> Iterator[int]:
+    """Numbers for the batches of a task that no other task gives; the same if the task is run again."""
+    return count(TaskContext.get().partitionId() << 32)
+
+
 class Remembered(dict):
     """A function's results by argument; emptied when ``most`` are held, which bounds the memory."""
 

@@ -150,3 +150,12 @@ def test_coded_sequence_reads_back():
     for top, n in ((1, 1), (50, 1000), (10**6, 3000), (10**9, 100)):
         values = np.sort(rng.integers(0, top, n))
         assert (ngram_model.EliasFano(values)[np.arange(n)] == values).all()
+
+
+def test_likelihoods_of_repeated_rows_and_null_keys(spark):
+    rows = [(i % 3 or None, text, False) for i, text in enumerate(["a b a", "b c", None, "a b a", "b c", "d"])]
+    once = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").coalesce(1)
+    known = {(r.doc_id, r.n_tokens, r.n_known) for r in ngram_model.score_documents(once).collect()}
+    twice = ngram_model.score_documents(once.unionAll(once)).collect()
+    assert len(twice) == 12 and {(r.doc_id, r.n_tokens, r.n_known) for r in twice} == known
+    assert all(r.n_known == r.n_tokens for r in twice)
