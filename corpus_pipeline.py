@@ -7,16 +7,23 @@ so a stage that fails is repeated without the ones before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import language, packing, quality, secrets, similarity
 from starmart.session import new_run_dir
 
 
+def aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents with columns that no stage reads renamed, so what a stage adds can't take their names; and the way back."""
+    names = {c: c if c in ("doc_id", "text", "lang") else f"_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(name).alias(c) for c, name in names.items()]
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.judge_quality(docs, keep=docs.columns).filter("kept").select(*docs.columns)
+    docs, columns = aside(docs)
+    return quality.judge_quality(docs, keep=docs.columns).filter("kept").select(*columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,8 +34,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if lettered.filter("lang IS NOT NULL").isEmpty():
         return lettered
+    docs, columns = aside(docs)
     found = language.identify_language(docs, docs, keep=docs.columns).filter("accepted")
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
