@@ -45,7 +45,7 @@ def test_stages_drop_copies_and_mask_secrets(stages):
 def test_packed_sequences_hold_every_token_once(stages):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer = Tokenizer.from_str(tokenizer_file())
     pieces = {}
     for r in stages[5].collect():
         pieces.setdefault(r.doc_id, []).append((r.start, r.length))
