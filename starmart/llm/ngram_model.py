@@ -29,11 +29,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import batch_numbers, text_shards, words
+from starmart.llm.texts import batch_numbers, slices, text_shards, words
 
 #: Hash of the end of a text, which also stands for its start as a context. No word holds a line break.
 END = xxhash.xxh3_64_intdigest(b"\n")
-ROWS = 8192
+#: Texts worked through at a time, which bounds what a task holds of their tokens.
+ROWS = 2048
 
 
 def token_ids(text: str | None) -> np.ndarray:
@@ -124,9 +125,7 @@ def vocabulary(texts: DataFrame, shards: int) -> tuple[int, int, np.ndarray, np.
     four a shard.
     """
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in slices(batches, ROWS):
             ids, counts = np.unique(np.concatenate([token_ids(t) for t in batch.column(0).to_pylist()]), return_counts=True)
             shard = (ids % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
@@ -172,10 +171,8 @@ def score_documents(docs: DataFrame, held_out: str = "held_out", key: str = "doc
     size = total + kinds + 1
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = batch_numbers()
-        for whole in batches:
-            for start in range(0, len(whole), ROWS):
-                yield scattered(whole.slice(start, ROWS), next(numbers))
+        for number, batch in zip(batch_numbers(), slices(batches, ROWS)):
+            yield scattered(batch, number)
 
     def scattered(batch: pa.RecordBatch, block: int) -> pa.RecordBatch:
         found = [token_ids(t) for t in batch.column(1).to_pylist()]
