@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from starmart.schemas import RAW_SCHEMAS
 from starmart.sources import csv as C
 from starmart.sources.ingest import ingest_raw_files, ingest_totals, load_table, load_with_budget
+from starmart.sources.sinks import read_table
 
 REVIEW_HEADER = ('"review_id","order_id","review_score","review_comment_title",'
                  '"review_comment_message","review_creation_date","review_answer_timestamp"')
@@ -38,7 +39,7 @@ def test_failed_strict_load_keeps_previous_table(spark, tmp_dir):
     bad = write(tmp_dir, "t_bad.csv", '"id","n"\n"a","1","2"\n"b","3"\n')
     outcome = load_table(spark, bad, "t_keep", "strict", target)
     assert outcome[2] == "failed" and outcome[3] is None
-    assert [tuple(r) for r in spark.read.parquet(f"{target}/t_keep.parquet").collect()] == \
+    assert [tuple(r) for r in read_table(spark, f"{target}/t_keep.parquet").collect()] == \
         [("a", 1)]
 
 
@@ -69,7 +70,7 @@ def test_budget_skips_then_fails(spark, tmp_dir):
     assert (ok.bad_rows, ok.loaded_rows, ok.status) == (2, 1, "loaded")
     failed = load_with_budget(spark, three, "raw_order_reviews", target, budget=2).first()
     assert (failed.bad_rows, failed.loaded_rows, failed.status) == (3, None, "failed")
-    assert spark.read.parquet(f"{target}/raw_order_reviews.parquet").count() == 1
+    assert read_table(spark, f"{target}/raw_order_reviews.parquet").count() == 1
 
 
 def test_explicit_schema_skips_header(spark, tmp_dir):
