@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, checks, orders, people, reporting, reviews, suites
+from starmart.plans import analytics, checks, matching, orders, people, planning, reporting, reviews, suites
 from starmart.plans.warehouse import Models
 from starmart.sources.raw import read_raw_tables
 
@@ -439,3 +439,37 @@ def fact_sales_all_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
     table_overwrite(orders.fact_sales_all_sources(models(spark, raw_dir).fact_order_items, lineitem, supply_orders), path,
                     "fact_sales_all_sources")
     return read_table(spark, path)
+
+
+# --- planning and new sources --------------------------------------------------------
+
+def open_orders_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Open and overdue orders at the end of each day, to see a growing backlog."""
+    m = models(spark, raw_dir)
+    return orders.open_orders_daily(m.stg_orders, m.dim_date)
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Expected weekly sales per category, to plan stock."""
+    m = models(spark, raw_dir)
+    return planning.demand_forecast(m.fact_order_items, m.dim_products)
+
+
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales totals for every combination of month, category and states, for dashboards with filters."""
+    from starmart.session import work_dir
+
+    work_dir(spark)
+    return planning.sales_cube(models(spark, raw_dir).rpt_order_items_summary)
+
+
+def city_spellings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One agreed name for every spelling of a city."""
+    m = models(spark, raw_dir)
+    return matching.city_spellings(m.stg_customers, m.stg_sellers)
+
+
+def column_links(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Columns of the marketplace's and the supply chain's tables that refer to each other."""
+    supply_chain = {name: spark.read.parquet(f"{raw_dir.rstrip('/')}/{name}.parquet") for name in matching.SUPPLY_CHAIN}
+    return matching.column_links(dict(read_raw_tables(spark, raw_dir)) | supply_chain)

@@ -1,8 +1,8 @@
-"""Orders with all that belongs to them, and one sales fact over two sources."""
+"""Orders with all that belongs to them, the daily backlog, and one sales fact over two sources."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key
@@ -70,3 +70,43 @@ SELECT 'supply_chain', CAST(l_orderkey AS VARCHAR), l_linenumber, CAST(l_partkey
        CAST(o_custkey AS VARCHAR), year(o_orderdate) * 10000 + month(o_orderdate) * 100 + day(o_orderdate),
        CAST(round(CAST(l_extendedprice * (1 - l_discount) AS DECIMAL(18,6)), 2) AS DECIMAL(18,2))
 FROM lineitem JOIN orders ON l_orderkey = o_orderkey""")
+
+
+def open_orders_daily(stg_orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Orders opened, closed, still open and overdue for every day of ``calendar``.
+
+    An order opens on its purchase date and closes when it is delivered; cancelled and
+    unavailable orders, and those whose delivery date is missing or impossible, don't count.
+    Every order becomes at most four changes of a day's counts. Only the sums of each day are
+    added up in order, so the one task that does so reads a row a day, whatever the number of orders.
+    """
+    bought, delivered = F.col("purchased_at").cast("date"), F.col("delivered_to_customer_date")
+    counted = ~F.col("order_status").isin("CANCELED", "UNAVAILABLE") & (delivered.isNotNull() | (F.col("order_status") != "DELIVERED")) \
+        & (delivered.isNull() | (delivered >= bought))
+    late_from = F.greatest(bought, F.date_add("estimated_delivery_date", 1))
+    was_late = F.col("estimated_delivery_date").isNotNull() & (delivered.isNull() | (late_from < delivered))
+    orders = stg_orders.filter(counted).select(bought.alias("opens"), delivered.alias("closes"), F.when(was_late, late_from).alias("late_from"))
+
+    def change(day, opened: int, closed: int, overdue: int):
+        return F.struct(day.alias("full_date"), *[F.lit(n).cast("bigint").alias(name) for name, n in
+                                                  (("opened", opened), ("closed", closed), ("overdue", overdue))])
+    late_until = F.when(F.col("late_from").isNotNull(), F.col("closes"))
+    changes = orders.select(F.inline(F.array(
+        change(F.col("opens"), 1, 0, 0), change(F.col("closes"), 0, 1, 0),
+        change(F.col("late_from"), 0, 0, 1), change(late_until, 0, 0, -1)))).filter("full_date IS NOT NULL")
+    days = calendar.select("full_date", F.lit(True).alias("listed"))
+    daily = changes.groupBy("full_date").agg(*[F.sum(c).alias(c) for c in ("opened", "closed", "overdue")]) \
+        .join(days, "full_date", "full").fillna(0, ["opened", "closed", "overdue"])
+    so_far = Window.orderBy("full_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("full_date", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open_orders"),
+                        F.sum("overdue").over(so_far).alias("overdue_orders"), "listed").filter("listed").drop("listed")
+
+
+OPEN_ORDERS_DAILY_SQL = with_models(("stg_orders", "dim_date"), """
+WITH counted AS (
+  SELECT CAST(purchased_at AS DATE) AS opens, coalesce(delivered_to_customer_date, DATE '9999-12-31') AS closes, estimated_delivery_date AS due
+  FROM stg_orders WHERE order_status NOT IN ('CANCELED', 'UNAVAILABLE')
+    AND (order_status <> 'DELIVERED' OR delivered_to_customer_date IS NOT NULL))
+SELECT full_date, count(*) FILTER (opens = full_date) AS opened, count(*) FILTER (closes = full_date) AS closed,
+       count(*) FILTER (closes > full_date) AS open_orders, count(*) FILTER (closes > full_date AND due < full_date) AS overdue_orders
+FROM dim_date LEFT JOIN counted ON opens <= full_date AND opens <= closes GROUP BY full_date""")

@@ -44,26 +44,17 @@ SELECT customer_id, customer_unique_id, {_norm('customer_city')} AS city,
        {_norm('customer_state')} AS state, {_pad('customer_zip_code_prefix')} AS zip_code_prefix
 FROM raw_customers""",
     "stg_geolocation": f"""
-SELECT c.zip_code_prefix, c.lat, c.lng, p.city, p.state
-FROM (SELECT zip_code_prefix, avg(lat) AS lat, avg(lng) AS lng FROM (
-        SELECT {_pad('geolocation_zip_code_prefix')} AS zip_code_prefix,
-               geolocation_lat AS lat, geolocation_lng AS lng
-        FROM raw_geolocation
-        WHERE geolocation_zip_code_prefix IS NOT NULL
-          AND geolocation_lat BETWEEN -33.75 AND 5.27
-          AND geolocation_lng BETWEEN -73.99 AND -34.79) GROUP BY zip_code_prefix) c
-JOIN (SELECT zip_code_prefix, city, state, row_number() OVER (
-        PARTITION BY zip_code_prefix
-        ORDER BY n DESC, city DESC NULLS LAST, state DESC NULLS LAST) AS rn
+SELECT zip_code_prefix, sum(lat) / sum(points) AS lat, sum(lng) / sum(points) AS lng,
+       max(place).city AS city, max(place).state AS state
+FROM (SELECT *, {{'points': points, 'has_city': city IS NOT NULL, 'city': city,
+                 'has_state': state IS NOT NULL, 'state': state}} AS place
       FROM (SELECT {_pad('geolocation_zip_code_prefix')} AS zip_code_prefix,
                    {_norm('geolocation_city')} AS city, {_norm('geolocation_state')} AS state,
-                   count(*) AS n
+                   count(*) AS points, sum(geolocation_lat) AS lat, sum(geolocation_lng) AS lng
             FROM raw_geolocation
-            WHERE geolocation_zip_code_prefix IS NOT NULL
-              AND geolocation_lat BETWEEN -33.75 AND 5.27
-              AND geolocation_lng BETWEEN -73.99 AND -34.79
-            GROUP BY 1, 2, 3)) p
-  ON c.zip_code_prefix = p.zip_code_prefix AND p.rn = 1""",
+            WHERE geolocation_lat BETWEEN -33.75 AND 5.27 AND geolocation_lng BETWEEN -73.99 AND -34.79
+            GROUP BY ALL))
+WHERE zip_code_prefix IS NOT NULL GROUP BY zip_code_prefix""",
     "stg_orders": f"""
 SELECT order_id, customer_id, {_norm('order_status')} AS order_status,
        order_purchase_timestamp AS purchased_at, order_approved_at AS approved_at,
@@ -111,15 +102,11 @@ FROM raw_sellers""",
 SELECT o.*, c.customer_unique_id
 FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id""",
     "dim_customers": """
-SELECT l.customer_unique_id, l.city, l.state, l.zip_code_prefix, g.lat, g.lng
-FROM (SELECT c.customer_unique_id, c.city, c.state, c.zip_code_prefix,
-             row_number() OVER (PARTITION BY c.customer_unique_id
-                                ORDER BY o.purchased_at DESC NULLS LAST,
-                                         o.order_id DESC NULLS LAST,
-                                         c.customer_id DESC NULLS LAST) AS rn
-      FROM stg_customers c JOIN stg_orders o ON c.customer_id = o.customer_id) l
-LEFT JOIN stg_geolocation g ON l.zip_code_prefix = g.zip_code_prefix
-WHERE l.rn = 1""",
+SELECT customer_unique_id, home.city, home.state, home.zip AS zip_code_prefix, lat, lng
+FROM (SELECT customer_unique_id, arg_max({'city': city, 'state': state, 'zip': zip_code_prefix},
+                                         {'timed': purchased_at IS NOT NULL, 'at': purchased_at, 'order': order_id}) AS home
+      FROM stg_customers JOIN stg_orders USING (customer_id) GROUP BY customer_unique_id)
+LEFT JOIN stg_geolocation ON zip_code_prefix = home.zip""",
     "dim_date": f"""
 SELECT {_date_key('d')} AS date_key, d AS full_date,
        CAST(year(d) AS BIGINT) AS year, CAST(quarter(d) AS BIGINT) AS quarter,

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart import jobs
-from starmart.plans import analytics, checks, orders, people, refresh, reporting, reviews, staging, suites, warehouse
+from starmart.plans import analytics, checks, matching, orders, people, planning, refresh, reporting, reviews, staging, suites, warehouse
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
@@ -76,6 +76,11 @@ CASES = {
     "order_overview": (jobs.order_overview, orders.ORDER_OVERVIEW_SQL),
     "fact_sales_all_sources": (jobs.fact_sales_all_sources, orders.FACT_SALES_ALL_SOURCES_SQL),
     "review_complaint_words": (jobs.review_complaint_words, reviews.REVIEW_COMPLAINT_WORDS_SQL),
+    "open_orders_daily": (jobs.open_orders_daily, orders.OPEN_ORDERS_DAILY_SQL),
+    "demand_forecast": (jobs.demand_forecast, planning.DEMAND_FORECAST_SQL),
+    "sales_cube": (jobs.sales_cube, planning.SALES_CUBE_SQL),
+    "city_spellings": (jobs.city_spellings, matching.CITY_SPELLINGS_SQL),
+    "column_links": (jobs.column_links, matching.COLUMN_LINKS_SQL),
     "quality_trend": (jobs.quality_trend, suites.QUALITY_TREND_SQL),
 }
 
