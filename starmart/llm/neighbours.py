@@ -1,7 +1,10 @@
 """Approximate nearest neighbours by largest inner product.
 
 Vectors are put into lists by their nearest centre, and a query looks only into
-the lists with the nearest centres. Within a list, dimensions are scanned in
+the lists with the nearest centres. In large tables a centre is the sum of a
+coarse place and a finer step from there, so that a small sample gives as many
+lists as the table needs. How many lists a query looks into is measured by
+comparing a few hundred vectors with the whole table. Within a list, dimensions are scanned in
 column blocks of randomly rotated vectors. After a rotation every block is a
 fair sample of a distance, so after each block a hypothesis test asks whether
 the whole distance can still beat the best found so far; most candidates are
@@ -26,50 +29,88 @@ BLOCK = 16
 
 @dataclass
 class Index:
-    """What is learnt from a sample: a rotation, the centres, and how many lists a query looks into."""
+    """A rotation, the centres (every place plus every step), and how many lists a query looks into."""
 
     norm: float
     rotation: np.ndarray
-    centres: np.ndarray
-    probes: int
+    places: np.ndarray
+    steps: np.ndarray
+    probes: int = 1
 
     def place(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Rotated vectors of equal length; queries have nothing in the added component."""
         gap = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(0, self.norm**2 - (vectors**2).sum(1)))
         return (np.column_stack([vectors, gap]) @ self.rotation).astype(np.float32)
 
+    def far(self, placed: np.ndarray) -> np.ndarray:
+        """Squared distance to every centre, less the part that is the same for all."""
+        places, steps = ((c**2).sum(1) - 2 * placed @ c.T for c in (self.places, self.steps))
+        return (places[:, :, None] + steps[:, None, :] + 2 * self.places @ self.steps.T).reshape(len(placed), -1)
+
     def lists(self, placed: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` nearest centres of each vector, nearest first."""
-        far = (self.centres**2).sum(1) - 2 * placed @ self.centres.T
-        return np.argsort(far, axis=1, kind="stable")[:, :n]
+        """The ``n`` nearest centres of each vector, in any order."""
+        rows = max(1, 4_000_000 // (len(self.places) * len(self.steps)))
+        return np.concatenate([np.argpartition(self.far(placed[i:i + rows]), n - 1, axis=1)[:, :n] for i in range(0, len(placed), rows)])
 
 
-def fit(sample: np.ndarray, norm: float, k: int, recall: float = 0.98, seed: int = 5) -> Index:
-    """Learn an index from a sample; ``probes`` is the least number of lists that reaches ``recall`` on it."""
-    rng = np.random.default_rng(seed)
-    d = sample.shape[1] + 1
-    index = Index(norm, np.linalg.qr(rng.normal(size=(d, d)))[0], np.zeros((0, d), np.float32), 1)
-    placed = index.place(sample)
-    n = max(1, int(len(sample) ** 0.5 / 2))
-    centres = placed[rng.choice(len(placed), n, replace=False)]
+def means(points: np.ndarray, n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` centres of the points by k-means, and the nearest of each point."""
+    def nearest() -> np.ndarray:
+        return ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
+
+    centres = points[rng.choice(len(points), n, replace=False)]
     for _ in range(8):
-        near = ((centres**2).sum(1) - 2 * placed @ centres.T).argmin(1)
+        near = nearest()
         sums = np.zeros_like(centres)
-        np.add.at(sums, near, placed)
+        np.add.at(sums, near, points)
         size = np.bincount(near, minlength=n)[:, None]
         centres = np.where(size > 0, sums / np.maximum(1, size), centres).astype(np.float32)
-    index.centres = centres
-    home = index.lists(placed, 1)[:, 0]
-    asked = rng.choice(len(sample), min(300, len(sample)), replace=False)
-    order = index.lists(index.place(sample[asked], query=True), n)
-    nearness = sample[asked] @ sample.T
-    nearness[np.arange(len(asked)), asked] = -np.inf
-    best = np.argsort(-nearness, axis=1)[:, :k]
-    rank = np.argsort(order, axis=1)[np.arange(len(asked))[:, None], home[best]]
-    index.probes = min(n, int(np.quantile(rank, recall)) + 1)
+    return centres, nearest()
+
+
+def fit(sample: np.ndarray, norm: float, n: int, filled: int = 2000, seed: int = 5) -> Index:
+    """Learn the centres for a table of ``n`` vectors from a sample, for lists of about ``filled`` vectors in large tables."""
+    rng = np.random.default_rng(seed)
+    d = sample.shape[1] + 1
+    none = np.zeros((1, d), np.float32)
+    index = Index(norm, np.linalg.qr(rng.normal(size=(d, d)))[0], none, none)
+    placed = index.place(sample)
+    index.places, home = means(placed, max(1, int(len(sample) ** 0.5 / 2)), rng)
+    steps = min(n // (filled * len(index.places)), len(sample) // 4)
+    if steps > 1:
+        index.steps, _ = means(placed - index.places[home], steps, rng)
     return index
 
 
+def probes_needed(index: Index, vectors: DataFrame, ids: np.ndarray, asked: np.ndarray, k: int, recall: float = 0.98) -> int:
+    """The least number of lists in which the queries ``asked`` find the share ``recall`` of their ``k`` nearest of all ``vectors``.
+
+    Each task returns no more than ``k`` vectors a query.
+    """
+    def nearest(batches):
+        score, where = np.zeros((len(asked), 0)), np.zeros((len(asked), 0), np.int64)
+        for batch in batches:
+            if len(batch):
+                held = matrix(batch.column(1))
+                near = np.where(ids[:, None] == batch.column(0).to_numpy(), -np.inf, asked @ held.T)
+                score = np.column_stack([score, near])
+                where = np.column_stack([where, np.broadcast_to(index.lists(index.place(held), 1)[:, 0], near.shape)])
+                best = np.argsort(-score, axis=1)[:, :k]
+                score, where = np.take_along_axis(score, best, 1), np.take_along_axis(where, best, 1)
+        query = np.repeat(np.arange(len(asked)), score.shape[1])
+        real = np.isfinite(score.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(c[real]) for c in (query, where.ravel(), score.ravel())], names=["query", "list", "score"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "list")
+    best = vectors.mapInArrow(nearest, "query long, list long, score double").withColumn("rank", F.row_number().over(order)) \
+        .filter(F.col("rank") <= k).groupBy("query").agg(F.collect_list("list").alias("lists")).collect()
+    ranks = []
+    for row in best:
+        far = index.far(index.place(asked[row.query:row.query + 1], query=True))[0]
+        ranks.extend(np.searchsorted(np.sort(far), far[row.lists]))
+    return int(np.quantile(ranks, recall)) + 1 if ranks else 1
+
+
 def scan(queries: np.ndarray, placed: np.ndarray, k: int, doubt: float = 3.0) -> list[np.ndarray]:
     """For each query the rows of ``placed`` that may be among its ``k`` nearest.
 
@@ -117,24 +158,22 @@ def dealt(held: DataFrame, asked: DataFrame, most: int) -> tuple[DataFrame, Data
     """Both sides with the ``part`` of a list's vectors and the ``block`` of its queries, of about ``most`` rows each.
 
     Vectors are repeated for every block and queries for every part, so each
-    vector of a list meets each of its queries once.
+    vector of a list meets each of its queries once. Lists without queries are
+    left out. The table of lists that is broadcast is bounded by the index's sample.
     """
-    def pieces(rows: DataFrame) -> dict[int, int]:
-        return {r["list"]: -(-r["count"] // most) for r in rows.groupBy("list").count().collect()}
-
-    parts, blocks = pieces(held), pieces(asked)
+    def pieces(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
 
-    def number(of: dict[int, int]):
-        return F.create_map(*[F.lit(x) for n in sorted(parts.keys() | blocks.keys()) for x in (n, of.get(n, 1))])[F.col("list")]
+    cut = F.broadcast(pieces(held, "parts").join(pieces(asked, "blocks"), "list"))
 
-    def one(of: dict[int, int]):
-        return F.pmod(F.xxhash64("id"), number(of)).cast("int")
+    def one(of: str):
+        return F.pmod(F.xxhash64("id"), F.col(of)).cast("int")
 
-    def every(of: dict[int, int]):
-        return F.explode(F.sequence(F.lit(0), number(of) - 1))
+    def every(of: str):
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
 
-    return (held.withColumn("part", one(parts)).withColumn("block", every(blocks)),
-            asked.withColumn("block", one(blocks)).withColumn("part", every(parts)))
+    return (held.join(cut, "list").withColumn("part", one("parts")).withColumn("block", every("blocks")).drop("parts", "blocks"),
+            asked.join(cut, "list").withColumn("block", one("blocks")).withColumn("part", every("parts")).drop("parts", "blocks"))
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
@@ -159,8 +198,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
     fits = F.size(vector) == size
     vectors, queries = vectors.filter(fits), queries.filter(fits)
     chosen = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) <= int((1 << 30) * min(1.0, sample / n))
-    rows = [r[0] for r in vectors.filter(chosen).orderBy(key).limit(2 * sample).select(vector).collect()] or [vectors.first()[1]]
-    index = fit(np.array(rows, float), norm, k)
+    rows = vectors.filter(chosen).orderBy(key).limit(2 * sample).collect() or [vectors.first()]
+    known = np.array([r[1] for r in rows], float)
+    index = fit(known, norm, n)
+    some = np.random.default_rng(6).choice(len(rows), min(300, len(rows)), replace=False)
+    every = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>"))
+    index.probes = probes_needed(index, every, np.array([r[0] for r in rows])[some], known[some], k)
     sent = spark.sparkContext.broadcast(index)
 
     def listed(query: bool):
@@ -177,7 +220,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_
         return run
 
     schema = "id long, vector array<double>, list int"
-    held = vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(False), schema)
+    held = every.mapInArrow(listed(False), schema)
     asked = queries.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(listed(True), schema)
     held, asked = dealt(held, asked, most)
 

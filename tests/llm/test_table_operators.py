@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import chat, neighbours, ngram_model, similarity
@@ -73,6 +74,25 @@ def test_neighbours_find_nearly_all(spark):
     assert neighbours.search(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_of_larger_tables_look_into_smaller_shares(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, 16))
+    share = []
+    for n in (4000, 32000):
+        data = centres[rng.integers(0, 60, n)] + 0.4 * rng.normal(size=(n, 16))
+        index = neighbours.fit(data[:2000], float(np.sqrt((data**2).sum(1).max())), n, filled=50)
+        table = spark.createDataFrame(pa.table({"id": np.arange(n), "v": list(data)}))
+        index.probes = neighbours.probes_needed(index, table, np.arange(100), data[:100], 10)
+        home = index.lists(index.place(data), 1)[:, 0]
+        looked = index.lists(index.place(data[100:200], query=True), index.probes)
+        score = data[100:200] @ data.T
+        score[np.arange(100), np.arange(100, 200)] = -np.inf
+        best = np.argsort(-score, axis=1)[:, :10]
+        assert np.mean([np.isin(home[b], at).mean() for b, at in zip(best, looked, strict=True)]) >= 0.9
+        share.append(np.mean([np.isin(home, at).mean() for at in looked]))
+    assert share[1] < 0.6 * share[0]
+
+
 def test_few_and_equal_vectors(spark):
     table = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(5)], "vec_id long, embedding array<double>")
     rows = neighbours.search(table, table.filter("vec_id = 2"), k=20).orderBy("rank").collect()
