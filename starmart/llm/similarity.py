@@ -156,13 +156,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(both * (100 + percent) >= percent * (F.size("x") + F.size("y"))).select("a", "b"))
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
+                   most: int = 5000) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (the least key reachable by links) for every row.
 
     Texts link when their sets of ``size``-word passages have at least
     ``percent`` of their union in common. NULL and empty texts have no passages
     and no links. Keys are whole numbers without repeats. Intermediate tables
-    are written to the shared work folder.
+    are written to the shared work folder. A passage that more than ``most`` texts
+    meet in is worked on by several tasks.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "similar")
@@ -177,7 +179,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
              .agg(F.min("id").alias("id")))
     sets = stored(_sets(docs.select(F.col(key).cast("long").alias("id"), text).join(alike.select("id"), "id"), text, size), "sets")
     nodes = stored(_prefixes(sets, percent), "nodes")
-    groups = components(_links(nodes, sets, percent, stored))
+    groups = components(_links(nodes, sets, percent, stored, most))
     first = F.coalesce("component", "id")
     named = alike.join(groups, "id", "left").select("print", "n", first.alias("component"))
     return (texts.join(named, ["print", "n"], "left")
@@ -222,8 +224,12 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                 for k in range(ORDERS)]).alias("prefixes")))
 
 
-def _links(nodes: DataFrame, sets: DataFrame, percent: int, stored) -> DataFrame:
-    """Links (a, b) enough to connect every group."""
+def _links(nodes: DataFrame, sets: DataFrame, percent: int, stored, most: int) -> DataFrame:
+    """Links (a, b) enough to connect every group.
+
+    The sets that meet in a very frequent token are compared in parts: each part
+    has about ``most`` of those on one side, and all on the other.
+    """
     met = nodes.select("id", "n", "alone", F.posexplode(F.col("prefixes")[0]).alias("place", "token"))
 
     def possible(a: str, b: str):
@@ -247,11 +253,12 @@ def _links(nodes: DataFrame, sets: DataFrame, percent: int, stored) -> DataFrame
     groups = components(links)
     met = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (met.groupBy("token").agg(F.min(F.struct("alone", "id", "component")).alias("p"), F.min("component").alias("low"),
-                                      F.max("component").alias("high")).filter("low <> high")
-             .select("token", F.col("p.component").alias("main")))
+                                      F.max("component").alias("high"), F.count("*").alias("n")).filter("low <> high")
+             .select("token", F.col("p.component").alias("main"), F.ceil(F.col("n") / most).cast("int").alias("parts")))
     met = met.join(mixed, "token")
-    apart = met.filter("component <> main")
+    apart = met.filter("component <> main").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    met = met.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     rest = (apart.alias("a").join(met.alias("b"), F.expr(
-        "a.token = b.token and a.component <> b.component and (b.component = b.main or a.id < b.id)") & possible("a", "b"))
+        "a.token = b.token and a.part = b.part and a.component <> b.component and (b.component = b.main or a.id < b.id)") & possible("a", "b"))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     return links.union(stored(_linked(meeting(rest), sets, percent), "rest"))

@@ -28,8 +28,8 @@ def brute_groups(texts, size, percent):
     return {i: (len(s), least[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_groups_equal_brute_force(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "most"), [(4, 85, 5000), (5, 80, 3)])
+def test_groups_equal_brute_force(spark, size, percent, most):
     rng = random.Random(size)
     base = [[f"w{rng.randint(0, 400)}" for _ in range(rng.choice([3, 12, 40, 60]))] for _ in range(12)]
     texts = [None, "", "  ", "one", "ONE", "one two", "Été one two three", "été one two three"]
@@ -39,7 +39,7 @@ def test_groups_equal_brute_force(spark, size, percent):
             words[rng.randrange(len(words))] = f"n{rng.randint(0, 10**6)}"
         texts.append(" ".join(words + (base[0][:12] if rng.random() < 0.2 else [])))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n string")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs, size, percent).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs, size, percent, most=most).collect()}
     assert found == brute_groups(texts, size, percent)
 
 
