@@ -4,15 +4,16 @@ Lines and orders arrive as separate file streams, in any order: a line may
 arrive before its order or long after it, and no arrival is too late to
 count.
 
-Two stream joins on ``order_id`` match them: one joins the lines, for their
-number and total, the other each order id seen among the lines, once, to count
-orders. Their state (all lines and orders so far) lives in the checkpoint with
-the progress of the sources, so a restart resumes where the last batch ended.
-
-Each micro-batch adds what it matched to the totals of the batch before it and
-writes the sum as a new snapshot, ``<sink>/daily/batch_id=N``: one small file
-with a row per purchase day. A batch that is run again replaces only its own
-snapshot, so nothing is counted twice, and readers take the newest complete one.
+Each micro-batch stores what arrived under ``<sink>/arrived/batch_id=N``: of a line
+its order and amount, of an order its purchase day. Then it reads all that is stored
+of the orders that it touched and works out what they add to their days. The progress
+of the sources lives in the checkpoint, so a restart resumes where the last batch
+ended and has no state to load first.
+
+The batch adds this to the totals of the batch before it and writes the sum as a
+new snapshot, ``<sink>/daily/batch_id=N``: one small file with a row per purchase
+day. A batch that is run again replaces only its own arrivals and snapshot, so
+nothing is counted twice, and readers take the newest complete one.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions import money_round
-from starmart.schemas import MONEY_SUM, RAW_SCHEMAS
+from starmart.schemas import MONEY, MONEY_SUM, RAW_SCHEMAS
 
 _SUM_T = MONEY_SUM.simpleString()
+_ARRIVED = f"order_id string, is_line boolean, purchase_date date, amount {MONEY.simpleString()}"
 
 
 def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str) -> DataFrame:
@@ -36,17 +38,34 @@ def _stream(spark: SparkSession, source_dir: str, table: str, file_format: str)
     return reader.load(source_dir)
 
 
-def matched(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """A row per matched line (items 1) and one per matched order (orders 1), with the purchase day."""
-    days = orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    lines = items.select("order_id", money_round("price", "freight_value").alias("amount"))
-    per_line = lines.join(days, "order_id").select(
-        "purchase_date", F.lit(0).cast("bigint").alias("orders"), F.lit(1).cast("bigint").alias("items"),
-        F.col("amount").cast(_SUM_T).alias("total_sum"))
-    per_order = items.select("order_id").dropDuplicates().join(days.dropDuplicates(), "order_id").select(
-        "purchase_date", F.lit(1).cast("bigint").alias("orders"), F.lit(0).cast("bigint").alias("items"),
-        F.lit(None).cast(_SUM_T).alias("total_sum"))
-    return per_line.unionByName(per_order)
+def arrivals(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """A row per line, with its amount, and one per order, with its purchase day."""
+    lines = items.select("order_id", F.lit(True).alias("is_line"), F.lit(None).cast("date").alias("purchase_date"),
+                         money_round("price", "freight_value").alias("amount"))
+    days = orders.select("order_id", F.lit(False).alias("is_line"), F.to_date("order_purchase_timestamp").alias("purchase_date"),
+                         F.lit(None).cast(lines.schema["amount"].dataType).alias("amount"))
+    return lines.unionByName(days)
+
+
+def newly_matched(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """What the arrivals of ``batch_id`` add to the purchase days, given all ``arrived`` up to then.
+
+    A row per touched order and purchase day: the order, if it had no line or no day
+    before, its further matched lines and their total.
+    """
+    arrived = arrived.filter(F.col("batch_id") <= batch_id)
+    touched = arrived.filter(F.col("batch_id") == batch_id).select("order_id").distinct()
+    rows = arrived.join(touched, "order_id", "left_semi")
+    old = F.col("batch_id") < batch_id
+    lines = rows.filter("is_line").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(old).alias("old_lines"),
+        F.sum("amount").cast(_SUM_T).alias("total"), F.sum(F.when(old, F.col("amount"))).cast(_SUM_T).alias("old_total"))
+    days = rows.filter("NOT is_line").groupBy("order_id", "purchase_date").agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(old).alias("old_copies"))
+    return lines.join(days, "order_id").select(
+        "purchase_date", F.expr("IF(old_lines > 0 AND old_copies > 0, 0L, 1L)").alias("orders"),
+        F.expr("lines * copies - old_lines * old_copies").alias("items"),
+        F.expr("total * copies - coalesce(old_total, 0) * old_copies").cast(_SUM_T).alias("total_sum"))
 
 
 def daily_totals(rows: DataFrame) -> DataFrame:
@@ -67,31 +86,37 @@ def _add_batch(sink_dir: str):
     return add
 
 
+def _match_batch(spark: SparkSession, sink_dir: str):
+    """Store a batch's arrivals, then match them in ``spark``, whose joins adapt to their sizes."""
+    add = _add_batch(sink_dir)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink_dir}/arrived/batch_id={batch_id}")
+        arrived = spark.read.schema(f"{_ARRIVED}, batch_id bigint").parquet(f"{sink_dir}/arrived")
+        add(newly_matched(arrived, batch_id), batch_id)
+
+    return match
+
+
 def start_daily_revenue(spark: SparkSession, items_dir: str, orders_dir: str, sink_dir: str,
                         checkpoint_dir: str, file_format: str = "parquet",
                         available_now: bool = True,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Start the revenue stream over the two file folders; returns the running query.
 
-    ``state_partitions`` sets how many partitions the state of the joins uses
-    when the query first starts (later restarts keep the checkpoint's number);
-    by default the session's shuffle partition count. A new checkpoint needs a
+    ``state_partitions`` sets how many files a batch's arrivals are stored in at
+    most; by default one for each task that reads them. A new checkpoint needs a
     new sink, as its batches are numbered from 0 again.
     """
-    rows = matched(_stream(spark, items_dir, "raw_order_items", file_format),
-                   _stream(spark, orders_dir, "raw_orders", file_format))
-    writer = (rows.writeStream.foreachBatch(_add_batch(sink_dir))
+    rows = arrivals(_stream(spark, items_dir, "raw_order_items", file_format),
+                    _stream(spark, orders_dir, "raw_orders", file_format))
+    if state_partitions:
+        rows = rows.coalesce(state_partitions)
+    writer = (rows.writeStream.foreachBatch(_match_batch(spark, sink_dir))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.start()
 
 
 def read_daily_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:

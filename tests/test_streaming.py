@@ -61,6 +61,22 @@ def test_revenue_counts_lines_arriving_before_and_after_orders(spark, tmp_dir):
     assert (str(day), n_orders, n_items, float(total)) == ("2018-01-01", 1, 2, 16.5)
 
 
+def test_revenue_keeps_arrivals_in_tables_and_counts_each_order_once(spark, tmp_dir):
+    items, orders, sink, ckpt = (os.path.join(tmp_dir, x) for x in ("items", "orders", "sink", "ckpt"))
+    os.makedirs(orders)
+    drop(spark, [line("o1", 1), line("o2", 1), line("o3", 1)], "raw_order_items", items, "1.parquet", tmp_dir)
+    start_daily_revenue(spark, items, orders, sink, ckpt).awaitTermination()
+    drop(spark, [order("o1", "c1", ts(2018, 1, 1)), order("o2", "c2", ts(2018, 1, 1))], "raw_orders", orders, "1.parquet", tmp_dir)
+    start_daily_revenue(spark, items, orders, sink, ckpt).awaitTermination()
+    drop(spark, [line("o1", 2), line("o2", 2, price=None)], "raw_order_items", items, "2.parquet", tmp_dir)
+    drop(spark, [order("o3", "c3", ts(2018, 1, 2))], "raw_orders", orders, "2.parquet", tmp_dir)
+    query = start_daily_revenue(spark, items, orders, sink, ckpt)
+    query.awaitTermination()
+    assert sorted((str(r.purchase_date), r.orders, r.items, float(r.total_sum)) for r in read_daily_revenue(spark, sink).collect()) == [
+        ("2018-01-01", 2, 4, 33.0), ("2018-01-02", 1, 1, 11.0)]
+    assert not query.lastProgress["stateOperators"]  # a restart has no rows to load back into memory
+
+
 def test_incremental_upsert_updates_in_place_and_is_idempotent(spark, tmp_dir):
     geo = spark.createDataFrame([(1001, -23.5, -46.6, "x", "sp")], RAW_SCHEMAS["raw_geolocation"])
     wh = incremental_warehouse(spark, os.path.join(tmp_dir, "wh"), geo, buckets=4)
