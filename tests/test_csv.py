@@ -131,3 +131,23 @@ def test_load_errors_name_their_cause(spark, tmp_dir):
     bad = write(tmp_dir, "cause.csv", '"id","n"\n"a","1"\n"b","2","3"\n')
     with pytest.raises(C.LoadFailed, match="(?i)malformed"):
         C.csv_strict(spark, bad)
+
+
+def test_lenient_file_is_split_between_records(spark, tmp_dir):
+    """Texts made up for the test: blocks of 64 bytes begin and end inside values, and some lie in one whole."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    texts = ["plain", "", None, "a,b", 'say ""hi""', "one\ntwo", "\n\n", 'x\r\n"",""\ny', "ação ☕\r", 'end""\n', "long\n" * 60, "t\rt", " s "]
+    for end in ("\n", "\r\n"):
+        rows = [(i, texts[i * 7 % len(texts)]) for i in range(200)]
+        body = "".join(f'"{i}",' + ("" if t is None else f'"{t}"') + end for i, t in rows)
+        path = write(tmp_dir, f"split{len(end)}.csv", f'"id","text"{end}{body}{end}7" wide,5"{end}"201","last"')
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+        try:
+            res = C.csv_lenient(spark, path, schema)
+            assert res.df.rdd.getNumPartitions() > 8
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        wanted = [(i, t and t.replace('""', '"')) for i, t in rows] + [(201, "last")]
+        assert (res.rows, res.bad_rows) == (201, 1)
+        assert sorted(tuple(r) for r in res.df.collect()) == wanted
