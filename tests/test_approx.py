@@ -27,7 +27,7 @@ def test_quantiles_within_rank_error(spark):
     folder = data_dir("sf0.01")
     got = {r.customer_state: r for r in
            jobs.approx_delivery_days_quantiles(spark, folder).collect()}
-    orders = delivered_orders(jobs.rpt_order_items_summary(spark, folder)).collect()
+    orders = delivered_orders(jobs.rpt_order_items_summary(spark, folder), "customer_state").collect()
     by_state = {}
     for o in orders:
         by_state.setdefault(o.customer_state, []).append(o.days)
