@@ -113,6 +113,24 @@ def runs(texts: list[bytes], length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def joined(text: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, first and last start of runs given in order, those that adjoin as one."""
+    new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (first[1:] != last[:-1] + 1)][:len(text)])
+    return zip(text[new].tolist(), first[new].tolist(), last[np.r_[new[1:], len(text)][:len(new)] - 1].tolist())
+
+
+def by_digest(texts: list[bytes], found: np.ndarray, length: int) -> tuple[list[tuple[int, int, bytes]], list[tuple[int, int, int]]]:
+    """Each string of the runs once, by text, start and digest; and the runs of those that start at several places, joined."""
+    sizes = found["last"] - found["first"] + 1
+    text = np.repeat(found["text"], sizes)
+    start = np.arange(len(text)) + np.repeat(found["first"] - np.cumsum(sizes) + sizes, sizes)
+    digests = np.array([xxhash.xxh3_128_digest(texts[t][s:s + length]) for t, s in zip(text.tolist(), start.tolist())], "V16")
+    _, once, which, n = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
+    again = n[which] > 1
+    return (list(zip(text[once].tolist(), start[once].tolist(), digests[once].tolist())),
+            list(joined(text[again], start[again], start[again])))
+
+
 def summed(records: np.ndarray) -> np.ndarray:
     """One record per anchor, with the hash of its runs, or 0 where they differ."""
     records = records[np.argsort(records["core"], kind="stable")]
@@ -280,10 +298,8 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = 200, most: in
         at[at == len(known)] = 0
         state = np.where(known["core"][at] == found["core"], known["state"][at], 0) if len(known) else np.zeros(len(found), int)
         out = []
-        same = found[state == EQUAL]
-        new = np.r_[True, (same["text"][1:] != same["text"][:-1]) | (same["first"][1:] != same["last"][:-1] + 1)][:len(same)]
-        first = np.flatnonzero(new)
-        for text, start, end in zip(same["text"][first], same["first"][first], same["last"][np.r_[first[1:], len(same)][:len(first)] - 1]):
+        same, (once, again) = found[state == EQUAL], by_digest(texts, found[state == WIDE], length)
+        for text, start, end in [*joined(same["text"], same["first"], same["last"]), *again]:
             out.append((slab % shards, slab, names[text], start, end + length, None, None))
         mixed = found[state == MIXED]
         new = np.r_[True, (mixed["text"][1:] != mixed["text"][:-1]) | (mixed["anchor"][1:] != mixed["anchor"][:-1])][:len(mixed)]
@@ -291,28 +307,21 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = 200, most: in
             data = texts[text]
             out.append((core % shards, slab, names[text], anchor, None, data[max(0, anchor - length + length // 3):anchor][::-1],
                         data[anchor:anchor + length]))
-        places = defaultdict(list)
-        for text, start, end in found[state == WIDE][["text", "first", "last"]].tolist():
-            for start in range(start, end + 1):
-                places[xxhash.xxh3_128_digest(texts[text][start:start + length])].append((text, start))
-        for digest, held in places.items():
-            text, start = held[0]
+        for text, start, digest in once:
             out.append((digest[0] % shards, slab, names[text], start, start + length, None, digest))
-            if len(held) > 1:
-                out += [(slab % shards, slab, names[text], start, start + length, None, None) for text, start in held]
         return table(cut_out, list(zip(*out)) or [[]] * 7)
 
     def sort(rows):
         whole = rows.filter(rows["after"].is_null())
-        by_digest = rows.filter(pa.compute.and_(rows["before"].is_null(), rows["after"].is_valid()))
-        counts = by_digest.group_by("after").aggregate([([], "count_all")])
+        digests = rows.filter(pa.compute.and_(rows["before"].is_null(), rows["after"].is_valid()))
+        counts = digests.group_by("after").aggregate([([], "count_all")])
         again = counts.filter(pa.compute.greater(counts["count_all"], 1))["after"]
-        by_digest = by_digest.filter(pa.compute.is_in(by_digest["after"], again.combine_chunks()))
+        digests = digests.filter(pa.compute.is_in(digests["after"], again.combine_chunks()))
         pieces = rows.filter(rows["before"].is_valid())
         back, on = reaches(pieces["before"].to_pylist(), pieces["after"].to_pylist(), length) if len(pieces) else ([], [])
         at = pieces["at"].to_numpy()
         pieces = table(span, [pieces["slab"], pieces["text"], at - np.array(back, int), at + np.array(on, int)])
-        return pa.concat_tables([whole.select(span.names), by_digest.select(span.names), pieces.filter(np.array(on, int) > 0)])
+        return pa.concat_tables([whole.select(span.names), digests.select(span.names), pieces.filter(np.array(on, int) > 0)])
 
     def remove(rows, spans):
         found = defaultdict(list)

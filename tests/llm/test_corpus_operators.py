@@ -54,6 +54,14 @@ def test_repeats_in_copies_short_texts_and_clashing_columns(spark):
     assert repeats.remove_repeats(docs.filter("false"), ["doc_id"]).count() == 0
 
 
+def test_frequent_passage_makes_one_span_in_each_text():
+    passage = bytes(range(40, 120))
+    texts = [bytes([i]) + passage + bytes([i]) for i in range(5)]
+    once, again = repeats.by_digest(texts, repeats.runs(texts, 30), 30)
+    assert again == [(i, 1, 51) for i in range(5)]
+    assert len(once) == len({t[s:s + 30] for t in texts for s in range(len(t) - 29)})
+
+
 # --- whitening -----------------------------------------------------------------
 
 
