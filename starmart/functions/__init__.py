@@ -5,7 +5,7 @@ from Spark's built-in functions, so it stays inside whole-stage code
 generation and never calls back into Python.
 """
 
-from starmart.functions.text import (WHITESPACE, str_display_label, str_length,
+from starmart.functions.text import (WHITESPACE, id_pack, id_unpack, str_display_label, str_length,
                                      str_normalize, str_trim, str_zero_pad)
 from starmart.functions.dates import (date_diff_days, date_from_timestamp, date_key,
                                       date_key_year, date_key_month, date_names,
@@ -16,5 +16,5 @@ __all__ = [
     "WHITESPACE", "str_trim", "str_normalize", "str_zero_pad", "str_display_label",
     "str_length", "date_from_timestamp", "date_diff_days", "date_key", "date_key_year",
     "date_key_month", "date_parts", "date_names", "date_week_sunday", "flag_late",
-    "money", "money_round",
+    "money", "money_round", "id_pack", "id_unpack",
 ]

@@ -49,6 +49,25 @@ def str_display_label(c: "str | Column") -> Column:
     return F.initcap(F.translate(as_col(c), "_", " "))
 
 
+def id_pack(c: "str | Column") -> Column:
+    """The id as binary, for shuffles: lower-case hexadecimal digits take half their length.
+
+    Any other text is kept as it is. Equal ids, and only these, have equal results;
+    ``id_unpack`` gives the id back.
+    """
+    text = as_col(c)
+    raw = F.unhex(text)
+    return F.when(F.lower(F.hex(raw)) == text, F.concat(F.expr("X'01'"), raw)) \
+        .otherwise(F.concat(F.expr("X'00'"), text.cast("binary")))
+
+
+def id_unpack(c: "str | Column") -> Column:
+    """The id that ``id_pack`` packed."""
+    packed = as_col(c)
+    rest = F.substring(packed, 2, 2**31 - 1)
+    return F.when(F.substring(packed, 1, 1) == F.expr("X'01'"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
 def str_length(c: "str | Column") -> Column:
     """Length in characters (not bytes)."""
     return F.char_length(as_col(c)).cast("bigint")

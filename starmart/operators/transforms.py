@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import id_pack, id_unpack
 from starmart.schemas import COUNTRY_BOX
 
 
@@ -66,10 +67,30 @@ def join_lookup_fallback(df: DataFrame, lookup: DataFrame, key: str, value: str,
         .drop("__lk", "__lv")
 
 
+def id_columns(df: DataFrame) -> list[str]:
+    """Text columns that hold ids, by their names."""
+    return [name for name, kind in df.dtypes if kind == "string" and name.endswith("_id")]
+
+
+def pack_ids(df: DataFrame) -> DataFrame:
+    """``df`` with its ids packed, as most of what a join or a grouping shuffles are ids."""
+    return df.withColumns({c: id_pack(c) for c in id_columns(df)})
+
+
+def unpack_ids(df: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """``df`` with those of its columns that are in ``ids`` as text again."""
+    return df.withColumns({c: id_unpack(c) for c in df.columns if c in ids})
+
+
+def join_packed(left: DataFrame, right: DataFrame, on: "str | list[str]", how: str = "inner") -> DataFrame:
+    """The join of ``left`` and ``right`` on columns of the same name, which shuffles packed ids."""
+    return unpack_ids(pack_ids(left).join(pack_ids(right), on, how), id_columns(left) + id_columns(right))
+
+
 def join_resolve_customer(child: DataFrame, order_person: DataFrame,
                           on: str = "order_id") -> DataFrame:
     """Inner-join child rows to their order's person; orphans drop silently."""
-    return child.join(order_person, on, "inner")
+    return join_packed(child, order_person, on)
 
 
 def join_enrich_geo(df: DataFrame, geo: DataFrame, zip_col: str = "zip_code_prefix",
@@ -197,7 +218,7 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int
     is split evenly instead of landing in one task. NULL keys never match.
     """
     if not hot or salts <= 1:
-        return fact.join(dim, key, how)
+        return join_packed(fact, dim, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_by or fact.columns)])
     salted_fact = fact.withColumn(
@@ -205,4 +226,4 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: list, salts: int
     salted_dim = dim.withColumn(
         "__salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
                             .otherwise(F.array(F.lit(0)))))
-    return salted_fact.join(salted_dim, [key, "__salt"], how).drop("__salt")
+    return join_packed(salted_fact, salted_dim, [key, "__salt"], how).drop("__salt")

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, date_names, date_parts, date_week_sunday
 from starmart.functions.text import str_display_label
-from starmart.operators.transforms import (date_spine, hot_keys, hot_keys_of, join_enrich_geo,
-                                           latest_per_key, salted_join)
+from starmart.operators.transforms import (date_spine, hot_keys, hot_keys_of, id_columns, join_enrich_geo, join_packed,
+                                           latest_per_key, pack_ids, salted_join, unpack_ids)
 from starmart.plans import staging
 from starmart.plans.sql import model_sql
 from starmart.schemas import CALENDAR_END, CALENDAR_START, MODELS
@@ -48,7 +48,7 @@ def order_person(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Orders matched to their buyer row (inner), with the person id and address."""
     buyers = stg_customers.select("customer_id", "customer_unique_id", "city", "state",
                                   "zip_code_prefix")
-    return stg_orders.join(buyers, "customer_id", "inner")
+    return join_packed(stg_orders, buyers, "customer_id")
 
 
 def dim_customers(order_person_df: DataFrame, stg_geolocation: DataFrame) -> DataFrame:
@@ -57,11 +57,12 @@ def dim_customers(order_person_df: DataFrame, stg_geolocation: DataFrame) -> Dat
     A NULL purchase time loses to any time; ties on the time go to the greater
     order id. People with no matched order are absent.
     """
-    latest = latest_per_key(order_person_df, ["customer_unique_id"],
+    latest = latest_per_key(pack_ids(order_person_df), ["customer_unique_id"],
                             order_by=["purchased_at", "order_id", "customer_id"],
                             values=["city", "state", "zip_code_prefix"])
-    return join_enrich_geo(latest, stg_geolocation).select(
+    rows = join_enrich_geo(latest, stg_geolocation).select(
         "customer_unique_id", "city", "state", "zip_code_prefix", "lat", "lng")
+    return unpack_ids(rows, id_columns(order_person_df))
 
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -96,7 +97,7 @@ def fact_order_items(stg_order_items: DataFrame, order_person_df: DataFrame) ->
         "order_id", "order_status", "is_late_delivery", "customer_unique_id",
         date_key("purchased_at").alias("order_date_key"), "purchased_at", "approved_at",
         "delivered_to_carrier_date", "delivered_to_customer_date", "estimated_delivery_date")
-    return stg_order_items.join(orders, "order_id", "inner").select(
+    return join_packed(stg_order_items, orders, "order_id").select(
         "order_id", "item_sequence_number", "order_status", "is_late_delivery",
         "product_id", "seller_id", "customer_unique_id", "order_date_key", "purchased_at",
         "approved_at", "delivered_to_carrier_date", "delivered_to_customer_date",
@@ -108,7 +109,7 @@ def fact_order_payments(stg_order_payments: DataFrame, order_person_df: DataFram
     """One row per payment, keyed by the order's purchase date; never joined to lines."""
     orders = order_person_df.select("order_id", "customer_unique_id",
                                     date_key("purchased_at").alias("order_date_key"))
-    return stg_order_payments.join(orders, "order_id", "inner").select(
+    return join_packed(stg_order_payments, orders, "order_id").select(
         "order_id", "payment_sequence_number", "payment_type", "customer_unique_id",
         "order_date_key", "payment_installments", "payment_value")
 
@@ -116,7 +117,7 @@ def fact_order_payments(stg_order_payments: DataFrame, order_person_df: DataFram
 def fact_reviews(stg_order_reviews: DataFrame, order_person_df: DataFrame) -> DataFrame:
     """One row per cleaned review row, keyed by the review's own creation date."""
     orders = order_person_df.select("order_id", "customer_unique_id")
-    return stg_order_reviews.join(orders, "order_id", "inner").select(
+    return join_packed(stg_order_reviews, orders, "order_id").select(
         "review_id", "order_id", "customer_unique_id",
         date_key("created_date").alias("review_date_key"), "score", "comment_title",
         "comment_message", "created_date", "answered_at", "response_time_days")

@@ -4,26 +4,26 @@ Instead of rebuilding from the full tables, each new delivery of orders,
 order lines and buyer rows is merged into the warehouse:
 
 * **State.** Every delivery's raw rows are stored append-only under
-  ``state/<table>``, partitioned by delivery sequence number and by a hash
-  bucket of the row's key. Re-writing a delivery replaces exactly its own
-  partitions, so it is idempotent. The current version of a key is its row
-  from the latest delivery (a ``max(struct)`` aggregation, combined map-side).
+  ``state/<table>``, partitioned by delivery sequence number. Re-writing a
+  delivery replaces exactly its own partition, so it is idempotent. The current
+  version of a key is its row from the latest delivery (a ``max(struct)``
+  aggregation, combined map-side).
+* **Ids.** State, fact and dimension hold packed ids (``functions.id_pack``), as
+  ids are most of what a merge shuffles and writes. Readers get them as text.
 * **Affected keys.** A delivery touches the orders it carries, the orders of
   its lines, and the orders whose buyer row it carries; and the people of
-  those orders. Only their current rows are read (bucket pruning, then a
-  semi-join on the keys).
+  those orders, in any version of an order or buyer row. Semi-joins on the keys
+  pick their rows; the first delivery touches everything and needs none.
 * **Item fact.** Stored partitioned by purchase month. The touched orders are
-  rebuilt with the batch model functions, and only the months they were in
-  or move to are rewritten (dynamic partition overwrite), after the new
-  content is checkpointed so the rewrite never reads the files it replaces.
-* **Person dimension.** Stored partitioned by a bucket of the person id,
-  with the winning order's purchase time kept beside the address. The touched
-  people are recomputed from all their current (buyer, order) pairs, so the
+  rebuilt with the batch model functions, and only the months that any version of
+  them is in are rewritten (dynamic partition overwrite).
+* **Person dimension.** Stored partitioned by a bucket of the person id. The
+  touched people are recomputed from all their current (buyer, order) pairs, so the
   latest purchase wins even when an older order arrives late.
 * **Ledger.** ``ledger`` records each merged delivery; merging a recorded
   delivery again is a no-op.
-* **Restart.** What a merge has read of the old state, and the partitions that it
-  is about to replace, are stored whole under ``pending`` before anything changes.
+* **Restart.** The partitions that a merge is about to replace are stored whole
+  under ``pending`` before they change.
   A merge stopped at any point is run again with the same delivery and goes on from
   there. Another delivery has to wait until then.
 """
@@ -31,26 +31,29 @@ order lines and buyer rows is merged into the warehouse:
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.transforms import join_enrich_geo, latest_per_key
+from starmart.functions import date_key
+from starmart.operators.transforms import latest_per_key, pack_ids, unpack_ids
 from starmart.plans import staging
-from starmart.plans.warehouse import fact_order_items, order_person
+from starmart.plans.warehouse import dim_customers, fact_order_items, order_person
 from starmart.schemas import RAW_SCHEMAS
 from starmart.session import work_dir
 from starmart.sources.sinks import read_table, table_overwrite, versions, write_partitions
 
-KEYS = {"raw_orders": "order_id", "raw_order_items": "order_id",
-        "raw_customers": "customer_id"}
+KEYS = {"raw_orders": ["order_id"], "raw_order_items": ["order_id", "order_item_id"],
+        "raw_customers": ["customer_id"]}
 FACT_COLUMNS = ("order_id", "item_sequence_number", "order_status", "is_late_delivery",
                 "product_id", "seller_id", "customer_unique_id", "order_date_key",
                 "purchased_at", "approved_at", "delivered_to_carrier_date",
                 "delivered_to_customer_date", "estimated_delivery_date", "shipping_limit_date",
                 "price", "freight_value", "total_amount")
+FACT_IDS = ("order_id", "product_id", "seller_id", "customer_unique_id")
 DIM_COLUMNS = ("customer_unique_id", "city", "state", "zip_code_prefix", "lat", "lng")
 
 
@@ -58,6 +61,11 @@ def _bucket(c: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
 
+def _month(key: F.Column) -> F.Column:
+    """The month of a date key, as in 201803."""
+    return F.floor(key / 100)
+
+
 def _with_markers(rows: DataFrame, partition: str, values: list) -> DataFrame:
     """``rows`` and for each partition value an otherwise NULL row.
 
@@ -101,32 +109,21 @@ class IncrementalWarehouse:
 
     # --- state ---------------------------------------------------------------
     def _state(self, table: str) -> DataFrame:
+        """All stored rows of ``table`` with packed ids and the number of their delivery."""
         if not self._exists(f"state/{table}"):
-            return self.spark.createDataFrame([], RAW_SCHEMAS[table]) \
-                .withColumn("seq", F.lit(0).cast("bigint")) \
-                .withColumn("bucket", F.lit(0).cast("int"))
-        return self.spark.read.parquet(self._path(f"state/{table}"))
+            return pack_ids(self.spark.createDataFrame([], RAW_SCHEMAS[table])).withColumn("seq", F.lit(0).cast("bigint"))
+        return self.spark.read.parquet(self._path(f"state/{table}")).withColumn("seq", F.col("seq").cast("bigint"))
 
     def _store(self, table: str, rows: DataFrame, seq: int) -> None:
-        key = KEYS[table]
-        stored = (rows.select(*RAW_SCHEMAS[table].fieldNames())
-                  .withColumn("seq", F.lit(seq).cast("bigint"))
-                  .withColumn("bucket", _bucket(key, self.buckets)))
-        write_partitions(stored, self._path(f"state/{table}"), ["seq", "bucket"], [key])
-
-    def _current(self, table: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:
-        """Latest stored row for each key in ``keys`` (a one-column DataFrame), kept as several steps read them."""
-        key = key_col or KEYS[table]
-        wanted = keys.select(F.col(keys.columns[0]).alias(key)).distinct().checkpoint()
-        buckets = [r[0] for r in wanted.select(_bucket(key, self.buckets)).distinct().collect()]
-        rows = self._state(table).filter(F.col("bucket").isin(buckets)) \
-            .join(wanted, key, "left_semi")
+        stored = pack_ids(rows.select(*RAW_SCHEMAS[table].fieldNames())).withColumn("seq", F.lit(seq).cast("bigint"))
+        write_partitions(stored, self._path(f"state/{table}"), ["seq"], [])
+
+    def _current(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """Latest stored row of each key, of those in ``keys`` (a one-column DataFrame) if given."""
+        by, rows = KEYS[table], self._state(table)
+        rows = rows.repartition(by[0]) if keys is None else rows.join(keys, by[0], "left_semi")
         cols = RAW_SCHEMAS[table].fieldNames()
-        if table == "raw_order_items":
-            return latest_per_key(rows, ["order_id", "order_item_id"], ["seq"],
-                                  [c for c in cols if c not in ("order_id", "order_item_id")]) \
-                .select(*cols).checkpoint()
-        return latest_per_key(rows, [key], ["seq"], [c for c in cols if c != key]).select(*cols).checkpoint()
+        return latest_per_key(rows, by, ["seq"], [c for c in cols if c not in by]).select(*cols)
 
     # --- merge ---------------------------------------------------------------
     def merge(self, delivery_id: str, raw: Mapping[str, DataFrame]) -> bool:
@@ -141,39 +138,31 @@ class IncrementalWarehouse:
         if begun not in (None, delivery_id) and ledger.filter(F.col("delivery_id") == begun).isEmpty():
             raise ValueError(f"the merge of delivery {begun} was stopped midway; merge it again first")
         seq = int(ledger.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]) + 1
-        d_orders, d_lines, d_buyers = raw["raw_orders"], raw["raw_order_items"], raw["raw_customers"]
-
-        def touched_before() -> DataFrame:
-            """Orders carried, of carried lines, or buying through a carried buyer row; with the months and people they had."""
-            touched = (d_orders.select("order_id").unionByName(d_lines.select("order_id"))
-                       .unionByName(self._state("raw_orders").filter(F.col("seq") < seq)
-                                    .join(d_buyers.select("customer_id"), "customer_id", "left_semi")
-                                    .select("order_id")).distinct())
-            if not self._exists("fact"):
-                return touched.selectExpr("order_id", "CAST(NULL AS BIGINT) AS order_month", "CAST(NULL AS STRING) AS customer_unique_id")
-            rows = self.spark.read.parquet(self._path("fact")).selectExpr(
-                "order_id", "CAST(order_month AS BIGINT) AS order_month", "customer_unique_id").distinct()
-            return touched.join(rows, "order_id", "left")
-
-        before = self._pending("orders", delivery_id, touched_before)
-        self._store("raw_orders", d_orders, seq)
-        self._store("raw_order_items", d_lines, seq)
-        self._store("raw_customers", d_buyers, seq)
-
-        touched = before.select("order_id").distinct()
-        orders = self._current("raw_orders", touched)
-        buyers = self._current("raw_customers", orders.select("customer_id"))
-        lines = self._current("raw_order_items", touched)
-        o_p = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
-        new_rows = fact_order_items(staging.stg_order_items(lines), o_p)
-        fact = self._pending("fact", delivery_id, lambda: self._new_months(touched, new_rows, before.select("order_month")))
-        write_partitions(fact, self._path("fact"), ["order_month"], ["order_id", "item_sequence_number"])
-
-        people = o_p.select("customer_unique_id").unionByName(before.select("customer_unique_id"))
-        rows = self._pending("people", delivery_id, lambda: self._new_people(people))
-        write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
-
-        counts = (d_orders.count(), d_lines.count(), d_buyers.count())
+        self._pending("begun", delivery_id, lambda: self.spark.createDataFrame([], "begun string"))
+        for table in KEYS:
+            self._store(table, raw[table], seq)
+
+        with ExitStack() as after:
+            def kept(rows: DataFrame) -> DataFrame:
+                after.callback(rows.persist().unpersist)
+                return rows
+
+            touched = kept(self._touched(seq))
+            some = seq > 1
+            buyers = self._current("raw_customers", touched.select("customer_id") if some else None)
+            orders = self._current("raw_orders", touched.select("order_id") if some else None)
+            lines = self._current("raw_order_items", touched.select("order_id") if some else None)
+            o_p = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
+            o_p = o_p if some else kept(o_p)
+            new_rows = fact_order_items(staging.stg_order_items(lines), o_p)
+            fact = self._pending("fact", delivery_id, lambda: self._new_months(touched, new_rows))
+            write_partitions(fact, self._path("fact"), ["order_month"], ["order_id", "item_sequence_number"])
+
+            rows = self._pending("people", delivery_id, lambda: self._new_people(*(
+                self._people_of(touched, kept) if some else (o_p, o_p.select("customer_unique_id").distinct()))))
+            write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
+
+        counts = [self._state(table).filter(F.col("seq") == seq).count() for table in ("raw_orders", "raw_order_items", "raw_customers")]
         (self.spark.createDataFrame([(delivery_id, seq, *counts)],
                                     "delivery_id string, seq bigint, orders bigint, lines bigint, "
                                     "buyers bigint")
@@ -181,6 +170,17 @@ class IncrementalWarehouse:
          .partitionBy("seq").parquet(self._path("ledger")))
         return True
 
+    def _touched(self, seq: int) -> DataFrame:
+        """Every version (order_id, customer_id, order_month) of the orders carried, of carried lines, or buying through a carried buyer row."""
+        orders = self._state("raw_orders")
+        versions = orders.select("order_id", "customer_id", _month(date_key("order_purchase_timestamp")).alias("order_month"))
+        if seq == 1:
+            return versions
+        new = F.col("seq") == seq
+        ids = (orders.filter(new).select("order_id").unionByName(self._state("raw_order_items").filter(new).select("order_id"))
+               .unionByName(orders.filter(~new).join(self._state("raw_customers").filter(new), "customer_id", "left_semi").select("order_id")))
+        return versions.join(ids.distinct(), "order_id", "left_semi")
+
     def _pending(self, name: str, delivery_id: str, make: Callable[[], DataFrame]) -> DataFrame:
         """The rows that ``make`` gives, stored; if this delivery's merge was stopped after that, as they were stored then."""
         path = self._path(f"pending/{name}")
@@ -192,15 +192,14 @@ class IncrementalWarehouse:
 
     def _unfinished(self) -> str | None:
         """The last delivery whose merge was begun."""
-        path = self._path("pending/orders")
+        path = self._path("pending/begun")
         return read_table(self.spark, path).filter("_delivery IS NOT NULL").first()["_delivery"] if versions(self.spark, path) else None
 
     # --- item fact -----------------------------------------------------------
-    def _new_months(self, touched: DataFrame, new_rows: DataFrame, months_before: DataFrame) -> DataFrame:
-        """New content of each month that the touched orders were in or are in now."""
-        new_rows = new_rows.withColumn("order_month", F.floor(F.col("order_date_key") / 100))
-        months = [r[0] for r in new_rows.select("order_month").unionByName(months_before).distinct().collect()]
-        content = new_rows.select(*FACT_COLUMNS, "order_month")
+    def _new_months(self, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
+        """New content of each month that any version of the touched orders is in."""
+        months = [r[0] for r in touched.select("order_month").distinct().collect()]
+        content = new_rows.select(*FACT_COLUMNS, _month(F.col("order_date_key")).alias("order_month"))
         if self._exists("fact"):
             kept = (self.spark.read.parquet(self._path("fact"))
                     .filter(F.col("order_month").isin([m for m in months if m is not None]))
@@ -210,30 +209,31 @@ class IncrementalWarehouse:
 
     def fact(self) -> DataFrame:
         """The current item fact (same columns as the batch item fact)."""
-        return self.spark.read.parquet(self._path("fact")).filter("order_id IS NOT NULL") \
-            .select(*FACT_COLUMNS)
+        return unpack_ids(self.spark.read.parquet(self._path("fact")).filter("order_id IS NOT NULL")
+                          .select(*FACT_COLUMNS), FACT_IDS)
 
     # --- person dimension ------------------------------------------------------
-    def _new_people(self, people: DataFrame) -> DataFrame:
-        """New content of the buckets that hold ``people``."""
-        people = people.filter(F.col("customer_unique_id").isNotNull()).distinct() \
-            .checkpoint(eager=True)
-        buyer_state = self._state("raw_customers")
-        person_buyers = buyer_state.join(people, "customer_unique_id", "left_semi")
-        buyers = self._current("raw_customers", person_buyers.select("customer_id"))
-        orders = self._current("raw_orders", self._state("raw_orders")
-                               .join(buyers.select("customer_id"), "customer_id", "left_semi")
-                               .select("order_id"))
-        pairs = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
-        pairs = pairs.join(people, "customer_unique_id", "left_semi")
-        latest = latest_per_key(pairs, ["customer_unique_id"],
-                                ["purchased_at", "order_id", "customer_id"],
-                                ["city", "state", "zip_code_prefix"])
-        geo = staging.stg_geolocation(self.geolocation)
-        rows = join_enrich_geo(latest, geo).select(*DIM_COLUMNS) \
-            .withColumn("bucket", _bucket("customer_unique_id", self.buckets))
-        buckets = [r[0] for r in people.select(_bucket("customer_unique_id", self.buckets))
-                   .distinct().collect()]
+    def _people_of(self, touched: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """All current (buyer, order) pairs of the people of the touched orders, and these people.
+
+        The pairs may also hold some of other people, whose buyer rows were theirs before.
+        """
+        buyers = self._state("raw_customers").select("customer_id", "customer_unique_id")
+        people = kept(buyers.join(touched, "customer_id", "left_semi").select("customer_unique_id").distinct())
+        own = kept(buyers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct())
+        ids = self._state("raw_orders").select("order_id", "customer_id").join(own, "customer_id", "left_semi").select("order_id")
+        versions = self._state("raw_orders").select("order_id", "customer_id", "order_purchase_timestamp", "seq").join(ids, "order_id", "left_semi")
+        orders = latest_per_key(versions, ["order_id"], ["seq"], ["customer_id", "order_purchase_timestamp"]) \
+            .withColumnRenamed("order_purchase_timestamp", "purchased_at")
+        return order_person(orders, staging.stg_customers(self._current("raw_customers", own))), people
+
+    def _new_people(self, pairs: DataFrame, people: DataFrame) -> DataFrame:
+        """New content of the buckets that hold ``people``, whose current (buyer, order) pairs are in ``pairs``."""
+        bucket = _bucket("customer_unique_id", self.buckets)
+        people = people.filter(F.col("customer_unique_id").isNotNull())
+        rows = dim_customers(pairs, staging.stg_geolocation(self.geolocation)) \
+            .join(people, "customer_unique_id", "left_semi").withColumn("bucket", bucket)
+        buckets = [r[0] for r in people.select(bucket).distinct().collect()]
         if self._exists("dim_customers"):
             keep = (self.spark.read.parquet(self._path("dim_customers"))
                     .filter(F.col("bucket").isin(buckets))
@@ -243,8 +243,8 @@ class IncrementalWarehouse:
 
     def dim_customers(self) -> DataFrame:
         """The current person dimension (same columns as the batch dimension)."""
-        return self.spark.read.parquet(self._path("dim_customers")) \
-            .filter("customer_unique_id IS NOT NULL").select(*DIM_COLUMNS)
+        return unpack_ids(self.spark.read.parquet(self._path("dim_customers"))
+                          .filter("customer_unique_id IS NOT NULL").select(*DIM_COLUMNS), ["customer_unique_id"])
 
 
 def incremental_warehouse(spark: SparkSession, target: str, geolocation: DataFrame,

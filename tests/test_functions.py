@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from starmart.functions import (date_diff_days, date_key, date_week_sunday, flag_late, money,
+from starmart.functions import (date_diff_days, date_key, date_week_sunday, flag_late, id_pack, id_unpack, money,
                                 money_round, str_display_label, str_normalize, str_trim,
                                 str_zero_pad)
 
@@ -74,3 +74,12 @@ def test_length_counts_characters(spark):
     from starmart.functions import str_length
 
     assert one(spark, [("SÃ",), ("",), (None,)], "s string", str_length("s")) == [2, 0, None]
+
+
+def test_packed_ids_are_short_and_come_back(spark):
+    ids = ["0f" * 16, "0F" * 16, "abc", "ab", "AB", "", "o1", "são", "ab\n", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", id_pack("id")) \
+        .withColumn("back", id_unpack("packed")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({None if r.packed is None else bytes(r.packed) for r in rows}) == len(ids)
+    assert len(rows[0].packed) == 17

@@ -115,6 +115,28 @@ def test_incremental_lines_and_moved_orders(spark, tmp_dir):
     assert merge("d3", [order("o1", "c1", ts(2018, 2, 1))], [], []) == [("o1", 1, 20180201), ("o1", 2, 20180201)]
 
 
+def test_merge_reads_a_delivery_once_and_keeps_packed_ids(spark, tmp_dir):
+    geo = spark.createDataFrame([(1001, -23.5, -46.6, "x", "sp")], RAW_SCHEMAS["raw_geolocation"])
+    wh = incremental_warehouse(spark, os.path.join(tmp_dir, "wh"), geo, buckets=2)
+    read, key = spark.sparkContext.accumulator(0), "0a" * 16
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def delivery(orders, lines, buyers):
+        return {t: spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), RAW_SCHEMAS[t])
+                for t, rows in (("raw_orders", orders), ("raw_order_items", lines), ("raw_customers", buyers))}
+
+    wh.merge("d1", delivery([order(key, "c1", ts(2018, 1, 1))], [line(key, 1)], [buyer("c1", "u1", 1001, "x")]))
+    wh.merge("d2", delivery([order("o2", "c2", ts(2018, 1, 2))], [line("o2", 1), line(key, 2)], [buyer("c2", "u1", 1001, "y")]))
+    assert read.value == 7
+    assert sorted((r.order_id, r.item_sequence_number) for r in wh.fact().collect()) == [(key, 1), (key, 2), ("o2", 1)]
+    assert [(r.customer_unique_id, r.city) for r in wh.dim_customers().collect()] == [("u1", "Y")]
+    stored = spark.read.parquet(os.path.join(tmp_dir, "wh", "fact")).selectExpr("max(length(order_id))").first()[0]
+    assert stored == 17
+
+
 def test_repeated_revenue_batch_counts_once(spark, tmp_dir):
     from starmart.streaming.revenue import _add_batch
 
