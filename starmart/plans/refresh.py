@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +60,19 @@ WAREHOUSE_REFRESH_SQL = with_models(
         + [(m, "table") for m in DIMENSIONS + FACTS] + [(m, "view") for m in REPORTS]))
 
 
-def warehouse_refresh(spark: SparkSession, raw_dir: str, target: str,
+def warehouse_refresh(spark: SparkSession, raw_dir: str | Mapping[str, str], target: str,
                       calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END),
                       count_rows: bool = True) -> DataFrame:
     """Rebuild the warehouse from the raw tables in ``raw_dir`` into ``target``.
 
+    ``raw_dir`` is their folder, or the path of each table when they lie apart.
+
     Returns one row per model: (model, kind, row_count). A rerun on the same
     input gives the same tables and counts; a refresh stopped part-way and
     run again ends in the same state.
     """
-    raw = {t: register_table(spark, t, raw_table_path(raw_dir, t)) for t in RAW_TABLES}
+    paths = raw_dir if isinstance(raw_dir, Mapping) else {t: raw_table_path(raw_dir, t) for t in RAW_TABLES}
+    raw = {t: register_table(spark, t, paths[t]) for t in RAW_TABLES}
     views = {name: view_publish(spark, name, STAGING_VIEWS[name]) for name in STAGING_MODELS}
     models = Models(spark, raw, calendar, views)
 

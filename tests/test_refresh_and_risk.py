@@ -10,7 +10,7 @@ from starmart.plans.suites import quality_trend
 from starmart.plans.warehouse import Models
 from starmart.schemas import RAW_TABLES, REPORTS, STAGING_MODELS
 from starmart.sources import sinks
-from starmart.sources.raw import read_raw_tables
+from starmart.sources.raw import raw_table_path, read_raw_tables
 from starmart.sources.sinks import read_table, table_overwrite, view_publish
 from tests.conftest import data_dir
 from tests.oracle import canonical
@@ -25,6 +25,15 @@ def test_refresh_is_repeatable(spark, tmp_dir):
     assert first["dim_date"] == 1827
 
 
+def test_refresh_reads_tables_that_lie_apart(spark, tmp_dir):
+    paths = {name: raw_table_path(data_dir("sf0.001"), name) for name in RAW_TABLES}
+    few = read_raw_tables(spark, data_dir("sf0.001"))["raw_orders"].limit(3)
+    few.write.parquet(os.path.join(tmp_dir, "few"))
+    warehouse_refresh(spark, paths | {"raw_orders": os.path.join(tmp_dir, "few")}, os.path.join(tmp_dir, "wh"), count_rows=False)
+    assert spark.table("fact_order_payments").select("order_id").distinct().count() <= 3
+    assert spark.table("stg_orders").count() == 3 and spark.table("stg_order_items").count() > 3
+
+
 def test_views_show_replaced_tables_in_every_session(spark, tmp_dir):
     raw, target = f"{tmp_dir}/raw", f"{tmp_dir}/wh"
 
