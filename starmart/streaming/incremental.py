@@ -22,8 +22,8 @@ order lines and buyer rows is merged into the warehouse:
   latest purchase wins even when an older order arrives late.
 * **Ledger.** ``ledger`` records each merged delivery; merging a recorded
   delivery again is a no-op.
-* **Restart.** The partitions that a merge is about to replace are stored whole
-  under ``pending`` before they change.
+* **Restart.** What stays of the partitions that a merge is about to replace is
+  stored under ``pending`` before they change; the rest comes from the state.
   A merge stopped at any point is run again with the same delivery and goes on from
   there. Another delivery has to wait until then.
 """
@@ -148,19 +148,12 @@ class IncrementalWarehouse:
                 return rows
 
             touched = kept(self._touched(seq))
-            some = seq > 1
-            buyers = self._current("raw_customers", touched.select("customer_id") if some else None)
-            orders = self._current("raw_orders", touched.select("order_id") if some else None)
-            lines = self._current("raw_order_items", touched.select("order_id") if some else None)
-            o_p = order_person(staging.stg_orders(orders), staging.stg_customers(buyers))
-            o_p = o_p if some else kept(o_p)
-            new_rows = fact_order_items(staging.stg_order_items(lines), o_p)
-            fact = self._pending("fact", delivery_id, lambda: self._new_months(touched, new_rows))
-            write_partitions(fact, self._path("fact"), ["order_month"], ["order_id", "item_sequence_number"])
-
-            rows = self._pending("people", delivery_id, lambda: self._new_people(*(
-                self._people_of(touched, kept) if some else (o_p, o_p.select("customer_unique_id").distinct()))))
-            write_partitions(rows, self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
+            people, buyers, orders = self._people_of(touched, kept) if seq > 1 else (None, None, None)
+            o_p = kept(order_person(staging.stg_orders(self._current("raw_orders", orders)),
+                                    staging.stg_customers(self._current("raw_customers", buyers))))
+            lines = self._current("raw_order_items", touched.select("order_id") if seq > 1 else None)
+            self._replace_months(delivery_id, touched, fact_order_items(staging.stg_order_items(lines), o_p))
+            self._replace_people(delivery_id, people, o_p)
 
         counts = [self._state(table).filter(F.col("seq") == seq).count() for table in ("raw_orders", "raw_order_items", "raw_customers")]
         (self.spark.createDataFrame([(delivery_id, seq, *counts)],
@@ -196,16 +189,22 @@ class IncrementalWarehouse:
         return read_table(self.spark, path).filter("_delivery IS NOT NULL").first()["_delivery"] if versions(self.spark, path) else None
 
     # --- item fact -----------------------------------------------------------
-    def _new_months(self, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """New content of each month that any version of the touched orders is in."""
+    def _replace_months(self, delivery_id: str, touched: DataFrame, new_rows: DataFrame) -> None:
+        """Replace the lines of the touched orders by ``new_rows``, in each month that any version of these orders is in."""
         months = [r[0] for r in touched.select("order_month").distinct().collect()]
         content = new_rows.select(*FACT_COLUMNS, _month(F.col("order_date_key")).alias("order_month"))
-        if self._exists("fact"):
-            kept = (self.spark.read.parquet(self._path("fact"))
+
+        def others() -> DataFrame:
+            if not self._exists("fact"):
+                return content.limit(0)
+            return (self.spark.read.parquet(self._path("fact"))
                     .filter(F.col("order_month").isin([m for m in months if m is not None]))
-                    .join(touched, "order_id", "left_anti"))
-            content = content.unionByName(kept.select(*FACT_COLUMNS, F.col("order_month").cast("bigint").alias("order_month")))
-        return _with_markers(content, "order_month", months)
+                    .join(touched, "order_id", "left_anti")
+                    .select(*FACT_COLUMNS, F.col("order_month").cast("bigint").alias("order_month")))
+
+        content = content.unionByName(self._pending("fact", delivery_id, others))
+        write_partitions(_with_markers(content, "order_month", months), self._path("fact"),
+                         ["order_month"], ["order_id", "item_sequence_number"])
 
     def fact(self) -> DataFrame:
         """The current item fact (same columns as the batch item fact)."""
@@ -213,33 +212,39 @@ class IncrementalWarehouse:
                           .select(*FACT_COLUMNS), FACT_IDS)
 
     # --- person dimension ------------------------------------------------------
-    def _people_of(self, touched: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """All current (buyer, order) pairs of the people of the touched orders, and these people.
+    def _people_of(self, touched: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The people of the touched orders, and the keys of all their buyer rows and orders.
 
-        The pairs may also hold some of other people, whose buyer rows were theirs before.
+        The keys may also be of other people, whose buyer rows were theirs before.
         """
         buyers = self._state("raw_customers").select("customer_id", "customer_unique_id")
-        people = kept(buyers.join(touched, "customer_id", "left_semi").select("customer_unique_id").distinct())
-        own = kept(buyers.join(people, "customer_unique_id", "left_semi").select("customer_id").distinct())
-        ids = self._state("raw_orders").select("order_id", "customer_id").join(own, "customer_id", "left_semi").select("order_id")
-        versions = self._state("raw_orders").select("order_id", "customer_id", "order_purchase_timestamp", "seq").join(ids, "order_id", "left_semi")
-        orders = latest_per_key(versions, ["order_id"], ["seq"], ["customer_id", "order_purchase_timestamp"]) \
-            .withColumnRenamed("order_purchase_timestamp", "purchased_at")
-        return order_person(orders, staging.stg_customers(self._current("raw_customers", own))), people
-
-    def _new_people(self, pairs: DataFrame, people: DataFrame) -> DataFrame:
-        """New content of the buckets that hold ``people``, whose current (buyer, order) pairs are in ``pairs``."""
+        touching = kept(buyers.join(touched, "customer_id", "left_semi"))
+        people = kept(touching.select("customer_unique_id").distinct())
+        nobody = touching.filter(F.col("customer_unique_id").isNull())
+        own = kept(buyers.join(people, "customer_unique_id", "left_semi").unionByName(nobody).select("customer_id").distinct())
+        orders = self._state("raw_orders").select("order_id", "customer_id").join(own, "customer_id", "left_semi")
+        return people, own, orders.select("order_id")
+
+    def _replace_people(self, delivery_id: str, people: DataFrame | None, pairs: DataFrame) -> None:
+        """Recompute ``people`` (all, if None), whose current (buyer, order) pairs are in ``pairs``, and replace the buckets that hold them."""
         bucket = _bucket("customer_unique_id", self.buckets)
-        people = people.filter(F.col("customer_unique_id").isNotNull())
-        rows = dim_customers(pairs, staging.stg_geolocation(self.geolocation)) \
-            .join(people, "customer_unique_id", "left_semi").withColumn("bucket", bucket)
-        buckets = [r[0] for r in people.select(bucket).distinct().collect()]
-        if self._exists("dim_customers"):
-            keep = (self.spark.read.parquet(self._path("dim_customers"))
+        rows = dim_customers(pairs.filter(F.col("customer_unique_id").isNotNull()), staging.stg_geolocation(self.geolocation)) \
+            .withColumn("bucket", bucket)
+        buckets = list(range(self.buckets))
+        if people is not None:
+            people = people.filter(F.col("customer_unique_id").isNotNull())
+            rows = rows.join(people, "customer_unique_id", "left_semi")
+            buckets = [r[0] for r in people.select(bucket).distinct().collect()]
+
+        def others() -> DataFrame:
+            if people is None or not self._exists("dim_customers"):
+                return rows.limit(0)
+            return (self.spark.read.parquet(self._path("dim_customers"))
                     .filter(F.col("bucket").isin(buckets))
-                    .join(people, "customer_unique_id", "left_anti"))
-            rows = keep.select(*DIM_COLUMNS, "bucket").unionByName(rows)
-        return _with_markers(rows, "bucket", buckets)
+                    .join(people, "customer_unique_id", "left_anti").select(*DIM_COLUMNS, "bucket"))
+
+        rows = rows.unionByName(self._pending("people", delivery_id, others))
+        write_partitions(_with_markers(rows, "bucket", buckets), self._path("dim_customers"), ["bucket"], ["customer_unique_id"])
 
     def dim_customers(self) -> DataFrame:
         """The current person dimension (same columns as the batch dimension)."""

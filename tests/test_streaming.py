@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from starmart.schemas import RAW_SCHEMAS
-from starmart.sources.sinks import write_partitions
+from starmart.sources.sinks import read_table, write_partitions
 from starmart.streaming import incremental
 from starmart.streaming.incremental import incremental_warehouse
 from starmart.streaming.orders import read_staged_orders, start_orders_staging
@@ -137,6 +137,25 @@ def test_merge_reads_a_delivery_once_and_keeps_packed_ids(spark, tmp_dir):
     assert stored == 17
 
 
+def test_merge_sets_aside_only_the_rows_that_stay(spark, tmp_dir):
+    geo = spark.createDataFrame([(1001, -23.5, -46.6, "x", "sp")], RAW_SCHEMAS["raw_geolocation"])
+    wh = incremental_warehouse(spark, os.path.join(tmp_dir, "wh"), geo, buckets=1)
+
+    def merge(name, orders, lines, buyers):
+        wh.merge(name, {t: spark.createDataFrame(rows, RAW_SCHEMAS[t]) for t, rows in (
+            ("raw_orders", orders), ("raw_order_items", lines), ("raw_customers", buyers))})
+        aside = [read_table(spark, os.path.join(tmp_dir, "wh", "pending", part)) for part in ("fact", "people")]
+        return [rows.filter(f"{key} IS NOT NULL").count() for rows, key in zip(aside, ("order_id", "customer_unique_id"))]
+
+    assert merge("d1", [order("o1", "c1", ts(2018, 1, 1)), order("o2", "c2", ts(2018, 1, 2))], [line("o1", 1), line("o2", 1)],
+                 [buyer("c1", "u1", 1001, "x"), buyer("c2", None, 1001, "x")]) == [0, 0]
+    assert merge("d2", [order("o2", "c2", ts(2018, 1, 3)), order("o3", "c3", ts(2018, 1, 3))], [line("o3", 1)],
+                 [buyer("c3", "u3", 1001, "y")]) == [1, 1]
+    assert sorted((r.order_id, r.order_date_key, r.customer_unique_id) for r in wh.fact().collect()) == [
+        ("o1", 20180101, "u1"), ("o2", 20180103, None), ("o3", 20180103, "u3")]
+    assert sorted((r.customer_unique_id, r.city) for r in wh.dim_customers().collect()) == [("u1", "X"), ("u3", "Y")]
+
+
 def test_repeated_revenue_batch_counts_once(spark, tmp_dir):
     from starmart.streaming.revenue import _add_batch
 
